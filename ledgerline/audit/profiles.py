@@ -149,7 +149,7 @@ def last_month(today: dt.date) -> tuple:
 def window_scope(users: DataFrame, profiles: DataFrame, apps: DataFrame, plans: DataFrame,
                  start, end) -> DataFrame:
     """Keys touched in ``[start, end)``, each source by its own clock."""
-    s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    s, e = F.lit(str(start)).cast("timestamp_ntz"), F.lit(str(end)).cast("timestamp_ntz")
 
     def inside(c):
         return (c >= s) & (c < e)
@@ -157,7 +157,7 @@ def window_scope(users: DataFrame, profiles: DataFrame, apps: DataFrame, plans:
     u = users.where(inside(F.col("created"))).select(F.lit("user").alias("scope"), F.col("id").cast("string").alias("key"))
     clock = F.coalesce(F.col("created"), F.col("updated"))
     b = profiles.where(inside(clock)).select(F.lit("bankcard").alias("scope"), F.col("userId").cast("string").alias("key"))
-    apply_ts = F.timestamp_seconds(F.col("applyDate"))
+    apply_ts = C.seconds_to_ntz(F.col("applyDate"))
     a = apps.where(inside(apply_ts)).select(F.lit("application").alias("scope"), F.col("id").cast("string").alias("key"))
     p = plans.where(inside(F.col("created_at"))).select(F.lit("loan").alias("scope"), F.col("sn").cast("string").alias("key"))
     return u.unionByName(b).unionByName(a).unionByName(p).distinct()

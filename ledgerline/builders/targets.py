@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.config import BATCH, RECONCILE, STREAM
 from ledgerline.functions import columns as C
+from ledgerline.functions.columns import null_str, zero
 from ledgerline.functions import documents as D
 from ledgerline.operators.rows import dedupe_ordered, latest_per_key
 from ledgerline.operators.surrogate import assign_surrogate_ids
@@ -68,8 +69,6 @@ TARGET_KEYS = {
     "id_mapping": ["id", "app_id", "mapping_id", "type"],
 }
 
-NULL_STR = F.lit(None).cast("string")
-ZERO = F.lit(0).cast("long")
 
 
 @dataclass
@@ -83,7 +82,7 @@ def reject_rows(df: DataFrame, table: str, key: Column, kind: Column, field: Col
     return df.select(
         F.lit(table).alias("table_name"), key.cast("string").alias("source_key"),
         kind.alias("kind"), field.alias("field"),
-        (vt_type if vt_type is not None else NULL_STR).alias("vt_type"),
+        (vt_type if vt_type is not None else null_str()).alias("vt_type"),
     )
 
 
@@ -166,7 +165,7 @@ def build_user(src: Sources, vault: DataFrame | None, profile: str = BATCH,
     att = attribution(src.device_ad_channel, profile).withColumnRenamed("deviceId", "_att_dev")
     ok = ok.join(att, F.col("deviceId") == F.col("_att_dev"), "left")
 
-    closed = F.when(F.col("isCancel") == 1, C.timestamp_ms("updated")).otherwise(ZERO)
+    closed = F.when(F.col("isCancel") == 1, C.timestamp_ms("updated")).otherwise(zero())
     rows = ok.select(
         F.col("id").alias("user_id"),
         F.col("_mobile_token").alias("mobile"),
@@ -175,13 +174,13 @@ def build_user(src: Sources, vault: DataFrame | None, profile: str = BATCH,
         F.col("id").alias("info_user_id"),
         closed.alias("closed_time"),
         C.timestamp_ms("created").alias("reg_time"),
-        ZERO.alias("test_flag"),
+        zero().alias("test_flag"),
         F.coalesce("_password", F.lit("")).alias("password"),
         F.coalesce("_uuid", F.lit("")).alias("reg_device_uuid"),
         F.col("utm_source"),
-        NULL_STR.alias("utm_medium"), NULL_STR.alias("utm_campaign"),
-        NULL_STR.alias("utm_content"), NULL_STR.alias("utm_term"),
-        F.col("campaign_id"), F.col("ad_group_id"), NULL_STR.alias("advertiser_id"),
+        null_str().alias("utm_medium"), null_str().alias("utm_campaign"),
+        null_str().alias("utm_content"), null_str().alias("utm_term"),
+        F.col("campaign_id"), F.col("ad_group_id"), null_str().alias("advertiser_id"),
         F.col("deviceId").alias("_device_id"),
         F.col("channel").alias("_channel"),
     )
@@ -227,7 +226,7 @@ def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,
     j = u.join(ud, u["user_id"] == ud["userId"], "left")
     if profile == STREAM:
         j = j.where((F.length(F.col("full_name")) > 0) | F.col("email").isNotNull() | F.col("bvn").isNotNull())
-    empty_contacts = F.array(F.struct(NULL_STR.alias("name"), NULL_STR.alias("mobile"), NULL_STR.alias("relation")))
+    empty_contacts = F.array(F.struct(null_str().alias("name"), null_str().alias("mobile"), null_str().alias("relation")))
     doc = D.profile_document({
         "full_name": F.nullif(F.col("full_name"), F.lit("")),
         "email": F.col("email"), "birthday": F.col("birthday"), "gender": F.col("gender"),
@@ -235,11 +234,11 @@ def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,
         "company": F.col("company"), "education": F.col("education"), "marital": F.col("marital"),
         "profession": F.col("profession"), "salary": F.col("salary"),
         "emergency_contacts": F.coalesce(F.col("emergency_contacts"), empty_contacts),
-        "registration_ip": NULL_STR,
+        "registration_ip": null_str(),
         "registration_time": F.when(F.col("reg_time") != 0, F.col("reg_time")),
         "children_num": F.col("numberOfChildren"), "pay_cycle": F.col("payCycle"),
         "salary_day": F.col("salaryDay"),
-        "app_name": NULL_STR, "app_id": F.col("app_id").cast("string"),
+        "app_name": null_str(), "app_id": F.col("app_id").cast("string"),
         "install_source": C.blank_to_null("_channel"),
     })
     rows = j.select(
@@ -304,14 +303,14 @@ def build_user_product(src: Sources, users: DataFrame, profile: str = BATCH,
     ma = ma.join(users.select(F.col("user_id").alias("userId")).distinct(), on="userId", how="left_semi")
     latest = latest_per_key(ma, ["userId", "productId"], "id")
     amount = F.col("amount")
-    unpaid = ZERO if profile == STREAM else amount
-    available = amount if profile == STREAM else ZERO
+    unpaid = zero() if profile == STREAM else amount
+    available = amount if profile == STREAM else zero()
     rows = latest.select(
         F.col("userId").alias("group_user_id"),
         F.col("productId").cast("string").alias("product_id"),
         amount.alias("credit_amount"),
         unpaid.alias("unpaid_amount"),
-        ZERO.alias("locked_amount"),
+        zero().alias("locked_amount"),
         available.alias("available_amount"),
         F.lit(1).alias("is_open"),
         D.schemes_document(amount).alias("schemes"),
@@ -385,7 +384,7 @@ def application_pairs(src: Sources, vault: DataFrame | None, profile: str = BATC
         j = j.join(pays, F.col("applicationNo") == F.col("_pay_no"), "left")
         last_paid = C.epoch_ms(F.coalesce("last_repay_time", F.lit(0)))
     else:
-        last_paid = ZERO
+        last_paid = zero()
 
     def money(name):
         v = F.col(name)
@@ -411,7 +410,7 @@ def application_pairs(src: Sources, vault: DataFrame | None, profile: str = BATC
         plan_doc.alias("repayment_plan"),
         F.lit("").alias("coupon_code"),
         F.lit("").alias("bank_account_name"),
-        NULL_STR.alias("session_id"),
+        null_str().alias("session_id"),
         F.lit(config.APPLICATION_BID).alias("bid"),
         F.lit(config.APPLICATION_APP_VERSION).alias("app_version"),
         F.lit(config.SCHEME_ID).alias("product_scheme_id"),
@@ -440,7 +439,7 @@ def application_pairs(src: Sources, vault: DataFrame | None, profile: str = BATC
         C.epoch_ms("disburseTime").alias("disbursed_time"),
         last_paid.alias("last_paid_time"),
         C.epoch_ms("paidTime").alias("paid_off_time"),
-        F.when(apply_ms > 0, apply_ms + F.lit(config.LOCK_DAYS * 86400 * 1000)).otherwise(ZERO)
+        F.when(apply_ms > 0, apply_ms + F.lit(config.LOCK_DAYS * 86400 * 1000)).otherwise(zero())
         .alias("lock_expire_time"),
         F.col("id").alias("_source_id"),
         F.col("_core_id"), F.col("_core_sn"),
@@ -476,13 +475,13 @@ def loan_rows(apps: DataFrame, plans: DataFrame, profile: str = BATCH,
     thr = config.STREAM_MS_THRESHOLD if stream else config.MS_THRESHOLD
 
     def money(name):
-        v = F.coalesce(F.col(name), ZERO)
+        v = F.coalesce(F.col(name), zero())
         return C.clamp_zero(v) if stream else v
 
-    settle = F.coalesce(F.col("settle_time"), ZERO)
-    paid_raw = F.coalesce(F.col("_paid_raw"), ZERO) * F.lit(paid_factor)
-    repaid = F.coalesce(F.col("repaid_amt"), ZERO)
-    paid_amount = F.when(F.col("status").isin(2, 4), repaid).otherwise(ZERO)
+    settle = F.coalesce(F.col("settle_time"), zero())
+    paid_raw = F.coalesce(F.col("_paid_raw"), zero()) * F.lit(paid_factor)
+    repaid = F.coalesce(F.col("repaid_amt"), zero())
+    paid_amount = F.when(F.col("status").isin(2, 4), repaid).otherwise(zero())
     return j.select(
         C.format_loan_no("sn", 1, 0).alias("loan_no"),
         F.col("application_no"),
@@ -501,7 +500,7 @@ def loan_rows(apps: DataFrame, plans: DataFrame, profile: str = BATCH,
         (C.clamp_zero(paid_amount) if stream else paid_amount).alias("paid_amount"),
         F.when(paid_raw > 0, paid_raw).alias("paid_time"),
         C.timestamp_ms("created_at").alias("created_time"),
-        ZERO.alias("service_fee"), ZERO.alias("tax_fee"), ZERO.alias("reduction_amount"),
+        zero().alias("service_fee"), zero().alias("tax_fee"), zero().alias("reduction_amount"),
         F.col("_source_id"), F.col("_core_id"), F.col("_disburse_raw"),
     )
 

@@ -16,6 +16,22 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def null_str() -> Column:
+    return F.lit(None).cast("string")
+
+
+def null_long() -> Column:
+    return F.lit(None).cast("long")
+
+
+def zero() -> Column:
+    return F.lit(0).cast("long")
+
+
+def one() -> Column:
+    return F.lit(1)
+
+
 def try_cast(c: Column | str, dtype: str) -> Column:
     """Cast that gives NULL instead of failing on junk (ANSI mode stays on)."""
     return col(c).try_cast(dtype)
@@ -133,8 +149,18 @@ def epoch_ms(c: Column | str, threshold: int = config.MS_THRESHOLD) -> Column:
 
 
 def timestamp_ms(c: Column | str) -> Column:
-    """A timestamp as epoch milliseconds; NULL gives 0."""
-    return F.coalesce(F.unix_millis(col(c).cast("timestamp")), F.lit(0).cast("long"))
+    """A wall-clock UTC timestamp as epoch milliseconds; NULL gives 0.
+
+    Computed against the NTZ epoch, so the session time zone plays no part.
+    """
+    ntz = col(c).cast("timestamp_ntz")
+    ms = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
+    return F.coalesce(ms.cast("long"), F.lit(0).cast("long"))
+
+
+def seconds_to_ntz(secs: Column) -> Column:
+    """Epoch seconds as a UTC wall-clock ``timestamp_ntz`` (zone-free)."""
+    return F.timestamp_add("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def epoch_date(c: Column | str, tz: str = config.BATCH_TIME_ZONE,
@@ -145,9 +171,9 @@ def epoch_date(c: Column | str, tz: str = config.BATCH_TIME_ZONE,
     """
     n = try_cast(col(c), "long")
     secs = F.when(n >= threshold, F.floor(n / 1000)).otherwise(n).cast("long")
-    ts = F.timestamp_seconds(secs)
+    ts = seconds_to_ntz(secs)
     if tz != "UTC":
-        ts = F.from_utc_timestamp(ts, tz)
+        ts = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
     d = F.to_date(ts)
     if none_date:
         return F.when(n.isNull() | (n == 0), F.to_date(F.lit("1970-01-01"))).otherwise(d)

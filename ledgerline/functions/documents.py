@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import config
-from ledgerline.functions.columns import blank_to_null, col
+from ledgerline.functions.columns import blank_to_null, col, null_long, null_str
 from ledgerline.operators.tokens import ranked_contact_tokens
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
-NULL_STR = F.lit(None).cast("string")
-NULL_LONG = F.lit(None).cast("long")
 
 
 def to_json_keep_nulls(c: Column) -> Column:
@@ -83,7 +81,7 @@ def contact_documents(profiles: DataFrame, key: list, text: str, vault: DataFram
     )
     docs = grouped.select(*key, F.transform("_c", lambda e: F.struct(
         e["name"].alias("name"), e["mobile"].alias("mobile"), e["relation"].alias("relation"))).alias(out))
-    empty = F.array(F.struct(NULL_STR.alias("name"), NULL_STR.alias("mobile"), NULL_STR.alias("relation")))
+    empty = F.array(F.struct(null_str().alias("name"), null_str().alias("mobile"), null_str().alias("relation")))
     base = profiles.select(*key).distinct()
     return base.join(docs, on=key, how="left").withColumn(out, F.coalesce(F.col(out), empty))
 
@@ -94,52 +92,52 @@ def profile_document(p: dict) -> Column:
     ``p`` maps document fields to Columns (cleaned text, codes, the contact
     array, registration time, tenant, channel).
     """
-    def g(k, default=NULL_STR):
+    def g(k, default=null_str()):
         return p.get(k, default)
 
     doc = F.struct(
         g("full_name").alias("full_name"),
         g("email").alias("email"),
         g("birthday").alias("birthday"),
-        g("gender", NULL_LONG).alias("gender"),
-        NULL_STR.alias("id_card"),
-        NULL_STR.alias("live_image"),
-        NULL_STR.alias("face_similarity"),
+        g("gender", null_long()).alias("gender"),
+        null_str().alias("id_card"),
+        null_str().alias("live_image"),
+        null_str().alias("face_similarity"),
         F.struct(
             g("province").alias("province"),
             g("city").alias("city"),
-            NULL_STR.alias("district"),
-            NULL_STR.alias("village"),
+            null_str().alias("district"),
+            null_str().alias("village"),
             g("detail").alias("detail"),
         ).alias("address"),
         g("company").alias("company"),
-        g("education", NULL_LONG).alias("education"),
-        NULL_STR.alias("loan_purpose"),
-        g("marital", NULL_LONG).alias("marital"),
-        NULL_STR.alias("job_type"),
+        g("education", null_long()).alias("education"),
+        null_str().alias("loan_purpose"),
+        g("marital", null_long()).alias("marital"),
+        null_str().alias("job_type"),
         g("profession").alias("profession"),
-        NULL_STR.alias("religion"),
+        null_str().alias("religion"),
         g("salary").alias("salary"),
         g("emergency_contacts").alias("emergency_contacts"),
         g("registration_ip").alias("registration_ip"),
-        g("registration_time", NULL_LONG).alias("registration_time"),
-        g("children_num", NULL_LONG).alias("children_num"),
-        g("pay_cycle", NULL_LONG).alias("pay_cycle"),
-        g("salary_day", NULL_LONG).alias("salary_day"),
+        g("registration_time", null_long()).alias("registration_time"),
+        g("children_num", null_long()).alias("children_num"),
+        g("pay_cycle", null_long()).alias("pay_cycle"),
+        g("salary_day", null_long()).alias("salary_day"),
         F.struct(
-            NULL_LONG.alias("survey_loan_cnt"),
-            NULL_LONG.alias("survey_outstanding_cnt"),
-            NULL_LONG.alias("survey_overdue_max_days"),
-            NULL_LONG.alias("survey_overdue_6m"),
-            NULL_LONG.alias("survey_loan_amt_total"),
+            null_long().alias("survey_loan_cnt"),
+            null_long().alias("survey_outstanding_cnt"),
+            null_long().alias("survey_overdue_max_days"),
+            null_long().alias("survey_overdue_6m"),
+            null_long().alias("survey_loan_amt_total"),
         ).alias("survey"),
         F.struct(
             g("app_name").alias("name"),
             g("app_id").alias("app_id"),
-            NULL_STR.alias("version"),
+            null_str().alias("version"),
         ).alias("app"),
         g("install_source").alias("install_source"),
-        NULL_LONG.alias("credit_limit"),
+        null_long().alias("credit_limit"),
     )
     return to_json_keep_nulls(doc)
 

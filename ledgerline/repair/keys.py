@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.audit.profiles import CANONICAL_APP_NO, conforming_param
 from ledgerline.functions import columns as C
+from ledgerline.functions.columns import null_str, one
 
 APP_KEY = ["mobile", "group_user_id", "sn"]
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
-ONE = F.lit(1)
-NULL_STR = F.lit(None).cast("string")
 
 EIGHT_DIGIT_PREFIX = r"^ng[0-9]{8}-"
 
@@ -56,7 +55,7 @@ def align_sn_to_suffix(app: DataFrame) -> DataFrame:
     taken = a.where(F.col("_occupied")).withColumn("_rank", F.lit(None).cast("int"))
     both = free.unionByName(taken)
     action = F.when(F.col("_occupied"), F.lit("skip")).when(F.col("_rank") == 1, F.lit("update")).otherwise(F.lit("skip"))
-    reason = F.when(F.col("_occupied"), F.lit("occupied")).when(F.col("_rank") == 1, NULL_STR).otherwise(F.lit("claimed"))
+    reason = F.when(F.col("_occupied"), F.lit("occupied")).when(F.col("_rank") == 1, null_str()).otherwise(F.lit("claimed"))
     return both.select(*APP_KEY, "new_sn", action.alias("action"), reason.alias("reason")).dropDuplicates(APP_KEY)
 
 
@@ -163,10 +162,10 @@ def flag_by_child(app: DataFrame, loan: DataFrame, due_before, status: int = 20)
             .where(~F.coalesce(F.col("is_test") == 1, F.lit(False)))
             .select(*APP_KEY, "application_no", F.lit(1).alias("is_test")))
     parents = app.select("application_no").distinct()
-    report = matched.agg(F.count(ONE).alias("matched")).withColumn("_j", ONE) \
-        .join(rows.agg(F.count(ONE).alias("to_update")).withColumn("_j", ONE), "_j") \
+    report = matched.agg(F.count(one()).alias("matched")).withColumn("_j", one()) \
+        .join(rows.agg(F.count(one()).alias("to_update")).withColumn("_j", one()), "_j") \
         .join(matched.join(parents, on="application_no", how="left_anti")
-              .agg(F.count(ONE).alias("missing_parent")).withColumn("_j", ONE), "_j").drop("_j")
+              .agg(F.count(one()).alias("missing_parent")).withColumn("_j", one()), "_j").drop("_j")
     return rows, report
 
 
@@ -311,7 +310,7 @@ def rekey_target_only(app: DataFrame, loan: DataFrame) -> DataFrame:
                                       F.col("roll_sequence").cast("string")).alias("row_key"),
                           F.col("loan_no").alias("old_loan_no"), F.col("_new_loan").alias("new_loan_no"),
                           action.alias("action"))
-    app_plan = app_plan.withColumn("old_loan_no", NULL_STR).withColumn("new_loan_no", NULL_STR) \
+    app_plan = app_plan.withColumn("old_loan_no", null_str()).withColumn("new_loan_no", null_str()) \
         .withColumn("action", F.lit("update"))
     return app_plan.unionByName(loan_plan)
 
@@ -368,7 +367,7 @@ def rekey_or_merge(loan: DataFrame, mapping: DataFrame) -> DataFrame:
     wrong number exists -> ``rename``; both -> ``delete_wrong``; only the correct
     one -> ``done``; neither -> ``skip``."""
     mp = mapping.select("wrong_loan_no", "correct_loan_no",
-                        (F.col("application_no") if "application_no" in mapping.columns else NULL_STR)
+                        (F.col("application_no") if "application_no" in mapping.columns else null_str())
                         .alias("new_application_no")).dropDuplicates(["wrong_loan_no"])
     nos = loan.select("loan_no").distinct()
     w_ = nos.select(F.col("loan_no").alias("wrong_loan_no"), F.lit(True).alias("_w"))
@@ -413,7 +412,7 @@ def rekey_from_issues(issues: DataFrame, loan: DataFrame) -> DataFrame:
 def resolve_duplicate_loans(loan: DataFrame, market: DataFrame) -> DataFrame:
     """Decide keep / delete / manual for every row of a repeated loan number."""
     w = Window.partitionBy("loan_no")
-    g = loan.withColumn("_n", F.count(ONE).over(w)).where(F.col("_n") > 1)
+    g = loan.withColumn("_n", F.count(one()).over(w)).where(F.col("_n") > 1)
     g = g.withColumn("_suffix", C.key_suffix("application_no")).withColumn("_core", C.middle_segment("loan_no"))
     g = g.withColumn("_sc", F.coalesce(F.col("_suffix") == F.col("_core"), F.lit(False)))
     g = g.withColumn("_any_sc", F.max(F.col("_sc").cast("int")).over(w)) \

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.builders import targets as T
 from ledgerline.functions import columns as C
+from ledgerline.functions.columns import one
 from ledgerline.plans import specs as S
 from ledgerline.plans.core import differing_columns
 
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
-ONE = F.lit(1)
 
 
 def _source_loans_for_numbers(numbers: DataFrame, market: DataFrame, core: DataFrame,
@@ -42,7 +42,7 @@ def recover_missing_loans(issues: DataFrame, app: DataFrame, loan: DataFrame, co
     has_loan = loan.select("application_no").distinct().withColumn("_has_loan", F.lit(True))
     by_no = loan.groupBy(F.col("loan_no").alias("expected_loan_no")).agg(F.min("loan_no").alias("_exp_loan"))
     by_suffix = loan.groupBy(C.key_suffix("application_no").alias("_suffix")).agg(
-        F.count(ONE).alias("_n_suffix"), F.min("loan_no").alias("_suffix_loan"))
+        F.count(one()).alias("_n_suffix"), F.min("loan_no").alias("_suffix_loan"))
     core_sn = core.groupBy(F.col("ext_sn").alias("_suffix")).agg(F.min("sn").alias("_core_sn"))
     planned = plans.select(F.col("sn").alias("_core_sn")).distinct().withColumn("_has_plan", F.lit(True))
     j = (missing.join(present, on="application_no", how="left").join(has_loan, on="application_no", how="left")
