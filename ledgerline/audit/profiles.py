@@ -298,7 +298,7 @@ def id_runs(ids: DataFrame, key: str = "id", margin: int = 0, buckets: int = 102
     d = d.withColumn("_start", prev.isNull() | ((F.col("v") - prev) > gap))
     d = d.withColumn("_grp", F.max(F.when(F.col("_start"), F.col("v"))).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = d.where("_start").groupBy("_bucket").agg(F.max("v").alias("_last_start"))
+    starts = d.groupBy("_bucket").agg(F.max(F.when(F.col("_start"), F.col("v"))).alias("_last_start"))
     starts = starts.withColumn("_carry", F.max("_last_start").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
     d = d.join(F.broadcast(starts.select("_bucket", "_carry")), on="_bucket", how="left")
