@@ -143,37 +143,41 @@ def edge_driving_ids(src: Sources, vault: DataFrame, apps: DataFrame) -> DataFra
 
 def load(store: TableStore, built: Built) -> DataFrame:
     """Write every table with insert-ignore (edges: upsert of event_time) and return
-    ``(target_table, rows, rejected, written, stored)`` per table."""
+    ``(target_table, rows, rejected, written, stored)`` per table.
+
+    Built rows are first staged as Parquet below the store, which cuts their
+    lineage: the counts and the merge read the staged files, and a lost executor
+    does not rebuild the table from the sources.
+    """
     spark = store.spark
     stats = []
     for name in TABLE_ORDER:
         rows = built.rows[name]
         key = T.TARGET_KEYS[name]
         cols = OUT_COLUMNS[name]
-        schema = rows.select(*cols).schema
-        current = store.read(name, schema)
+        order = ["_src_id"] if name == "id_mapping" else FIRST_BY[name]
+        extra = [c for c in order if c not in cols]
+        staged_path = f"{store.root}/_staging/{name}"
+        rows.select(*cols, *extra).write.mode("overwrite").parquet(staged_path)
+        incoming = spark.read.parquet(staged_path)
+        current = store.read(name, incoming.select(*cols).schema)
+        base = current
+        for c in extra:
+            base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
+        base = base.select(*incoming.columns)
+        new_keys = incoming.select(*key).distinct().join(current.select(*key), on=key, how="left_anti").count()
         if name == "id_mapping":
-            incoming = rows.select(*cols, "_src_id")
-            base = current.withColumn("_src_id", F.lit(None).cast("long"))
-            nxt = upsert(base, incoming, key, ["event_time"], ["_src_id"]).select(*cols)
+            nxt = upsert(base, incoming, key, ["event_time"], order).select(*cols)
+            changed = nxt.exceptAll(current).count() if new_keys == 0 else new_keys
         else:
-            order = FIRST_BY[name]
-            extra = [c for c in order if c not in cols]
-            incoming = rows.select(*cols, *extra)
-            base = current
-            for c in extra:
-                base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
-            nxt = insert_ignore(base.select(*incoming.columns), incoming, key, order).select(*cols)
-        nxt = nxt.persist()
-        before = current.count()
-        stored = nxt.count()
-        changed = stored - before
-        if name == "id_mapping":
-            changed = nxt.exceptAll(current.select(*cols)).count()
-        if changed > 0 or before == 0:
-            store.write(name, nxt)
-        nxt.unpersist()
-        distinct_rows = rows.select(*key).distinct().count()
+            nxt = insert_ignore(base, incoming, key, order).select(*cols)
+            changed = new_keys
+        if changed > 0:
+            v = store.write(name, nxt)
+            stored = spark.read.parquet(f"{store.root}/{name}/v={v}").count()
+        else:
+            stored = current.count()
+        distinct_rows = incoming.select(*key).distinct().count()
         stats.append((name, distinct_rows, built.rejected[name].count(), changed, stored))
     store.append_log("reject_log", built.rejects)
     return spark.createDataFrame(stats, "target_table string, rows bigint, rejected bigint, written bigint, "

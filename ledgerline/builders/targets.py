@@ -23,7 +23,7 @@ from ledgerline.functions.columns import null_str, zero
 from ledgerline.functions import documents as D
 from ledgerline.operators.rows import dedupe_ordered, latest_per_key
 from ledgerline.operators.surrogate import assign_surrogate_ids
-from ledgerline.operators.tokens import active_tokens, lookup_token
+from ledgerline.operators.tokens import active_tokens, lookup_token, lookup_tokens
 from ledgerline.sources.tables import Sources
 
 REJECT_COLUMNS = ["table_name", "source_key", "kind", "field", "vt_type"]
@@ -344,10 +344,12 @@ def application_facts(src: Sources, vault: DataFrame | None, loans: bool = False
         F.col("userId").alias("_bvn_user"), C.blank_to_null("bvn").alias("_bvn_raw"))
     m = m.join(profiles, F.col("userId") == F.col("_bvn_user"), "left")
     if vault is not None:
-        m = lookup_token(m, "_mobile_norm", vault, config.VT_MOBILE, "_mobile_token")
-        m = lookup_token(m, "_bank_raw", vault, config.VT_BANK, "_bank_token")
-        m = lookup_token(m, "_bvn_raw", vault, config.VT_ID_NUMBER, "_id_token")
-        m = lookup_token(m, "_gaid_raw", vault, config.VT_GAID, "_gaid_token")
+        m = lookup_tokens(m, ["id"], vault, {
+            "_mobile_token": ("_mobile_norm", config.VT_MOBILE),
+            "_bank_token": ("_bank_raw", config.VT_BANK),
+            "_id_token": ("_bvn_raw", config.VT_ID_NUMBER),
+            "_gaid_token": ("_gaid_raw", config.VT_GAID),
+        })
     else:
         for raw, tok in (("_mobile_norm", "_mobile_token"), ("_bank_raw", "_bank_token"),
                          ("_bvn_raw", "_id_token"), ("_gaid_raw", "_gaid_token")):

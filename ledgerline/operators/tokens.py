@@ -38,6 +38,26 @@ def lookup_token(df: DataFrame, value: Column | str, vault: DataFrame, vt_type:
     return keyed.join(tokens, on=probe, how="left").drop(probe)
 
 
+def lookup_tokens(df: DataFrame, row_key: list, vault: DataFrame, specs: dict) -> DataFrame:
+    """Add one token column per entry of ``specs`` (``out -> (value column, vt_type)``)
+    with a single vault join.
+
+    The values are unpivoted into narrow ``(row key, out, vt_type, raw_value)``
+    probes, joined once with the active vault and regrouped per row, so the wide
+    rows of ``df`` cross the network once instead of once per column. ``row_key``
+    must identify a row of ``df``.
+    """
+    probes = df.select(*row_key, F.inline(F.array(*[
+        F.struct(F.lit(out).alias("_out"), F.lit(vt).alias("vt_type"), F.trim(col(v)).alias("raw_value"))
+        for out, (v, vt) in specs.items()
+    ]))).where(F.col("raw_value").isNotNull() & (F.length("raw_value") > 0))
+    hits = probes.join(active_tokens(vault), on=["vt_type", "raw_value"], how="inner")
+    found = hits.groupBy(*row_key).agg(*[
+        F.max(F.when(F.col("_out") == out, F.col("token"))).alias(out) for out in specs
+    ])
+    return df.join(found, on=row_key, how="left")
+
+
 def has_token(df: DataFrame, value: Column | str, vault: DataFrame, vt_type: str,
               out: str) -> DataFrame:
     """Like ``lookup_token`` but adds only a boolean hit flag."""
