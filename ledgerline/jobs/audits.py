@@ -358,6 +358,55 @@ def acceptance_checks(spark: SparkSession, root: str, due_before=None) -> DataFr
     return K.acceptance_checks(src.tgt_application, src.tgt_loan, due_before or today_utc())
 
 
+_M = middle("loan_no")
+ACCEPTANCE_CHECKS_SQL = f"""
+SELECT 'bad_prefix' AS check_name, count(*) FILTER (WHERE NOT coalesce(regexp_matches(application_no, '^ng[0-9]{{4}}-'), false)) AS violations FROM tgt_application
+UNION ALL SELECT 'sn_mismatch', count(*) FILTER (WHERE {suffix('application_no')} IS DISTINCT FROM sn) FROM tgt_application
+UNION ALL SELECT 'long_loan_no', count(*) FILTER (WHERE coalesce(length({_M}) >= 15, false)) FROM tgt_loan
+UNION ALL SELECT 'duplicate_loan_no', coalesce(sum(n) FILTER (WHERE n > 1), 0)
+          FROM (SELECT loan_no, count(*) AS n FROM tgt_loan GROUP BY loan_no)
+UNION ALL SELECT 'orphan_loan', count(*) FROM tgt_loan l
+          WHERE NOT EXISTS (SELECT 1 FROM tgt_application a WHERE a.application_no = l.application_no)
+UNION ALL SELECT 'bare_application_no', count(*) FILTER (WHERE coalesce(regexp_matches(application_no, '^[0-9]+$'), false)) FROM tgt_application
+UNION ALL SELECT 'legacy_loan_no', count(*) FILTER (WHERE coalesce(regexp_matches(loan_no, '^NG-[^-]*$'), false)) FROM tgt_loan
+UNION ALL SELECT 'status_mismatch', count(*) FROM (SELECT DISTINCT l.application_no, l.period, l.roll_sequence
+          FROM tgt_loan l JOIN tgt_application a ON a.application_no = l.application_no
+          WHERE l.due_date < current_date AND l.status IS DISTINCT FROM a.status)
+UNION ALL SELECT 'old_scheme_param', count(*) FILTER (WHERE NOT (product_scheme_param IS NULL
+          OR trim(product_scheme_param) IN ('', '{{}}'))) FROM tgt_application
+"""
+
+AUDIT_DISBURSED_LOANS_SQL = f"""
+WITH au AS (SELECT DISTINCT application_no, trim({suffix('application_no')}) AS sfx FROM tgt_application
+            WHERE disbursed_time > 0 AND (app_id IS NULL OR app_id NOT IN ({_EXCL}))),
+c AS (SELECT ext_sn, min(sn) AS sn FROM core_application GROUP BY ext_sn),
+per AS (SELECT application_no, count(*) AS n,
+               min(CASE WHEN period = 1 AND roll_sequence = 0 THEN loan_no END) AS prim, min(loan_no) AS anyl
+        FROM tgt_loan GROUP BY application_no),
+j AS (SELECT au.application_no, au.sfx, c.sn, per.n,
+             coalesce(per.prim, CASE WHEN per.n = 1 THEN per.anyl END) AS prim,
+             CASE WHEN c.sn IS NOT NULL THEN 'ng-' || CAST(c.sn AS VARCHAR) || '-01000' END AS exp
+      FROM au LEFT JOIN c ON c.ext_sn = au.sfx LEFT JOIN per ON per.application_no = au.application_no),
+first AS (SELECT *, CASE WHEN sfx IS NULL OR sfx = '' THEN 'no_market_suffix' WHEN sn IS NULL THEN 'no_core_sn'
+                         WHEN n IS NULL THEN 'missing_loan' END AS f FROM j),
+issues AS (
+  SELECT f AS issue, application_no, '' AS actual_loan_no, coalesce(exp, '') AS expected_loan_no,
+         CASE WHEN f IN ('no_market_suffix', 'no_core_sn') THEN NULL ELSE coalesce(n, 0) END AS loan_count
+  FROM first WHERE f IS NOT NULL
+  UNION ALL SELECT 'duplicate_loan', application_no, '', coalesce(exp, ''), n FROM first
+  WHERE f IS NULL AND (n > 1 OR prim IS NULL)
+  UNION ALL SELECT 'wrong_loan_no', application_no, prim, coalesce(exp, ''), n FROM first
+  WHERE f IS NULL AND prim IS NOT NULL AND prim <> exp),
+known AS (SELECT application_no FROM au UNION SELECT application_no FROM tgt_application
+          WHERE app_id IN ({_EXCL})),
+orphans AS (SELECT 'orphan_loan' AS issue, l.application_no, l.loan_no AS actual_loan_no, '' AS expected_loan_no,
+                   per.n AS loan_count
+            FROM tgt_loan l JOIN per ON per.application_no = l.application_no
+            WHERE l.application_no NOT IN (SELECT application_no FROM known))
+SELECT DISTINCT ON (issue, application_no, actual_loan_no) * FROM (SELECT * FROM issues UNION ALL SELECT * FROM orphans)
+"""
+
+
 def audit_disbursed_loans(spark: SparkSession, root: str) -> DataFrame:
     """One-to-one audit of disbursed target applications and their loans."""
     src = open_sources(spark, root)

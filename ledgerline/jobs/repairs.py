@@ -106,6 +106,17 @@ def propagate_loan_status(spark: SparkSession, root: str, due_before=None) -> Da
     return RK.propagate_loan_status(src.tgt_application, src.tgt_loan, due_before or today_utc())
 
 
+PROPAGATE_LOAN_STATUS_SQL = """
+WITH c AS (SELECT a.mobile, a.group_user_id, a.sn, a.application_no, a.status AS old_status, l.status AS new_status,
+                  row_number() OVER (PARTITION BY a.mobile, a.group_user_id, a.sn
+                                     ORDER BY l.due_date DESC, l.period DESC, l.roll_sequence DESC,
+                                              l.status DESC) AS rk
+           FROM tgt_application a JOIN tgt_loan l ON l.application_no = a.application_no
+           WHERE l.due_date <= current_date AND (a.status IS NULL OR l.status IS DISTINCT FROM a.status))
+SELECT mobile, group_user_id, sn, application_no, old_status, new_status FROM c WHERE rk = 1
+"""
+
+
 def flag_by_child(spark: SparkSession, root: str, due_before=None, status: int = 20) -> DataFrame:
     """Applications to mark as test: a loan has ``status`` and is due strictly before the cutoff."""
     src = open_sources(spark, root)
@@ -113,6 +124,13 @@ def flag_by_child(spark: SparkSession, root: str, due_before=None, status: int =
     return rows
 
 
+FLAG_BY_CHILD_SQL = """
+SELECT mobile, group_user_id, sn, application_no, 1 AS is_test FROM tgt_application a
+WHERE NOT coalesce(is_test = 1, false)
+  AND application_no IN (SELECT application_no FROM tgt_loan WHERE status = 20 AND due_date < current_date)
+"""
+
+
 def flag_by_child_report(spark: SparkSession, root: str, due_before=None, status: int = 20) -> DataFrame:
     """Matched, to-update and missing-parent counts of the test-flag repair."""
     src = open_sources(spark, root)
