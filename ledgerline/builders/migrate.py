@@ -1,12 +1,14 @@
 """Full, partial and windowed loads of the seven target tables, and the replay of
 rows a validation found missing.
 
-Targets live in a ``TableStore``: one folder per table holding numbered
-versions. A load reads the current version, computes the next one with
-insert-ignore (edges: upsert of event_time) and writes it as a new version, so
-a load never overwrites what it reads and a rerun over the same input writes
-nothing new. The reject log is appended the same way and holds keys and
-reasons only.
+Targets live in a ``TableStore``: one folder per table holding numbered parts.
+A part is either a full version of the table (``v=<n>``) or the rows a load
+added on top of the latest full version (``a=<n>``). Insert-ignore loads only
+append the rows whose key is new, so a partial load writes in proportion to
+what it adds, never the whole table; a full version is written only when an
+upsert changes rows that are already stored. A load never overwrites what it
+reads, and a rerun over the same input adds nothing. The reject log is
+appended the same way and holds keys and reasons only.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql.types import StructType
 from ledgerline import config
 from ledgerline.audit import checks as K
 from ledgerline.builders import targets as T
-from ledgerline.operators.merge import insert_ignore, upsert
+from ledgerline.operators.merge import quarantine_rows, rows_to_insert, upsert
+from ledgerline.operators.rows import dedupe_ordered
 from ledgerline.sources.tables import Sources
 
 TABLE_ORDER = ["user", "user_info", "user_bankcard", "user_product", "application", "loan", "id_mapping"]
@@ -39,7 +42,8 @@ OUT_COLUMNS = {
 
 
 class TableStore:
-    """Versioned Parquet tables below ``root`` (``<root>/<table>/v=<n>``)."""
+    """Versioned Parquet tables below ``root``: full versions ``<table>/v=<n>`` and
+    appended parts ``<table>/a=<n>``; a part counts once its ``_SUCCESS`` marker exists."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,35 +54,65 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def versions(self, name: str) -> list:
+    def parts(self, name: str) -> list:
+        """Committed parts as ``(number, kind)`` in order; kind is ``v`` or ``a``."""
         fs, p = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             n = st.getPath().getName()
-            if n.startswith("v="):
+            if n[:2] in ("v=", "a=") and n[2:].isdigit():
                 fs2, done = self._fs(f"{self.root}/{name}/{n}/_SUCCESS")
                 if fs2.exists(done):
-                    out.append(int(n[2:]))
+                    out.append((int(n[2:]), n[0]))
         return sorted(out)
 
+    def versions(self, name: str) -> list:
+        return [n for n, _ in self.parts(name)]
+
+    def _current_paths(self, name: str) -> list:
+        parts = self.parts(name)
+        full = [n for n, k in parts if k == "v"]
+        since = full[-1] if full else 0
+        return [f"{self.root}/{name}/{k}={n}" for n, k in parts if n >= since and (k == "a" or n == since)]
+
     def read(self, name: str, schema: StructType) -> DataFrame:
-        vs = self.versions(name)
-        if not vs:
+        paths = self._current_paths(name)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={vs[-1]}")
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def write(self, name: str, df: DataFrame) -> int:
+    def _next(self, name: str) -> int:
         vs = self.versions(name)
-        n = (vs[-1] + 1) if vs else 1
+        return (vs[-1] + 1) if vs else 1
+
+    def write(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as the next full version."""
+        n = self._next(name)
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={n}")
         return n
 
+    def append(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as rows added on top of the current table; returns their count."""
+        path = f"{self.root}/{name}/a={self._next(name)}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).count()
+
     def append_log(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.root}/{name}")
 
 
+# What the target refuses: a row whose key has a NULL part (its key columns are NOT NULL).
+KEY_RULES = {name: {f"{k}_not_null": F.col(k).isNotNull() for k in key} for name, key in T.TARGET_KEYS.items()}
+
+
+def refused_rejects(refused: DataFrame, table: str, key: list) -> DataFrame:
+    """Quarantined rows as reject-log rows: the key as JSON and the broken rules."""
+    return T.reject_rows(refused, table, F.to_json(F.struct(*key)), F.lit("refused"),
+                         F.concat_ws(",", "failed_rules"))
+
+
 @dataclass
 class Built:
     """Built rows (with internal ordering columns), and per-table driving and rejected counts."""
@@ -147,7 +181,9 @@ def load(store: TableStore, built: Built) -> DataFrame:
 
     Built rows are first staged as Parquet below the store, which cuts their
     lineage: the counts and the merge read the staged files, and a lost executor
-    does not rebuild the table from the sources.
+    does not rebuild the table from the sources. Rows with a new key are
+    appended as a part; only an edge whose stored event_time changes makes the
+    edge table be written again as a full version.
     """
     spark = store.spark
     stats = []
@@ -159,26 +195,28 @@ def load(store: TableStore, built: Built) -> DataFrame:
         extra = [c for c in order if c not in cols]
         staged_path = f"{store.root}/_staging/{name}"
         rows.select(*cols, *extra).write.mode("overwrite").parquet(staged_path)
-        incoming = spark.read.parquet(staged_path)
+        accepted, refused = quarantine_rows(spark.read.parquet(staged_path), KEY_RULES[name])
+        store.append_log("reject_log", refused_rejects(refused, name, key))
+        incoming = accepted
         current = store.read(name, incoming.select(*cols).schema)
-        base = current
-        for c in extra:
-            base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
-        base = base.select(*incoming.columns)
-        new_keys = incoming.select(*key).distinct().join(current.select(*key), on=key, how="left_anti").count()
+        before = current.count()
+        keep = "last" if name == "id_mapping" else "first"
+        first = dedupe_ordered(incoming, key, order, keep=keep)
+        added = store.append(name, rows_to_insert(current, incoming.select(*cols, *extra), key, order, keep)
+                             .select(*cols))
+        changed = 0
         if name == "id_mapping":
-            nxt = upsert(base, incoming, key, ["event_time"], order).select(*cols)
-            changed = nxt.exceptAll(current).count() if new_keys == 0 else new_keys
-        else:
-            nxt = insert_ignore(base, incoming, key, order).select(*cols)
-            changed = new_keys
-        if changed > 0:
-            v = store.write(name, nxt)
-            stored = spark.read.parquet(f"{store.root}/{name}/v={v}").count()
-        else:
-            stored = current.count()
-        distinct_rows = incoming.select(*key).distinct().count()
-        stats.append((name, distinct_rows, built.rejected[name].count(), changed, stored))
+            changed = (first.select(*key, F.col("event_time").alias("_in_t"))
+                       .join(current.select(*key, "event_time"), on=key, how="inner")
+                       .where(~F.col("_in_t").eqNullSafe(F.col("event_time"))).count())
+            if changed > 0:
+                base = store.read(name, current.schema)
+                for c in extra:
+                    base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
+                store.write(name, upsert(base.select(*incoming.columns), incoming, key, ["event_time"], order)
+                            .select(*cols))
+        distinct_rows = first.count()
+        stats.append((name, distinct_rows, built.rejected[name].count(), added + changed, before + added))
     store.append_log("reject_log", built.rejects)
     return spark.createDataFrame(stats, "target_table string, rows bigint, rejected bigint, written bigint, "
                                         "stored bigint")
@@ -225,7 +263,12 @@ def window_keys(src: Sources, start, end) -> dict:
 
 def window_sync(spark: SparkSession, src: Sources, store: TableStore, start=None, end=None) -> DataFrame:
     """Rebuild the keys touched in a window, keep the last row per key and upsert
-    every non-key column. Returns source, deduplicated and affected counts per table."""
+    every non-key column. Returns source, deduplicated and affected counts per table.
+
+    Rows with new keys are appended; the table is written as a full version
+    only when stored rows change. The comparison joins the window's rows with
+    the stored keys, so the window side is small and AQE can broadcast it.
+    """
     vault = src.vt_token_cache
     k = window_keys(src, start, end)
     user = T.build_user(src, vault, accounts=k["users"]).rows
@@ -253,17 +296,22 @@ def window_sync(spark: SparkSession, src: Sources, store: TableStore, start=None
         extra = [c for c in order if c not in cols]
         incoming = rows.select(*cols, *extra)
         current = store.read(name, rows.select(*cols).schema)
-        base = current
-        for c in extra:
-            base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
         update_cols = ["event_time"] if name == "id_mapping" else [c for c in cols if c not in key]
-        nxt = upsert(base.select(*incoming.columns), incoming, key, update_cols, order).select(*cols).persist()
-        affected = nxt.exceptAll(current.select(*cols)).count()
-        if affected > 0:
-            store.write(name, nxt)
-        dedup = incoming.select(*key).distinct().count()
-        stats.append((name, source_rows.count(), dedup, affected))
-        nxt.unpersist()
+        last = dedupe_ordered(incoming, key, order, keep="last")
+        have = current.select(*key, *[F.col(c).alias(f"_c_{c}") for c in update_cols], F.lit(True).alias("_have"))
+        j = last.join(have, on=key, how="left")
+        differs = F.lit(False)
+        for c in update_cols:
+            differs = differs | ~F.col(c).eqNullSafe(F.col(f"_c_{c}"))
+        added = store.append(name, j.where(F.col("_have").isNull()).select(*cols))
+        changed = j.where(F.col("_have") & differs).count()
+        if changed > 0:
+            base = store.read(name, current.schema)
+            for c in extra:
+                base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
+            store.write(name, upsert(base.select(*incoming.columns), incoming, key, update_cols, order)
+                        .select(*cols))
+        stats.append((name, source_rows.count(), last.count(), added + changed))
     return spark.createDataFrame(stats, "target_table string, source bigint, deduplicated bigint, affected bigint")
 
 
@@ -290,12 +338,11 @@ def replay_missing(spark: SparkSession, src: Sources, store: TableStore) -> Data
     new_apps = T.build_application(src, vault, applications=missing_apps).rows
     pairs_for_loans = T.application_pairs(src, vault, applications=missing_loans.unionByName(missing_apps))
     new_loans = T.build_loan(src, pairs_for_loans).rows
-    app_next = insert_ignore(app_t, new_apps.select(*app_schema.fieldNames()),
-                             T.TARGET_KEYS["application"], ["mobile", "group_user_id", "sn"])
-    loan_next = insert_ignore(loan_t, new_loans.select(*loan_schema.fieldNames()),
-                              T.TARGET_KEYS["loan"], ["application_no"])
-    store.write("application", app_next)
-    store.write("loan", loan_next)
+    for name, table, rows, key, order in (
+            ("application", app_t, new_apps.select(*app_schema.fieldNames()), T.TARGET_KEYS["application"],
+             ["mobile", "group_user_id", "sn"]),
+            ("loan", loan_t, new_loans.select(*loan_schema.fieldNames()), T.TARGET_KEYS["loan"], ["application_no"])):
+        store.append(name, rows_to_insert(table, rows, key, order))
     app_after = store.read("application", app_schema)
     loan_after = store.read("loan", loan_schema)
     after = K.validate_application_presence(src.market_application, src.core_application, app_after, loan_after)

@@ -21,6 +21,7 @@ from ledgerline.config import BATCH, RECONCILE, STREAM
 from ledgerline.functions import columns as C
 from ledgerline.functions.columns import null_str, zero
 from ledgerline.functions import documents as D
+from ledgerline.operators.joins import join_phone_variants, restrict_to_parents
 from ledgerline.operators.rows import dedupe_ordered, latest_per_key
 from ledgerline.operators.surrogate import assign_surrogate_ids
 from ledgerline.operators.tokens import active_tokens, lookup_token, lookup_tokens
@@ -96,7 +97,7 @@ def latest_profiles(user_data: DataFrame, users: DataFrame | None = None,
     """
     ud = user_data
     if users is not None:
-        ud = ud.join(users.select(F.col(user_col).alias("userId")).distinct(), on="userId", how="left_semi")
+        ud = restrict_to_parents(ud, users, {"userId": user_col})
     return latest_per_key(ud, "userId", "id")
 
 
@@ -129,19 +130,7 @@ def last_payments(core_app: DataFrame, repay_record: DataFrame) -> DataFrame:
             .groupBy("ext_sn").agg(F.max("_t").alias("last_repay_time")))
 
 
-def user_passwords(log: DataFrame, profile: str = BATCH) -> DataFrame:
-    """Current password per (tenant, phone): normalised phone in batch, raw spelling in stream."""
-    if profile == STREAM:
-        keyed = log.withColumn("_phone", F.col("mobile"))
-    else:
-        keyed = log.withColumn("_phone", C.normalize_phone("mobile"))
-    keyed = keyed.where(F.col("_phone").isNotNull())
-    latest = latest_per_key(keyed, ["appId", "_phone"], "id")
-    return latest.select(F.col("appId").alias("_pw_app"), F.col("_phone").alias("_pw_phone"),
-                         F.col("password").alias("_password"))
-
-
-# ------------------------------------------------------------------ user (B1)
+# ------------------------------------------------------------------ user
 
 def build_user(src: Sources, vault: DataFrame | None, profile: str = BATCH,
                accounts: DataFrame | None = None) -> Build:
@@ -157,9 +146,9 @@ def build_user(src: Sources, vault: DataFrame | None, profile: str = BATCH,
         base = base.withColumn("_mobile_token", F.col("_mobile_norm"))
 
     ok = base.where(F.col("_mobile_token").isNotNull())
-    pw = user_passwords(src.log_user_password, profile)
-    phone = F.col("mobile") if profile == STREAM else F.col("_mobile_norm")
-    ok = ok.join(pw, (F.col("appId") == F.col("_pw_app")) & (phone == F.col("_pw_phone")), "left")
+    # batch matches the password log on the normalised phone, the stream on the raw spelling
+    spelling = ("raw",) if profile == STREAM else ("normalised",)
+    ok = join_phone_variants(ok, src.log_user_password, spellings=spelling, out="_password")
     dev = src.device.select(F.col("id").alias("_dev_id"), F.col("deviceUUID").alias("_uuid"))
     ok = ok.join(dev, F.col("deviceId") == F.col("_dev_id"), "left")
     att = attribution(src.device_ad_channel, profile).withColumnRenamed("deviceId", "_att_dev")
@@ -196,7 +185,7 @@ def user_table(rows: DataFrame) -> DataFrame:
     return rows.select(*USER_COLUMNS)
 
 
-# ------------------------------------------------------------------ user_info (B2)
+# ------------------------------------------------------------------ user_info
 
 def clean_profiles(ud: DataFrame, clip: bool = True) -> DataFrame:
     """Profile text clipped to target widths (batch), trimmed, blanks as NULL."""
@@ -255,7 +244,7 @@ def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,
     return Build(rows, rejects)
 
 
-# ------------------------------------------------------------------ user_bankcard (B3)
+# ------------------------------------------------------------------ user_bankcard
 
 def build_user_bankcard(src: Sources, vault: DataFrame | None, users: DataFrame,
                         profile: str = BATCH, as_of_ms: int | None = None,
@@ -293,7 +282,7 @@ def build_user_bankcard(src: Sources, vault: DataFrame | None, users: DataFrame,
     return Build(rows, rejects)
 
 
-# ------------------------------------------------------------------ user_product (B4)
+# ------------------------------------------------------------------ user_product
 
 def build_user_product(src: Sources, users: DataFrame, profile: str = BATCH,
                        applications: DataFrame | None = None) -> Build:
@@ -319,7 +308,7 @@ def build_user_product(src: Sources, users: DataFrame, profile: str = BATCH,
     return Build(rows, empty)
 
 
-# ------------------------------------------------------------------ applications (F3, B5)
+# ------------------------------------------------------------------ applications
 
 ELIGIBLE = ("eligible", "no_ad_token")
 
@@ -464,7 +453,7 @@ def build_application(src: Sources, vault: DataFrame | None, profile: str = BATC
     return Build(rows, rejects)
 
 
-# ------------------------------------------------------------------ loan (B6)
+# ------------------------------------------------------------------ loan
 
 def loan_rows(apps: DataFrame, plans: DataFrame, profile: str = BATCH,
               paid_factor: int = config.LOAN_PAID_TIME_FACTOR) -> DataFrame:
@@ -530,7 +519,7 @@ def stream_application_pairs(src: Sources, applications: DataFrame | None = None
         F.col("paidTime").alias("_paid_raw"), F.col("disburseTime").alias("_disburse_raw"))
 
 
-# ------------------------------------------------------------------ id_mapping (B7)
+# ------------------------------------------------------------------ id_mapping
 
 EDGE_TYPES = [
     ("mobile", None),

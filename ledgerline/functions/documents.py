@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.functions.columns import blank_to_null, col, null_long, null_str
-from ledgerline.operators.tokens import ranked_contact_tokens
+from ledgerline.operators.tokens import tokenize_ranked
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -72,7 +72,7 @@ def contact_documents(profiles: DataFrame, key: list, text: str, vault: DataFram
     """
     entries = explode_contacts(profiles, key, text)
     if vault is not None:
-        entries = ranked_contact_tokens(entries, "phone", vault, key + ["pos"], out="mobile")
+        entries = tokenize_ranked(entries, "phone", vault, key + ["pos"], out="mobile")
         entries = entries.withColumn("mobile", F.when(F.length(F.col("phone")) > 0, F.col("mobile")))
     else:
         entries = entries.withColumn("mobile", blank_to_null("phone"))

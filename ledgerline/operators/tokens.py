@@ -65,7 +65,7 @@ def has_token(df: DataFrame, value: Column | str, vault: DataFrame, vt_type: str
     return lookup_token(df, value, vault, vt_type, t).withColumn(out, F.col(t).isNotNull()).drop(t)
 
 
-def ranked_contact_tokens(entries: DataFrame, phone: str, vault: DataFrame, entry_key: list,
+def tokenize_ranked(entries: DataFrame, phone: str, vault: DataFrame, entry_key: list,
                           out: str = "token") -> DataFrame:
     """First token over a phone's ordered spellings, trying ``mobile`` then
     ``emergency_contact`` for each spelling; a miss gives NULL.

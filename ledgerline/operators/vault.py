@@ -10,8 +10,10 @@ same value gives the same token, so a retried task or a rerun is harmless.
 from __future__ import annotations
 
 import hashlib
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +50,18 @@ def values_to_tokenize(frames: list) -> DataFrame:
     return v.where(F.length("raw_value") > 0).distinct()
 
 
+def _ship_by_value(provider) -> None:
+    """Providers defined in this package travel to the executors with the task,
+    so Python workers need not have the package on their path."""
+    module = sys.modules.get(type(provider).__module__)
+    if module is not None and module.__name__.startswith(__name__.split(".")[0] + "."):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def extend_vault(values: DataFrame, vault: DataFrame, provider) -> DataFrame:
     """``(new rows, empty answers)`` for values that have no active token yet; an
     empty answer from the provider is an error the caller reports."""
+    _ship_by_value(provider)
     known = active_tokens(vault).select("vt_type", "raw_value")
     missing = values.join(known, on=["vt_type", "raw_value"], how="left_anti")
     new = missing.mapInPandas(provider, VAULT_SCHEMA)

@@ -227,13 +227,21 @@ def rescale_epoch_column(app: DataFrame, col: str = "created_time") -> DataFrame
         *APP_KEY, F.col(col).alias(col), (F.col(col) * 1000).alias(f"new_{col}"))
 
 
+def backfill_constants(df: DataFrame, values: dict, key: list) -> DataFrame:
+    """Rows where any column of ``values`` (column -> constant) differs from its
+    constant, NULL included; ``key`` and the current values, for a guarded set."""
+    bad = None
+    for c, v in values.items():
+        e = ~F.coalesce(F.col(c) == F.lit(v), F.lit(False))
+        bad = e if bad is None else bad | e
+    return df.where(bad).select(*key, *values)
+
+
 def backfill_calculator_versions(app: DataFrame) -> DataFrame:
+    """Applications whose calculator versions are not the current triple."""
     v1, v2, v3 = config.CALCULATOR_VERSIONS
-    bad = (~F.coalesce(F.col("product_calculator_version") == v1, F.lit(False))
-           | ~F.coalesce(F.col("repay_calculator_version") == v2, F.lit(False))
-           | ~F.coalesce(F.col("rollover_calculator_version") == v3, F.lit(False)))
-    return app.where(bad).select(*APP_KEY, "product_calculator_version", "repay_calculator_version",
-                                 "rollover_calculator_version")
+    return backfill_constants(app, {"product_calculator_version": v1, "repay_calculator_version": v2,
+                                    "rollover_calculator_version": v3}, APP_KEY)
 
 
 def backfill_scheme_param(app: DataFrame) -> DataFrame:
