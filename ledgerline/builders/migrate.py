@@ -103,8 +103,9 @@ class TableStore:
         df.write.mode("append").parquet(f"{self.root}/{name}")
 
 
-# What the target refuses: a row whose key has a NULL part (its key columns are NOT NULL).
-KEY_RULES = {name: {f"{k}_not_null": F.col(k).isNotNull() for k in key} for name, key in T.TARGET_KEYS.items()}
+def key_rules(table: str) -> dict:
+    """What the target refuses: a row whose key has a NULL part (its key columns are NOT NULL)."""
+    return {f"{k}_not_null": F.col(k).isNotNull() for k in T.TARGET_KEYS[table]}
 
 
 def refused_rejects(refused: DataFrame, table: str, key: list) -> DataFrame:
@@ -195,7 +196,7 @@ def load(store: TableStore, built: Built) -> DataFrame:
         extra = [c for c in order if c not in cols]
         staged_path = f"{store.root}/_staging/{name}"
         rows.select(*cols, *extra).write.mode("overwrite").parquet(staged_path)
-        accepted, refused = quarantine_rows(spark.read.parquet(staged_path), KEY_RULES[name])
+        accepted, refused = quarantine_rows(spark.read.parquet(staged_path), key_rules(name))
         store.append_log("reject_log", refused_rejects(refused, name, key))
         incoming = accepted
         current = store.read(name, incoming.select(*cols).schema)
