@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import columns as C
-from ledgerline.repair.keys import rekey_or_merge
+from ledgerline.repair.keys import loan_number_holders, rekey_or_merge
 
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
 
@@ -78,15 +78,13 @@ def recover_wrong_deletes(loan: DataFrame, market: DataFrame, journal: DataFrame
     last = _first_per(recs, "loan_no", last=True).select("loan_no", "bad_application_no", "good_application_no",
                                                          "market_no")
     tenants = market.groupBy(F.col("applicationNo").alias("market_no")).agg(F.countDistinct("appId").alias("_tenants"))
-    under = loan.groupBy("loan_no").agg(F.collect_set("application_no").alias("_under"))
-    good_loans = loan.groupBy(F.col("application_no").alias("good_application_no")).agg(
-        F.collect_set("loan_no").alias("_good_has"))
-    j = last.join(tenants, on="market_no", how="left").join(under, on="loan_no", how="left") \
-        .join(good_loans, on="good_application_no", how="left")
-    on_good = F.coalesce(F.array_contains("_under", F.col("good_application_no")), F.lit(False))
-    on_bad = F.coalesce(F.array_contains("_under", F.col("bad_application_no")), F.lit(False))
-    any_under = F.coalesce(F.size("_under") > 0, F.lit(False))
-    good_has = F.coalesce(F.size("_good_has") > 0, F.lit(False))
+    good_loans = (loan.select(F.col("application_no").alias("good_application_no")).distinct()
+                  .withColumn("_good_has", F.lit(True)))
+    j = last.join(tenants, on="market_no", how="left").join(good_loans, on="good_application_no", how="left")
+    j = loan_number_holders(j, loan, "loan_no", "good_application_no", held="_any_under", held_here="_on_good")
+    j = loan_number_holders(j, loan, "loan_no", "bad_application_no", held=None, held_here="_on_bad")
+    on_good, on_bad, any_under = F.col("_on_good"), F.col("_on_bad"), F.col("_any_under")
+    good_has = F.coalesce(F.col("_good_has"), F.lit(False))
     outcome = (F.when(F.coalesce(F.col("_tenants") > 1, F.lit(False)), F.lit("ambiguous_good_app"))
                .when(on_good, F.lit("already_ok"))
                .when(on_bad & ~good_has, F.lit("fix_app_no"))

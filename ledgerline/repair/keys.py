@@ -40,6 +40,27 @@ def _held_by_other(df: DataFrame, holders: DataFrame, new_key: dict, own_key: li
     return df.join(hits, on=own_key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def loan_number_holders(df: DataFrame, loan: DataFrame, number: str, application: str = "application_no",
+                        held: str | None = "_held", held_here: str = "_held_here") -> DataFrame:
+    """Add ``held`` (some target loan carries the loan number in column ``number``)
+    and ``held_here`` (a loan under ``df``'s ``application`` carries it).
+
+    Both are left joins on distinct loan numbers and distinct (number,
+    application) pairs, so a number held by very many loans is reduced by
+    partial aggregation before the shuffle instead of being gathered in a list.
+    With ``held=None`` only ``held_here`` is added.
+    """
+    j = df
+    if held is not None:
+        nums = loan.select(F.col("loan_no").alias("_lh_no")).distinct().withColumn(held, F.lit(True))
+        j = j.join(nums, F.col(number) == F.col("_lh_no"), "left").drop("_lh_no") \
+            .withColumn(held, F.coalesce(F.col(held), F.lit(False)))
+    pairs = (loan.select(F.col("loan_no").alias("_lh_no2"), F.col("application_no").alias("_lh_app")).distinct()
+             .withColumn(held_here, F.lit(True)))
+    j = j.join(pairs, (F.col(number) == F.col("_lh_no2")) & (F.col(application) == F.col("_lh_app")), "left")
+    return j.drop("_lh_no2", "_lh_app").withColumn(held_here, F.coalesce(F.col(held_here), F.lit(False)))
+
+
 # ------------------------------------------------------------------ application sn and numbers
 
 def align_sn_to_suffix(app: DataFrame) -> DataFrame:
@@ -393,12 +414,10 @@ def shorten_loan_numbers(loan: DataFrame, core: DataFrame, min_len: int = config
     c = core.groupBy(F.col("ext_sn").alias("_mid")).agg(F.min("sn").alias("_sn"))
     j = l_.join(c, on="_mid", how="left").withColumn(
         "correct_loan_no", F.when(F.col("_sn").isNotNull(), C.format_loan_no("_sn")))
-    holders = loan.groupBy(F.col("loan_no").alias("correct_loan_no")).agg(
-        F.collect_set("application_no").alias("_under"))
-    j = j.join(holders, on="correct_loan_no", how="left")
+    j = loan_number_holders(j, loan, "correct_loan_no")
     decision = (F.when(F.col("_sn").isNull(), F.lit("skip_no_core"))
-                .when(F.col("_under").isNull(), F.lit("rename"))
-                .when(F.array_contains("_under", F.col("application_no")), F.lit("delete_long"))
+                .when(~F.col("_held"), F.lit("rename"))
+                .when(F.col("_held_here"), F.lit("delete_long"))
                 .otherwise(F.lit("conflict")))
     return j.select(*LOAN_KEY, "loan_no", "correct_loan_no", decision.alias("decision"))
 
@@ -408,10 +427,9 @@ def rekey_from_issues(issues: DataFrame, loan: DataFrame) -> DataFrame:
     wrong = issues.where((F.col("issue") == "wrong_loan_no") & (F.col("loan_count") == 1)) \
         .select("application_no", F.col("actual_loan_no").alias("loan_no"), F.col("expected_loan_no").alias("new_loan_no"))
     target = loan.join(wrong, on=["application_no", "loan_no"], how="inner")
-    holders = loan.groupBy(F.col("loan_no").alias("new_loan_no")).agg(F.collect_set("application_no").alias("_under"))
-    j = target.join(holders, on="new_loan_no", how="left")
-    action = (F.when(F.col("_under").isNull(), F.lit("rename"))
-              .when(F.array_contains("_under", F.col("application_no")), F.lit("delete_wrong"))
+    j = loan_number_holders(target, loan, "new_loan_no")
+    action = (F.when(~F.col("_held"), F.lit("rename"))
+              .when(F.col("_held_here"), F.lit("delete_wrong"))
               .otherwise(F.lit("skip")))
     return j.select(*LOAN_KEY, F.col("loan_no").alias("old_loan_no"), "new_loan_no", action.alias("action"),
                     F.when(action == "skip", F.lit("taken_elsewhere")).alias("reason"))
@@ -419,20 +437,25 @@ def rekey_from_issues(issues: DataFrame, loan: DataFrame) -> DataFrame:
 
 def resolve_duplicate_loans(loan: DataFrame, market: DataFrame) -> DataFrame:
     """Decide keep / delete / manual for every row of a repeated loan number."""
-    w = Window.partitionBy("loan_no")
-    g = loan.withColumn("_n", F.count(one()).over(w)).where(F.col("_n") > 1)
+    dup = loan.groupBy("loan_no").agg(F.count(one()).alias("_n")).where(F.col("_n") > 1)
+    g = loan.join(dup.select("loan_no"), on="loan_no", how="left_semi")
     g = g.withColumn("_suffix", C.key_suffix("application_no")).withColumn("_core", C.middle_segment("loan_no"))
     g = g.withColumn("_sc", F.coalesce(F.col("_suffix") == F.col("_core"), F.lit(False)))
-    g = g.withColumn("_any_sc", F.max(F.col("_sc").cast("int")).over(w)) \
-        .withColumn("_all_sc", F.min(F.col("_sc").cast("int")).over(w)) \
-        .withColumn("_suffixes", F.size(F.collect_set("_suffix").over(w)))
     canon = market.select(C.format_application_no("appId", "applicationNo").alias("_canon_no")).distinct() \
         .withColumn("_is_canon", F.lit(True))
     g = g.join(canon, g["application_no"] == canon["_canon_no"], "left") \
         .withColumn("_is_canon", F.coalesce("_is_canon", F.lit(False)))
-    g = g.withColumn("_any_canon", F.max(F.col("_is_canon").cast("int")).over(w))
-    wl = w.orderBy(F.length("application_no").desc(), "application_no")
-    g = g.withColumn("_longest", F.row_number().over(wl) == 1)
+    # Group facts by aggregation (partial before the shuffle), joined back by loan number,
+    # so a number repeated very many times is never gathered in one window.
+    # The kept row of rule 3 is the longest application_no, then the smallest, then the smallest key.
+    facts = g.groupBy("loan_no").agg(
+        F.max(F.col("_sc").cast("int")).alias("_any_sc"), F.min(F.col("_sc").cast("int")).alias("_all_sc"),
+        F.countDistinct("_suffix").alias("_suffixes"), F.max(F.col("_is_canon").cast("int")).alias("_any_canon"),
+        F.min(F.struct((-F.length("application_no")).alias("l"), F.col("application_no").alias("a"),
+                       F.col("period").alias("p"), F.col("roll_sequence").alias("r"))).alias("_first"))
+    g = g.join(facts, on="loan_no", how="inner")
+    g = g.withColumn("_longest", (F.col("application_no") == F.col("_first.a")) & (F.col("period") == F.col("_first.p"))
+                     & (F.col("roll_sequence") == F.col("_first.r")))
     rule = (F.when((F.col("_any_sc") == 1) & (F.col("_all_sc") == 0), F.lit(1))
             .when((F.col("_suffixes") == 1) & (F.col("_any_canon") == 1), F.lit(2))
             .when(F.col("_suffixes") == 1, F.lit(3))

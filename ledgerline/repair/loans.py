@@ -12,6 +12,7 @@ from ledgerline.functions import columns as C
 from ledgerline.functions.columns import one
 from ledgerline.plans import specs as S
 from ledgerline.plans.core import differing_columns
+from ledgerline.repair.keys import loan_number_holders
 
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
 
@@ -85,10 +86,9 @@ def resync_stale_loans(loan: DataFrame, app: DataFrame, core: DataFrame, plans:
     long_no = F.length(C.middle_segment(F.col("a.loan_no"))) >= config.LONG_NUMBER_MIN
     j = j.select(*[F.col(f"a.{k}").alias(k) for k in LOAN_KEY], F.col("a.loan_no").alias("loan_no"),
                  F.col("e.loan_no").alias("source_loan_no"), changed.alias("changed_cols"), long_no.alias("_long"))
-    holders = loan.groupBy(F.col("loan_no").alias("source_loan_no")).agg(F.collect_set("application_no").alias("_under"))
-    j = j.join(holders, on="source_loan_no", how="left")
-    action = (F.when(F.col("_long") & F.col("_under").isNull(), F.lit("rekey_long"))
-              .when(F.col("_long") & F.array_contains("_under", F.col("application_no")), F.lit("drop_long"))
+    j = loan_number_holders(j, loan, "source_loan_no")
+    action = (F.when(F.col("_long") & ~F.col("_held"), F.lit("rekey_long"))
+              .when(F.col("_long") & F.col("_held_here"), F.lit("drop_long"))
               .when(F.col("_long"), F.lit("delete_other"))
               .when(F.size("changed_cols") > 0, F.lit("sync")))
     return j.select(*LOAN_KEY, "loan_no", "source_loan_no", action.alias("action"), "changed_cols") \
