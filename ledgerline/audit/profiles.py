@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.functions import columns as C
+from ledgerline.operators.rows import count_per_key
 
 
 # ------------------------------------------------------------------ counts and blanks
@@ -52,8 +53,7 @@ def key_bounds(tables: dict, key: str = "id", lo=None, hi=None) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, key: list, name: str = "copies") -> DataFrame:
     """Rows whose ``key`` occurs more than once, with the number of rows sharing it."""
-    w = Window.partitionBy(*key)
-    return df.withColumn(name, F.count(F.lit(1)).over(w)).where(F.col(name) > 1)
+    return count_per_key(df, key, name).where(F.col(name) > 1)
 
 
 def loans_per_application(loan: DataFrame) -> DataFrame:
@@ -249,8 +249,7 @@ def key_collisions(app: DataFrame, market: DataFrame) -> DataFrame:
             .where(~((F.col("_hm").eqNullSafe(F.col("mobile"))) & (F.col("_hg").eqNullSafe(F.col("group_user_id")))
                      & (F.col("_hs").eqNullSafe(F.col("sn")))))
             .groupBy("mobile", "group_user_id", "sn", "proposed").agg(F.count(F.lit(1)).alias("_held")))
-    w = Window.partitionBy("proposed")
-    prop = prop.withColumn("_proposers", F.count(F.lit(1)).over(w))
+    prop = count_per_key(prop, ["proposed"], "_proposers")
     j = prop.join(held, on=["mobile", "group_user_id", "sn", "proposed"], how="left")
     j = j.withColumn("_held", F.coalesce("_held", F.lit(0)))
     out = j.where((F.col("_held") > 0) | (F.col("_proposers") > 1))

@@ -69,3 +69,37 @@ def top_groups(df: DataFrame, cols, k: int = 20) -> DataFrame:
     """The ``k`` most frequent groups, ties broken by the group columns ascending."""
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
     return counted.orderBy(F.col("rows").desc(), *[F.col(c).asc_nulls_first() for c in cols]).limit(k)
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, key: list) -> Column:
+    cond = None
+    for k in key:
+        e = left[k].eqNullSafe(right[f"_g_{k}"])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def mark_first(df: DataFrame, key, order, name: str = "_first") -> DataFrame:
+    """Flag the first row per ``key`` by ``order`` (ascending, NULLs first).
+
+    The first ordering value per key is found by aggregation (a partial minimum
+    before the shuffle) and joined back, so a key holding a large share of the
+    rows is never sorted in one task as a ranking window would. Rows that tie
+    on every ordering column are all flagged; pass ordering columns that
+    identify a row when exactly one must win.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    ords = _cols(order)
+    tagged = df.withColumn("_mf", F.struct(*[o.alias(f"o{i}") for i, o in enumerate(ords)]))
+    firsts = tagged.groupBy(*[F.col(k).alias(f"_g_{k}") for k in key]).agg(F.min("_mf").alias("_mf_min"))
+    j = tagged.join(firsts, _null_safe_on(tagged, firsts, key), "left")
+    return j.withColumn(name, F.coalesce(F.col("_mf").eqNullSafe(F.col("_mf_min")), F.lit(False))) \
+        .drop("_mf", "_mf_min", *[f"_g_{k}" for k in key])
+
+
+def count_per_key(df: DataFrame, key, name: str) -> DataFrame:
+    """Add the number of rows sharing each row's ``key`` (NULL keys form one group),
+    by aggregation joined back rather than a window over the key."""
+    key = [key] if isinstance(key, str) else list(key)
+    counts = df.groupBy(*[F.col(k).alias(f"_g_{k}") for k in key]).agg(F.count(F.lit(1)).alias(name))
+    return df.join(counts, _null_safe_on(df, counts, key), "left").drop(*[f"_g_{k}" for k in key])

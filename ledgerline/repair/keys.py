@@ -16,6 +16,7 @@ from ledgerline import config
 from ledgerline.audit.profiles import CANONICAL_APP_NO, conforming_param
 from ledgerline.functions import columns as C
 from ledgerline.functions.columns import null_str, one
+from ledgerline.operators.rows import mark_first
 
 APP_KEY = ["mobile", "group_user_id", "sn"]
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
@@ -70,13 +71,12 @@ def align_sn_to_suffix(app: DataFrame) -> DataFrame:
     holders = app.select(*APP_KEY)
     a = _held_by_other(a, holders, {"mobile": "mobile", "group_user_id": "group_user_id", "sn": "new_sn"},
                        APP_KEY, "_occupied")
-    w = Window.partitionBy("mobile", "group_user_id", "new_sn").orderBy("sn", "application_no")
-    free = a.where(~F.col("_occupied"))
-    free = free.withColumn("_rank", F.row_number().over(w))
-    taken = a.where(F.col("_occupied")).withColumn("_rank", F.lit(None).cast("int"))
+    free = mark_first(a.where(~F.col("_occupied")), ["mobile", "group_user_id", "new_sn"], ["sn", "application_no"],
+                      "_wins")
+    taken = a.where(F.col("_occupied")).withColumn("_wins", F.lit(False))
     both = free.unionByName(taken)
-    action = F.when(F.col("_occupied"), F.lit("skip")).when(F.col("_rank") == 1, F.lit("update")).otherwise(F.lit("skip"))
-    reason = F.when(F.col("_occupied"), F.lit("occupied")).when(F.col("_rank") == 1, null_str()).otherwise(F.lit("claimed"))
+    action = F.when(F.col("_occupied"), F.lit("skip")).when(F.col("_wins"), F.lit("update")).otherwise(F.lit("skip"))
+    reason = F.when(F.col("_occupied"), F.lit("occupied")).when(F.col("_wins"), null_str()).otherwise(F.lit("claimed"))
     return both.select(*APP_KEY, "new_sn", action.alias("action"), reason.alias("reason")).dropDuplicates(APP_KEY)
 
 
@@ -86,10 +86,11 @@ def resolve_duplicate_applications(app: DataFrame) -> DataFrame:
     groups = app.groupBy("application_no").agg(F.countDistinct("sn").alias("_k")).where(F.col("_k") > 1)
     g = app.join(groups.select("application_no"), on="application_no", how="left_semi")
     g = g.withColumn("_suffix", C.key_suffix("application_no")).withColumn("_match", F.col("sn") == F.col("_suffix"))
-    wg = Window.partitionBy("application_no")
-    g = g.withColumn("_any_match", F.max(F.col("_match").cast("int")).over(wg) == 1)
-    w = wg.orderBy(F.length("sn"), "mobile", "group_user_id", "sn")
-    g = g.withColumn("_rank", F.row_number().over(w))
+    matched = g.groupBy("application_no").agg((F.max(F.col("_match").cast("int")) == 1).alias("_any_match"))
+    g = g.join(matched, on="application_no", how="inner")
+    g = mark_first(g, ["application_no"], [F.length("sn"), F.col("mobile"), F.col("group_user_id"), F.col("sn")],
+                   "_is_first")
+    g = g.withColumn("_rank", F.when(F.col("_is_first"), F.lit(1)).otherwise(F.lit(2)))
     holders = app.select(F.col("mobile").alias("_hm"), F.col("group_user_id").alias("_hg"),
                          F.col("sn").alias("_hs")).distinct().withColumn("_exists", F.lit(True))
     first = g.where(F.col("_rank") == 1).join(
@@ -121,9 +122,8 @@ def expand_short_applications(app: DataFrame, core: DataFrame,
     resolvable = _held_by_other(resolvable, holders,
                                 {"mobile": "mobile", "group_user_id": "group_user_id", "sn": "_market"},
                                 APP_KEY, "_exists")
-    w = Window.partitionBy("mobile", "group_user_id", "_market").orderBy("mobile", "group_user_id", "sn")
-    resolvable = resolvable.withColumn("_rank", F.row_number().over(w))
-    action = F.when(F.col("_exists") | (F.col("_rank") > 1), F.lit("delete")).otherwise(F.lit("update"))
+    resolvable = mark_first(resolvable, ["mobile", "group_user_id", "_market"], ["sn"], "_wins")
+    action = F.when(F.col("_exists") | ~F.col("_wins"), F.lit("delete")).otherwise(F.lit("update"))
     done = resolvable.select(*APP_KEY, "new_application_no", action.alias("action"),
                              F.col("application_no").alias("old_application_no"), F.col("_market").alias("new_sn"))
     skipped = a.where(~ok).select(*APP_KEY, F.lit(None).cast("string").alias("new_application_no"),
@@ -153,9 +153,8 @@ def adopt_key_from_loan(app: DataFrame, loan: DataFrame) -> DataFrame:
     w = Window.partitionBy(*APP_KEY).orderBy(long_suffix.desc(), F.length("new_application_no").desc(),
                                              "new_application_no")
     best = j.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    w2 = Window.partitionBy("new_application_no").orderBy(*APP_KEY)
-    best = best.withColumn("_claim", F.row_number().over(w2))
-    action = F.when(F.col("_claim") == 1, F.lit("update")).otherwise(F.lit("skip"))
+    best = mark_first(best, ["new_application_no"], APP_KEY, "_claims")
+    action = F.when(F.col("_claims"), F.lit("update")).otherwise(F.lit("skip"))
     return best.select(*APP_KEY, "application_no", "new_application_no", action.alias("action"))
 
 

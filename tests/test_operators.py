@@ -163,3 +163,62 @@ def test_route_triggers_and_lookup_current(spark):
     assert _rows(keys, "key") == [(1,), (2,), (3,)]
     table = spark.createDataFrame([(1, "x"), (3, "y"), (5, "z")], "id long, v string")
     assert _rows(lookup_current(table, keys, {"id": "key"}), "id") == [(1,), (3,)]
+
+
+def _resolve_by_hand(loans: list, canonical: set) -> dict:
+    """The four duplicate-loan rules, one group at a time, in plain Python."""
+    groups = {}
+    for app, period, roll, no in loans:
+        groups.setdefault(no, []).append((app, period, roll))
+    out = {}
+    for no, rows in groups.items():
+        if len(rows) < 2:
+            continue
+        core = no.split("-", 1)[1].rsplit("-", 1)[0] if no.count("-") >= 2 else None
+        suffix = {r: r[0].rsplit("-", 1)[-1] for r in rows}
+        sc = {r: suffix[r] == core for r in rows}
+        if any(sc.values()) and not all(sc.values()):
+            out.update({(r, no): ("delete" if sc[r] else "keep", 1) for r in rows})
+        elif len(set(suffix.values())) == 1 and any(r[0] in canonical for r in rows):
+            out.update({(r, no): ("keep" if r[0] in canonical else "delete", 2) for r in rows})
+        elif len(set(suffix.values())) == 1:
+            first = min(rows, key=lambda r: (-len(r[0]), r[0], r[1], r[2]))
+            out.update({(r, no): ("keep" if r == first else "delete", 3) for r in rows})
+        else:
+            out.update({(r, no): ("manual", 4) for r in rows})
+    return out
+
+
+def test_resolve_duplicate_loans_matches_rules_with_a_hot_number(spark):
+    from ledgerline.repair.keys import resolve_duplicate_loans
+    # a number held by many rows under one suffix (rule 3), and one group per other rule
+    hot = [(f"ng{550 + i % 3:04d}-777", 1, i, "ng-123-01000") for i in range(300)]
+    loans = hot + [
+        ("ng0550-555", 1, 0, "ng-555-01000"), ("ng0551-900", 1, 0, "ng-555-01000"),   # rule 1
+        ("ng0552-800", 1, 0, "ng-444-01000"), ("ng00000552-800", 1, 0, "ng-444-01000"),  # rule 2
+        ("ng0553-1", 1, 0, "ng-9-01000"), ("ng0553-2", 1, 0, "ng-9-01000"),  # rule 4
+        ("ng0554-3", 1, 0, "ng-3-01000"),  # single loan: not a duplicate
+    ]
+    market = spark.createDataFrame([(552, "800"), (560, "999")], "appId long, applicationNo string")
+    df = spark.createDataFrame(loans, "application_no string, period int, roll_sequence int, loan_no string")
+    got = {((r.application_no, r.period, r.roll_sequence), r.loan_no): (r.decision, r.rule)
+           for r in resolve_duplicate_loans(df, market).collect()}
+    assert got == _resolve_by_hand(loans, {"ng0552-800"})
+    assert sum(1 for d, rule in got.values() if rule == 3 and d == "keep") == 1
+
+
+def test_mark_first_and_count_per_key_with_hot_and_null_keys(spark):
+    from ledgerline.operators.rows import count_per_key, mark_first
+    rows = [("hot", i % 7, i) for i in range(500)] + [("cold", 3, 1001), ("cold", None, 1002), (None, 5, 1003), (None, 4, 1004)]
+    df = spark.createDataFrame(rows, "k string, o long, id long")
+    got = {r.id for r in mark_first(df, ["k"], ["o", "id"], "w").where("w").collect()}
+    want = set()
+    for key in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == key]
+        want.add(min(group, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))[2])
+    assert got == want
+    counts = {r.id: r.n for r in count_per_key(df, ["k"], "n").collect()}
+    sizes = {}
+    for key, _, _ in rows:
+        sizes[key] = sizes.get(key, 0) + 1
+    assert counts == {i: sizes[k] for k, _, i in rows}
