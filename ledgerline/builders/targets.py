@@ -21,7 +21,7 @@ from ledgerline.config import BATCH, RECONCILE, STREAM
 from ledgerline.functions import columns as C
 from ledgerline.functions.columns import null_str, zero
 from ledgerline.functions import documents as D
-from ledgerline.operators.joins import join_phone_variants, restrict_to_parents
+from ledgerline.operators.joins import enrich_dimensions, join_phone_variants, restrict_to_parents
 from ledgerline.operators.rows import dedupe_ordered, latest_per_key
 from ledgerline.operators.surrogate import assign_surrogate_ids
 from ledgerline.operators.tokens import active_tokens, lookup_token, lookup_tokens
@@ -149,8 +149,7 @@ def build_user(src: Sources, vault: DataFrame | None, profile: str = BATCH,
     # batch matches the password log on the normalised phone, the stream on the raw spelling
     spelling = ("raw",) if profile == STREAM else ("normalised",)
     ok = join_phone_variants(ok, src.log_user_password, spellings=spelling, out="_password")
-    dev = src.device.select(F.col("id").alias("_dev_id"), F.col("deviceUUID").alias("_uuid"))
-    ok = ok.join(dev, F.col("deviceId") == F.col("_dev_id"), "left")
+    ok = enrich_dimensions(ok, device=src.device).withColumnRenamed("device_uuid", "_uuid")
     att = attribution(src.device_ad_channel, profile).withColumnRenamed("deviceId", "_att_dev")
     ok = ok.join(att, F.col("deviceId") == F.col("_att_dev"), "left")
 
