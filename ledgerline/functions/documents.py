@@ -174,3 +174,91 @@ def schemes_document(credit_amount: Column, scheme_id: str = config.SCHEME_ID) -
 def scheme_param_document(scheme_id: str = config.SCHEME_ID) -> Column:
     """The stream profile's product_scheme_param object."""
     return F.to_json(F.struct(F.lit(scheme_id).alias("schemeId")))
+
+
+# ------------------------------------------------------------------ tokenising stored documents
+
+# A contact value is phone-like with a "+", "0" or "234" prefix, or when it is 7 to 16 digits.
+PHONE_LIKE = r"^(\+|0|234)|^[0-9]{7,16}$"
+# The contact list written for missing or unreadable input.
+EMPTY_CONTACTS = '[{"name":null,"mobile":null,"relation":null}]'
+
+
+def looks_like_phone(c: Column | str) -> Column:
+    return F.coalesce(F.trim(col(c)).rlike(PHONE_LIKE), F.lit(False))
+
+
+def _phone_tokens(entries: DataFrame, phone: str, vault: DataFrame | None, out: str) -> DataFrame:
+    """``out``: the ``mobile`` token of a phone-like value in its ``+234`` form; NULL
+    for a miss (plain text never stays in a tokenised field)."""
+    from ledgerline.functions.columns import normalize_phone
+    from ledgerline.operators.tokens import lookup_token
+    e = entries.withColumn("_tp", F.when(looks_like_phone(phone), normalize_phone(phone)))
+    if vault is None:
+        return e.withColumnRenamed("_tp", out)
+    return lookup_token(e, "_tp", vault, config.VT_MOBILE, out).drop("_tp")
+
+
+def tokenize_documents(df: DataFrame, key: list, text: str, vault: DataFrame | None,
+                       out: str = "document") -> DataFrame:
+    """Replace the phones held in stored contact documents by vault tokens.
+
+    ``text`` holds one of: a source contact list (tuples, or objects with the
+    field aliases) which is formatted into ``[{name, mobile, relation}]`` with
+    tokens; an already formatted object list, whose phone-like ``mobile``
+    values are tokenised in place (other values and fields stay as they are);
+    or a profile document whose ``emergency_contacts`` list is tokenised the
+    same way. NULL, blank, ``null`` or unreadable text gives the one-entry
+    empty list. A phone with no token becomes JSON null.
+
+    Each document is exploded into its contacts, the phones are looked up with
+    one vault join, and the contacts are regrouped per document (``key`` must
+    identify a row); a document's list is bounded by its text.
+    """
+    t = F.trim(col(text))
+    named = t.contains('"mobile"') | t.contains('"name"')
+    kind = (F.when(t.isNull() | (t == "") | (F.lower(t) == "null"), F.lit("empty"))
+            .when(t.startswith("[") & (t.startswith("[[") | ~named), F.lit("source"))
+            .when(t.startswith("["), F.lit("objects"))
+            .when(t.startswith("{"), F.lit("profile"))
+            .otherwise(F.lit("empty")))
+    base = df.select(*key, t.alias("_text"), kind.alias("_kind"))
+    listed = (F.when(F.col("_kind") == "objects", F.expr("try_variant_get(try_parse_json(_text), '$', 'array<variant>')"))
+              .when(F.col("_kind") == "profile",
+                    F.expr("try_variant_get(try_parse_json(_text), '$.emergency_contacts', 'array<variant>')")))
+    base = base.withColumn("_list", listed).withColumn("_doc", F.when(
+        F.col("_kind") == "profile", F.expr("try_variant_get(try_parse_json(_text), '$', 'map<string,variant>')")))
+
+    # formatted lists: tokenise each object's mobile in place
+    items = base.where(F.col("_list").isNotNull()).select(*key, F.posexplode("_list").alias("_pos", "_item"))
+    items = items.withColumn("_obj", F.expr("try_variant_get(_item, '$', 'map<string,variant>')")) \
+        .withColumn("_mobile", F.expr("try_variant_get(_item, '$.mobile', 'string')"))
+    items = _phone_tokens(items, "_mobile", vault, "_tok")
+    replaced = F.expr("to_json(transform_values(_obj, (k, v) -> "
+                      "CASE WHEN k = 'mobile' THEN cast(_tok AS variant) ELSE v END))")
+    item_json = F.when(F.col("_obj").isNotNull() & looks_like_phone("_mobile"), replaced) \
+        .otherwise(F.to_json("_item"))
+    lists = (items.select(*key, F.struct("_pos", item_json.alias("j")).alias("_e"))
+             .groupBy(*key).agg(F.array_sort(F.collect_list("_e")).alias("_es"))
+             .select(*key, F.concat(F.lit("["), F.array_join(F.transform("_es", lambda e: e["j"]), ","), F.lit("]"))
+                     .alias("_tokenised")))
+
+    # source lists: format and tokenise
+    entries = explode_contacts(base.where(F.col("_kind") == "source"), key, "_text")
+    entries = _phone_tokens(entries, "phone", vault, "mobile")
+    formatted = (entries.groupBy(*key)
+                 .agg(F.array_sort(F.collect_list(F.struct("pos", "name", "mobile", "relation"))).alias("_c"))
+                 .select(*key, to_json_keep_nulls(F.transform("_c", lambda e: F.struct(
+                     e["name"].alias("name"), e["mobile"].alias("mobile"), e["relation"].alias("relation"))))
+                     .alias("_formatted")))
+
+    j = base.join(lists, on=key, how="left").join(formatted, on=key, how="left")
+    new_list = F.coalesce(F.col("_tokenised"), F.when(F.size("_list") == 0, F.lit("[]")))
+    profile = F.expr("to_json(transform_values(_doc, (k, v) -> "
+                     "CASE WHEN k = 'emergency_contacts' THEN parse_json(_new_list) ELSE v END))")
+    document = (F.when(F.col("_kind") == "source", F.coalesce(F.col("_formatted"), F.lit(EMPTY_CONTACTS)))
+                .when(F.col("_kind") == "objects", F.coalesce(F.col("_new_list"), F.col("_text")))
+                .when((F.col("_kind") == "profile") & F.col("_new_list").isNotNull() & F.col("_doc").isNotNull(), profile)
+                .when(F.col("_kind") == "profile", F.col("_text"))
+                .otherwise(F.lit(EMPTY_CONTACTS)))
+    return j.withColumn("_new_list", new_list).select(*key, document.alias(out))

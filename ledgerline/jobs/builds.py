@@ -217,6 +217,14 @@ def normalize_contacts(spark: SparkSession, root: str) -> DataFrame:
                        D.to_json_keep_nulls(F.col("emergency_contacts")).alias("emergency_contacts"))
 
 
+def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each latest profile's stored contact text as the tokenised contact document the
+    change-driven sync writes: phone-like values replaced by their ``mobile`` token."""
+    src = open_sources(spark, root)
+    ud = T.latest_profiles(src.user_data)
+    return D.tokenize_documents(ud, ["userId"], "emergencyContact", src.vt_token_cache)
+
+
 def assign_surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
     """Time / node / sequence ids for the built bank cards."""
     src = open_sources(spark, root)

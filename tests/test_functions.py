@@ -161,3 +161,46 @@ def test_resolve_surrogate_ids_keeps_existing(spark):
     out = {(r.g, r.acct): r.id for r in resolve_surrogate_ids(rows, existing, ["g", "acct"], 1798761600000).collect()}
     assert out[(1, "a")] == 555
     assert out[(2, "b")] not in (0, None, 555) and out[(3, "c")] not in (None, 555, out[(2, "b")])
+
+
+def _tokenise_objects_by_hand(items: list, tokens: dict) -> list:
+    """Formatted contact objects with phone-like mobiles replaced, in plain Python."""
+    import re
+    out = []
+    for item in items:
+        m = item.get("mobile")
+        if isinstance(m, str) and re.search(r"^(\+|0|234)|^[0-9]{7,16}$", m.strip()):
+            t = m.strip()
+            digits = t[1:] if t.startswith("+") else t
+            national = digits[3:] if digits.startswith("234") else digits[1:] if digits.startswith("0") else digits
+            item = dict(item, mobile=tokens.get("+234" + national))
+        out.append(item)
+    return out
+
+
+def test_tokenize_documents_paths_and_idempotence(spark):
+    import json
+    # made-up vault rows and contact lists for the test
+    vault = spark.createDataFrame([("mobile", "+2348031111111", "TK1", 1), ("mobile", "+2348032222222", "TK2", 1),
+                                   ("mobile", "+2348033333333", "OLD", 0)],
+                                  "vt_type string, raw_value string, token string, status int")
+    objects = [{"name": "Ada", "mobile": "08031111111", "relation": 2, "extra": True},
+               {"name": "Bo", "mobile": "n/a"}, {"name": "Cy", "mobile": "2348033333333"},
+               {"name": "Di", "mobile": None}, {"name": "Ed", "mobile": " +2348032222222 "}]
+    rows = [(1, json.dumps(objects)),
+            (2, json.dumps({"a": 1, "emergency_contacts": objects[:2], "z": None})),
+            (3, '[["Ada","mother","08031111111"],["Bo","friend","n/a"],["short"]]'),
+            (4, '{"a":1}'), (5, None), (6, " null "), (7, "[]"), (8, "not json")]
+    df = spark.createDataFrame(rows, "id long, t string")
+    got = {r.id: r.document for r in D.tokenize_documents(df, ["id"], "t", vault).collect()}
+    tokens = {"+2348031111111": "TK1", "+2348032222222": "TK2"}
+    assert json.loads(got[1]) == _tokenise_objects_by_hand(objects, tokens)
+    assert json.loads(got[2]) == {"a": 1, "emergency_contacts": _tokenise_objects_by_hand(objects[:2], tokens), "z": None}
+    assert json.loads(got[3]) == [{"name": "Ada", "mobile": "TK1", "relation": "mother"},
+                                  {"name": "Bo", "mobile": None, "relation": "friend"}]
+    assert got[4] == '{"a":1}'
+    for i in (5, 6, 7, 8):
+        assert got[i] == D.EMPTY_CONTACTS
+    again = spark.createDataFrame([(i, got[i]) for i in (1, 2, 3)], "id long, t string")
+    twice = {r.id: r.document for r in D.tokenize_documents(again, ["id"], "t", vault).collect()}
+    assert {i: json.loads(twice[i]) for i in twice} == {i: json.loads(got[i]) for i in (1, 2, 3)}
