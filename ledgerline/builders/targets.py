@@ -187,13 +187,9 @@ def user_table(rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ user_info
 
 def clean_profiles(ud: DataFrame, clip: bool = True) -> DataFrame:
-    """Profile text clipped to target widths (batch), trimmed, blanks as NULL."""
-    out = ud
-    for name, width in config.PROFILE_TEXT_WIDTHS.items():
-        out = out.withColumn(name, C.clip_trim(name, width) if clip else C.blank_to_null(name))
-    for name in ("company", "salary"):
-        out = out.withColumn(name, C.blank_to_null(name))
-    return out.withColumn("full_name", C.full_name(F.col("firstName"), F.col("middleName"), F.col("lastName")))
+    """Profile text clipped to target widths (batch), trimmed, blanks as NULL, and the full name."""
+    return C.clean_text(ud, config.PROFILE_TEXT_WIDTHS, blank_only=("company", "salary"),
+                        name_parts=("firstName", "middleName", "lastName"), clip=clip)
 
 
 def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,

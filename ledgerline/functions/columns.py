@@ -6,7 +6,7 @@ whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import config
@@ -243,3 +243,18 @@ def clip_trim(c: Column | str, width: int) -> Column:
 def full_name(first: Column, middle: Column, last: Column) -> Column:
     """Non-NULL name parts joined by one space; all NULL gives ''."""
     return F.concat_ws(" ", first, middle, last)
+
+
+def clean_text(df: DataFrame, limits: dict, blank_only=(), name_parts=None, name_out: str = "full_name",
+               clip: bool = True) -> DataFrame:
+    """Clip each column of ``limits`` (column -> width) to its width, trim it and turn
+    blanks into NULL; ``blank_only`` columns are trimmed and blanked without a
+    width; with ``clip=False`` nothing is clipped. ``name_parts`` (cleaned) are
+    joined with one space into ``name_out``. One projection for all columns.
+    """
+    cleaned = {c: (clip_trim(c, w) if clip else blank_to_null(c)) for c, w in limits.items()}
+    cleaned.update({c: blank_to_null(c) for c in blank_only})
+    out = df.withColumns(cleaned)
+    if name_parts:
+        out = out.withColumn(name_out, full_name(*[F.col(p) for p in name_parts]))
+    return out
