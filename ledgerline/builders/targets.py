@@ -200,7 +200,7 @@ def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,
     """
     ud = latest_profiles(src.user_data, users, "user_id")
     ud = clean_profiles(ud, clip=(profile != STREAM))
-    contacts = D.contact_documents(ud, ["userId"], "emergencyContact", vault)
+    contacts = D.contact_documents(ud, ["userId"], "emergencyContact", vault, every_profile=False)
     ud = ud.join(contacts, on="userId", how="left")
     if vault is not None:
         ud = lookup_token(ud, "bvn", vault, config.VT_ID_NUMBER, "_bvn_token")

@@ -63,12 +63,15 @@ def explode_contacts(df: DataFrame, key: list, text: str) -> DataFrame:
 
 
 def contact_documents(profiles: DataFrame, key: list, text: str, vault: DataFrame | None,
-                      out: str = "emergency_contacts") -> DataFrame:
+                      out: str = "emergency_contacts", every_profile: bool = True) -> DataFrame:
     """``key`` + ``out``: ``array<struct<name, mobile, relation>>`` with phone tokens.
 
     A contact whose phone has no token keeps a NULL mobile; a profile with no
     usable entry gets one all-NULL entry. Grouping is per profile, whose list
-    is small and bounded by the source column width.
+    is small and bounded by the source column width. With
+    ``every_profile=False`` only profiles with a usable entry are returned, for
+    callers that left-join the lists and supply the empty one themselves (this
+    saves reading the profiles a second time).
     """
     entries = explode_contacts(profiles, key, text)
     if vault is not None:
@@ -81,6 +84,8 @@ def contact_documents(profiles: DataFrame, key: list, text: str, vault: DataFram
     )
     docs = grouped.select(*key, F.transform("_c", lambda e: F.struct(
         e["name"].alias("name"), e["mobile"].alias("mobile"), e["relation"].alias("relation"))).alias(out))
+    if not every_profile:
+        return docs
     empty = F.array(F.struct(null_str().alias("name"), null_str().alias("mobile"), null_str().alias("relation")))
     base = profiles.select(*key).distinct()
     return base.join(docs, on=key, how="left").withColumn(out, F.coalesce(F.col(out), empty))
