@@ -71,11 +71,26 @@ class TableStore:
     def versions(self, name: str) -> list:
         return [n for n, _ in self.parts(name)]
 
+    def adopt(self, name: str, path: str) -> None:
+        """Use the table stored at ``path`` as the starting version of ``name`` without
+        copying it; later loads append parts on top of it (and never write to it)."""
+        self.spark.createDataFrame([(path,)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(f"{self.root}/{name}/_base")
+
+    def base(self, name: str) -> str | None:
+        """The adopted starting table of ``name``, if any."""
+        fs, done = self._fs(f"{self.root}/{name}/_base/_SUCCESS")
+        if not fs.exists(done):
+            return None
+        return self.spark.read.text(f"{self.root}/{name}/_base").first()[0]
+
     def _current_paths(self, name: str) -> list:
         parts = self.parts(name)
         full = [n for n, k in parts if k == "v"]
         since = full[-1] if full else 0
-        return [f"{self.root}/{name}/{k}={n}" for n, k in parts if n >= since and (k == "a" or n == since)]
+        paths = [f"{self.root}/{name}/{k}={n}" for n, k in parts if n >= since and (k == "a" or n == since)]
+        adopted = self.base(name) if not full else None
+        return ([adopted] if adopted else []) + paths
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         paths = self._current_paths(name)
@@ -323,10 +338,10 @@ def replay_missing(spark: SparkSession, src: Sources, store: TableStore) -> Data
     vault = src.vt_token_cache
     app_schema = src.tgt_application.schema
     loan_schema = src.tgt_loan.schema
-    if not store.versions("application"):
-        store.write("application", src.tgt_application)
-    if not store.versions("loan"):
-        store.write("loan", src.tgt_loan)
+    if not store.versions("application") and store.base("application") is None:
+        store.adopt("application", src.path("tgt_application"))
+    if not store.versions("loan") and store.base("loan") is None:
+        store.adopt("loan", src.path("tgt_loan"))
     app_t = store.read("application", app_schema)
     loan_t = store.read("loan", loan_schema)
     before = K.validate_application_presence(src.market_application, src.core_application, app_t, loan_t).persist()

@@ -156,6 +156,22 @@ def test_table_store_appends_parts_and_full_versions(spark):
     assert [k for _, k in store.parts("t")] == ["a", "a", "v", "a"]
 
 
+def test_table_store_adopts_a_table_without_copying(spark):
+    root = tempfile.mkdtemp(prefix="ledgerline-store-", dir="/tmp")
+    schema = "k long, v string"
+    existing = os.path.join(root, "existing")
+    spark.createDataFrame([(1, "a"), (2, "b")], schema).write.parquet(existing)
+    store = TableStore(spark, os.path.join(root, "targets"))
+    assert store.base("t") is None
+    store.adopt("t", existing)
+    assert store.base("t") == existing
+    assert store.append("t", spark.createDataFrame([(3, "c")], schema)) == 1
+    assert _rows(store.read("t", schema), "k", "v") == [(1, "a"), (2, "b"), (3, "c")]
+    assert spark.read.parquet(existing).count() == 2
+    store.write("t", spark.createDataFrame([(9, "z")], schema))
+    assert _rows(store.read("t", schema), "k", "v") == [(9, "z")]
+
+
 def test_route_triggers_and_lookup_current(spark):
     a = spark.createDataFrame([(1,), (2,)], "key long")
     b = spark.createDataFrame([(2,), (3,), (3,)], "key long")
