@@ -24,6 +24,7 @@ from ledgerline.audit import checks as K
 from ledgerline.builders import targets as T
 from ledgerline.operators.merge import quarantine_rows, rows_to_insert, upsert
 from ledgerline.operators.rows import dedupe_ordered
+from ledgerline.operators.tokens import active_tokens
 from ledgerline.sources.tables import Sources
 
 TABLE_ORDER = ["user", "user_info", "user_bankcard", "user_product", "application", "loan", "id_mapping"]
@@ -238,9 +239,20 @@ def load(store: TableStore, built: Built) -> DataFrame:
                                         "stored bigint")
 
 
+def stage_active_vault(store: TableStore, vault: DataFrame) -> DataFrame:
+    """The active vault (one token per type and value) written once below the store.
+
+    Every builder of a load looks tokens up; reading this compact copy replaces
+    one filter-and-aggregate of the whole vault per lookup.
+    """
+    path = f"{store.root}/_staging/active_vault"
+    active_tokens(vault).withColumn("status", F.lit(1)).write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def migrate(spark: SparkSession, src: Sources, store: TableStore, lo=None, hi=None) -> DataFrame:
     """Full load, or the partial load of users with ``lo < id <= hi`` and their applications."""
-    vault = src.vt_token_cache
+    vault = stage_active_vault(store, src.vt_token_cache)
     users = src.market_user
     if lo is not None:
         users = users.where(F.col("id") > lo)
