@@ -204,6 +204,7 @@ def load(store: TableStore, built: Built) -> DataFrame:
     """
     spark = store.spark
     stats = []
+    rejects = built.rejects
     for name in TABLE_ORDER:
         rows = built.rows[name]
         key = T.TARGET_KEYS[name]
@@ -213,7 +214,7 @@ def load(store: TableStore, built: Built) -> DataFrame:
         staged_path = f"{store.root}/_staging/{name}"
         rows.select(*cols, *extra).write.mode("overwrite").parquet(staged_path)
         accepted, refused = quarantine_rows(spark.read.parquet(staged_path), key_rules(name))
-        store.append_log("reject_log", refused_rejects(refused, name, key))
+        rejects = rejects.unionByName(refused_rejects(refused, name, key))
         incoming = accepted
         current = store.read(name, incoming.select(*cols).schema)
         before = current.count()
@@ -234,7 +235,7 @@ def load(store: TableStore, built: Built) -> DataFrame:
                             .select(*cols))
         distinct_rows = first.count()
         stats.append((name, distinct_rows, built.rejected[name].count(), added + changed, before + added))
-    store.append_log("reject_log", built.rejects)
+    store.append_log("reject_log", rejects)
     return spark.createDataFrame(stats, "target_table string, rows bigint, rejected bigint, written bigint, "
                                         "stored bigint")
 
