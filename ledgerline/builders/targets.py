@@ -110,8 +110,11 @@ def latest_channels(channels: DataFrame) -> DataFrame:
     return latest_per_key(channels, "deviceId", "id")
 
 
-def attribution(channels: DataFrame, profile: str = BATCH) -> DataFrame:
-    """Per device: raw channel, utm_source and the campaign / ad-group ids."""
+def attribution(channels: DataFrame, profile: str = BATCH, devices: DataFrame | None = None) -> DataFrame:
+    """Per device: raw channel, utm_source and the campaign / ad-group ids; with
+    ``devices`` (a ``deviceId`` column) only their histories are ranked."""
+    if devices is not None:
+        channels = restrict_to_parents(channels, devices, "deviceId")
     latest = latest_channels(channels)
     campaign, group = C.campaign_ids(
         "channel",
@@ -150,7 +153,8 @@ def build_user(src: Sources, vault: DataFrame | None, profile: str = BATCH,
     spelling = ("raw",) if profile == STREAM else ("normalised",)
     ok = join_phone_variants(ok, src.log_user_password, spellings=spelling, out="_password")
     ok = enrich_dimensions(ok, device=src.device).withColumnRenamed("device_uuid", "_uuid")
-    att = attribution(src.device_ad_channel, profile).withColumnRenamed("deviceId", "_att_dev")
+    att = attribution(src.device_ad_channel, profile, devices=ok.select("deviceId")) \
+        .withColumnRenamed("deviceId", "_att_dev")
     ok = ok.join(att, F.col("deviceId") == F.col("_att_dev"), "left")
 
     closed = F.when(F.col("isCancel") == 1, C.timestamp_ms("updated")).otherwise(zero())
