@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language, rules, simhash
+from ledgerline.llm import archive, language, neighbours, rules, simhash, webtext
 from ledgerline.llm.common import fold, staged
+from ledgerline.session import work_dir
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +32,28 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     grouped = staged(simhash.with_groups(rows), "fingerprint-groups")
     smallest = staged(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group-names")
     return grouped.join(smallest, "group").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from WARC files written for the purpose."""
+    path = work_dir(spark, "archive")
+    archive.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    read = archive.read_archive(spark, path)
+    digest = F.coalesce(archive.base32_sha1(F.col("payload")), F.col("digest"))
+    return read.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    numbers = F.col("embedding").cast("array<double>")
+    finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.when(finite, F.transform(numbers, lambda x: F.floor(x * 64)))
+    found = neighbours.nearest(rows.select("vec_id", whole.alias("whole")), F.col("vec_id") % 20 == 0, "vec_id", "whole")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = webtext.extract(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"), name="text")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
