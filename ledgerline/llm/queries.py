@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archive, language, neighbours, rules, simhash, webtext
+from ledgerline.llm import archive, bpe, idfiles, language, neighbours, packing, rules, simhash, webtext
 from ledgerline.llm.common import fold, staged
 from ledgerline.session import work_dir
 
@@ -57,3 +62,42 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = webtext.extract(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"), name="text")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _tokenizer(name: str) -> str:
+    """The text of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 1,024 tokens."""
+    return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), _tokenizer("byte_bpe_50k.json"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests of both."""
+    shared = spark.sparkContext.broadcast(_tokenizer("byte_bpe_50k.json"))
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        encoder = bpe.encoder(shared.value)
+        found = []
+        for text in texts:
+            ids = encoder.encode(text.as_py())
+            decoded = hashlib.sha256()
+            for part in bpe.decode_packed(ids, encoder.vocabulary):
+                decoded.update(part.encode())
+            found.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
+        counts, ids, texts = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, size and checksum as read back from compressed files of token ids."""
+    path = work_dir(spark, "token-files")
+    idfiles.write_ids(spark.read.parquet(f"{folder}/documents.parquet"), path, _tokenizer("word_bpe_49k.json"))
+    read = idfiles.read_ids(spark, path)
+    return read.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
