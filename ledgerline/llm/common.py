@@ -26,3 +26,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def fold(key: Column, folds: int) -> Column:
     """A stable fold number from 0 to ``folds`` - 1; a null key falls into fold 0."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

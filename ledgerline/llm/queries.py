@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archive, bpe, idfiles, language, neighbours, packing, rules, simhash, webtext
+from ledgerline.llm import archive, bpe, idfiles, language, neighbours, ngrams, packing, rules, simhash, webtext
 from ledgerline.llm.common import fold, staged
 from ledgerline.session import work_dir
 
@@ -101,3 +101,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     idfiles.write_ids(spark.read.parquet(f"{folder}/documents.parquet"), path, _tokenizer("word_bpe_49k.json"))
     read = idfiles.read_ids(spark, path)
     return read.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a word model learned from four documents in five."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = ngrams.score_documents(docs, fold(F.col("doc_id"), 5) != 1)
+    return found.select(F.col("key").alias("doc_id"), (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

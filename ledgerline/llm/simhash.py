@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import staged
+from ledgerline.llm.common import staged, unused
 from ledgerline.llm.components import components
 
 SHINGLE = 4
@@ -185,7 +185,7 @@ def first_of_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     A null key comes last. Of repeated rows one stays. Null and blank texts
     share the fingerprint 0 and so form one group.
     """
-    mark, number, group = "simhash_print", "simhash_row", "simhash_group"
+    mark, number, group = (unused(docs, f"simhash_{x}") for x in ("print", "row", "group"))
     rows = staged(docs.withColumn(mark, fingerprints(F.col(text))).withColumn(number, F.monotonically_increasing_id()), "fingerprinted")
     small = with_groups(rows.select(F.col(key).alias("key"), mark, number), mark, group)
     kept = small.groupBy(group).agg(F.min(F.struct(F.col("key").isNull(), "key", number)).alias("first")).select(F.col(f"first.{number}"))
