@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ import regex
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NEVER = 1 << 40
 WINDOW = 512
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 DECODED_AT_ONCE = 1 << 16
 
 
@@ -141,10 +142,16 @@ class Encoder:
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.specials)) + ")") if vocabulary.specials else None
 
     def _run(self, run: str) -> bytes:
-        return np.fromiter(encode_run(run.encode("utf-8", "replace"), self.vocabulary), "<u4").tobytes()
+        data = run.encode("utf-8", "replace")
+        if len(data) > WINDOW:
+            return np.fromiter(encode_run(data, self.vocabulary), "<u4").tobytes()
+        single = self.vocabulary.single
+        return struct.pack(f"<{len(tokens)}I", *tokens) if (tokens := merge([single[b] for b in data], self.vocabulary)) else b""
 
     def _word(self, word: str) -> bytes:
         """A word with the space before it. White space at its ends belongs to a longer run, so it can't stand alone."""
+        if word.isalpha() and len(word) < WINDOW:
+            return self._run(" " + word)
         if not word or word[0].isspace() or word[-1].isspace():
             raise ValueError(word)
         return b"".join([self.runs[r] if len(r) < WINDOW else self._run(r) for r in SPLIT.findall(" " + word)])

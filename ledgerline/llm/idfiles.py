@@ -26,7 +26,7 @@ from ledgerline.llm.common import staged
 PRECISION = 20
 LOW = np.uint64(1 << 31)
 HALF = np.uint64(32)
-IDS_PER_BLOCK = 1 << 20
+IDS_PER_BLOCK = 1 << 18
 IDS_PER_STATE = 256
 MAX_STATES = 4096
 
@@ -93,13 +93,31 @@ class Coder:
         return ids
 
 
+class Words(Remembered):
+    """Ids by word, as the tokenizers library gives them, for vocabularies that drop white space and case.
+
+    Letters and the punctuation after them are separate tokens, and capitals
+    equal small letters, so "Word," needs the library only if neither "word" nor "," has come up.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        super().__init__(self._ids)
+        self.tokenizer = tokenizer
+
+    def _ids(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and not word.islower():
+            return self[word.lower()]
+        if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 @lru_cache(maxsize=2)
-def word_encoder(text: str) -> Remembered:
-    """Ids by word, as the tokenizers library gives them; for vocabularies that drop white space."""
-    tokenizer = Tokenizer.from_str(text)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return Remembered(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+def word_encoder(text: str) -> Words:
+    """One encoder per worker process and tokenizer file."""
+    return Words(Tokenizer.from_str(text))
 
 
 def _blocks(docs: DataFrame, tokenizer: str, key: str, text: str, end: int) -> DataFrame:
@@ -186,7 +204,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(shared.value)
         for batch in batches:
-            for r in batch.to_pylist():
+            for r in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
                 ids = coder.decode(r["data"], r["total"]).astype("<u4").tobytes()
                 if zlib.crc32(ids) != r["checksum"]:
                     raise ValueError(f"block {r['block']} is damaged")

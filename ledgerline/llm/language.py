@@ -65,7 +65,8 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
 
     An entry holds the offset of the next state's row. Where a passage cannot
     go on, the entry leads to where a new phrase starting with that letter
-    goes, marked with ``NEW_PHRASE``. ``END`` stays where it is.
+    goes, marked with ``NEW_PHRASE``. The first row is where every text begins, and
+    where letters lead that the language does not have. ``END`` stays where it is.
     """
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -94,11 +95,11 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
         last = state
     fresh = np.full(width, NEW_PHRASE, np.int32)
     for c, target in moves[0].items():
-        fresh[c] = NEW_PHRASE | target * width
-    table = np.tile(fresh, (len(moves), 1))
-    table[:, END] = np.arange(len(moves)) * width
-    rows = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
-    table[rows, [c for m in moves for c in m]] = np.array([t for m in moves for t in m.values()], np.int32) * width
+        fresh[c] = NEW_PHRASE | (target + 1) * width
+    table = np.tile(fresh, (len(moves) + 1, 1))
+    table[:, END] = np.arange(len(moves) + 1) * width
+    rows = np.repeat(np.arange(len(moves)) + 1, [len(m) for m in moves])
+    table[rows, [c for m in moves for c in m]] = (np.array([t for m in moves for t in m.values()], np.int32) + 1) * width
     return table.ravel()
 
 
@@ -114,7 +115,7 @@ def train(samples: dict[str, list[str]]) -> LanguageModel:
 def phrase_counts(blocks: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Phrases in each column of ``blocks``, all columns walked side by side."""
     state = np.zeros(blocks.shape[1], np.int32)
-    phrases = np.ones(blocks.shape[1], np.int32)
+    phrases = np.zeros(blocks.shape[1], np.int32)
     for codes in blocks:
         step = table[state + codes]
         phrases += step >> 30

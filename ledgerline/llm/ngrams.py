@@ -20,13 +20,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import Remembered
 from ledgerline.llm.common import staged
 
-TOKENS_PER_BLOCK = 1 << 18
+TOKENS_PER_BLOCK = 1 << 19
 TOKENS_PER_RANGE = 1 << 21
 #: The end of a text; it also stands before the first word. No word contains white space.
 END = b"\n"
@@ -39,13 +40,13 @@ BLOCK = "keys array<bigint>, learns array<boolean>, sizes array<bigint>, words b
 
 
 def _bytes_apart(values: np.ndarray) -> bytes:
-    """Integers with their first bytes together, then their second ones, and so on: equal bytes compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Integers compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), 1)
 
 
 def _together(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _stored(hashes: np.ndarray) -> bytes:
@@ -56,6 +57,13 @@ def _hashes(data: bytes) -> np.ndarray:
     return np.cumsum(_together(data, np.uint64), dtype=np.uint64)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time: each may be large."""
+    for batch in batches:
+        for k in range(len(batch)):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _blocks(docs: DataFrame, key: str, text: str, learns: Column) -> DataFrame:
     """Documents in blocks: their words as positions in the block's sorted list of word hashes."""
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +76,7 @@ def _blocks(docs: DataFrame, key: str, text: str, learns: Column) -> DataFrame:
             tokens = tokens.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
             return pa.RecordBatch.from_arrays([
                 pa.array([keys], pa.list_(pa.int64())), pa.array([learn], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int64())),
-                pa.array([_stored(words)]), pa.array([tokens.tobytes()])], ["keys", "learns", "sizes", "words", "tokens"])
+                pa.array([_stored(words)]), pa.array([_bytes_apart(tokens)])], ["keys", "learns", "sizes", "words", "tokens"])
 
         for batch in batches:
             for k, t, flag in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -102,7 +110,7 @@ class Tokens:
 
 def _tokens(row: dict) -> Tokens:
     words = _hashes(row["words"])
-    word = np.frombuffer(row["tokens"], np.uint16 if len(words) <= 1 << 16 else np.uint32).astype(np.int64)
+    word = _together(row["tokens"], np.uint16 if len(words) <= 1 << 16 else np.uint32).astype(np.int64)
     sizes = np.array(row["sizes"], np.int64)
     before = np.empty_like(word)
     before[1:] = word[:-1]
@@ -117,17 +125,16 @@ def _sent(blocks: DataFrame, ranges: int) -> DataFrame:
     """Each block's different words (``kind`` 1) and pairs (2), by range of hashes, with their counts in learning documents."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.array([(1 << 64) * k // ranges for k in range(1, ranges)], np.uint64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                t = _tokens(row)
-                for kind, hashes, at in ((1, t.words, t.word), (2, t.pairs, t.pair)):
-                    counts = np.bincount(at[t.learns], minlength=len(hashes)).astype(np.uint32)
-                    cuts = [0, *np.searchsorted(hashes, bounds), len(hashes)]
-                    parts = [(n, a, b) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([row["block"]] * len(parts), pa.int64()), pa.array([kind] * len(parts), pa.int32()), pa.array([n for n, *_ in parts], pa.int32()),
-                        pa.array([_stored(hashes[a:b]) for _, a, b in parts], pa.binary()), pa.array([_bytes_apart(counts[a:b]) for _, a, b in parts], pa.binary())],
-                        ["block", "kind", "part", "hashes", "counts"])
+        for row in _rows(batches):
+            t = _tokens(row)
+            for kind, hashes, at in ((1, t.words, t.word), (2, t.pairs, t.pair)):
+                counts = np.bincount(at[t.learns], minlength=len(hashes)).astype(np.uint32)
+                cuts = [0, *np.searchsorted(hashes, bounds), len(hashes)]
+                parts = [(n, a, b) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row["block"]] * len(parts), pa.int64()), pa.array([kind] * len(parts), pa.int32()), pa.array([n for n, *_ in parts], pa.int32()),
+                    pa.array([_stored(hashes[a:b]) for _, a, b in parts], pa.binary()), pa.array([_bytes_apart(counts[a:b]) for _, a, b in parts], pa.binary())],
+                    ["block", "kind", "part", "hashes", "counts"])
 
     return blocks.mapInArrow(split, "block bigint, kind int, part int, hashes binary, counts binary")
 
@@ -209,27 +216,25 @@ def score_documents(docs: DataFrame, learns: Column, key: str = "doc_id", text:
         return [np.concatenate([_together(p["totals"], np.int64) for p in row["totals"] if p["kind"] == kind]) for kind in (1, 2)]
 
     def deleted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                cells, n = _deleted_cells(_tokens(row), *counts(row), model)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+        for row in _rows(batches):
+            cells, n = _deleted_cells(_tokens(row), *counts(row), model)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
     cells = rows.mapInArrow(deleted, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     model.weights = mixture(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64), model.known)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                t = _tokens(row)
-                word, pair = counts(row)
-                bucket, by_pair, by_word = _shares(pair[t.pair], word[t.before], word[t.word], model.size)
-                w = model.weights[bucket]
-                mixed = np.log10(w[:, 0] * by_pair + w[:, 1] * by_word + w[:, 2] / (model.known + 1))
-                base = np.log10((word[t.word] + 0.5) / (model.size + 0.5 * (model.known + 1)))
-                sums = [np.bincount(t.doc, x, len(t.sizes)) for x in (word[t.word] > 0, base, mixed)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["keys"], pa.int64()), pa.array(row["learns"], pa.bool_()), pa.array(t.sizes), pa.array(sums[0].astype(np.int64)),
-                    pa.array(np.full(len(t.sizes), model.size)), pa.array(sums[1]), pa.array(sums[2])],
-                    ["key", "learns", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            t = _tokens(row)
+            word, pair = counts(row)
+            bucket, by_pair, by_word = _shares(pair[t.pair], word[t.before], word[t.word], model.size)
+            w = model.weights[bucket]
+            mixed = np.log10(w[:, 0] * by_pair + w[:, 1] * by_word + w[:, 2] / (model.known + 1))
+            base = np.log10((word[t.word] + 0.5) / (model.size + 0.5 * (model.known + 1)))
+            sums = [np.bincount(t.doc, x, len(t.sizes)) for x in (word[t.word] > 0, base, mixed)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["keys"], pa.int64()), pa.array(row["learns"], pa.bool_()), pa.array(t.sizes), pa.array(sums[0].astype(np.int64)),
+                pa.array(np.full(len(t.sizes), model.size)), pa.array(sums[1]), pa.array(sums[2])],
+                ["key", "learns", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return rows.mapInArrow(scored, "key bigint, learns boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

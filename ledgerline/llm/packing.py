@@ -11,11 +11,14 @@ sequences per group.
 
 from __future__ import annotations
 
+import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +26,37 @@ from ledgerline.llm import bpe
 from ledgerline.llm.common import staged
 
 PIECES_PER_GROUP = 50_000
+LETTERS_AT_ONCE = 1 << 20
+#: A space after a letter: tokens never reach across the place between them.
+BREAK = re.compile(r"[^\W_] ")
 PIECE = "struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>"
 
 
+class NativeEncoder(bpe.Encoder):
+    """The same ids as its parent's, by compiled code and without memory of earlier words."""
+
+    def __init__(self, vocabulary: bpe.Vocabulary):
+        super().__init__(vocabulary)
+        order = [*vocabulary.single, *vocabulary.merged]
+        self.ids = np.array(order, "<u4")
+        self.library = tiktoken.Encoding("native", pat_str=bpe.SPLIT.pattern, mergeable_ranks={vocabulary.bytes[t]: n for n, t in enumerate(order)}, special_tokens={})
+
+    def _plain(self, text: str) -> bytes:
+        parts, at = [], 0
+        while at < len(text):
+            end = BREAK.search(text, at + LETTERS_AT_ONCE)
+            end = end.start() + 1 if end else len(text)
+            parts.append(self.ids[self.library.encode_ordinary(text[at:end])].tobytes())
+            at = end
+        return b"".join(parts)
+
+
+@lru_cache(maxsize=2)
+def encoder(text: str) -> NativeEncoder:
+    """One encoder per worker process and tokenizer file."""
+    return NativeEncoder(bpe.Vocabulary(text))
+
+
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """A sequence number and an offset for each length (1 to ``capacity``)."""
     count = np.zeros(capacity + 1, np.int64)
@@ -63,7 +94,7 @@ def pieces(text: Column, tokenizer: str, end: int, capacity: int) -> Column:
 
     @F.arrow_udf(f"array<{PIECE}>")
     def cut(texts: pa.Array) -> pa.Array:
-        encode = bpe.encoder(shared.value).encode
+        encode = encoder(shared.value).encode
         found = []
         for text in texts:
             ids = encode(text.as_py()) + last

@@ -17,6 +17,8 @@ from ledgerline.llm.common import SEPARATORS, staged
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_HOST_FAILURES = 0.5
+#: The prior weighs at least as much as this many documents.
+LEAST_PRIOR = 10.0
 WINDOW = 3
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -73,7 +75,7 @@ def rejected_hosts(failures: DataFrame, host: str = "host", failed: str = "faile
     """Hosts whose shrunk failure rate exceeds ``max_failures``: host, documents, rate.
 
     The beta prior has the mean of all documents and a weight fitted to how much
-    hosts differ beyond chance (method of moments); it has at least the weight of one document
+    hosts differ beyond chance (method of moments), ``LEAST_PRIOR`` documents at least,
     and, if hosts do not differ, outweighs any host. Documents without a host take no part.
     """
     per_host = staged(failures.filter(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col(failed).cast("long")).alias("k")), "host-failures")
@@ -84,7 +86,7 @@ def rejected_hosts(failures: DataFrame, host: str = "host", failed: str = "faile
     between = per_host.agg(F.sum(F.col("n") * F.pow(F.col("k") / F.col("n") - mean, 2)).alias("s")).first().s
     chance = mean * (1 - mean)
     spread = (between - (total.hosts - 1) * chance) / max(total.n - total.squares / total.n, 1)
-    weight = max(chance / spread - 1, 1.0) if spread > 0 else float(total.n)
+    weight = max(chance / spread - 1, LEAST_PRIOR) if spread > 0 else max(float(total.n), LEAST_PRIOR)
     rate = (F.col("k") + mean * weight) / (F.col("n") + weight)
     return per_host.select("host", "n", rate.alias("rate")).filter(F.col("rate") > max_failures)
 

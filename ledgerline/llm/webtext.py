@@ -125,7 +125,7 @@ def best_container(html: str | None) -> str | None:
     for e in containers(html or ""):
         share, up = float(e.text), e
         while up is not None and share >= 1:
-            if up.tag in SCOPES:
+            if up.tag in SCOPES or up.parent is None:
                 scores[id(up)] = (scores.get(id(up), (0.0, up))[0] + share, up)
                 share /= 2
             up = up.parent
@@ -136,7 +136,7 @@ def main_text(html: str | None, paths: list[str]) -> str:
     """All text below the first of ``paths`` that the page has, else below its own best container."""
     found = containers(html or "")
     for path in [*paths, best_container(html)]:
-        blocks = sorted(b for e in found if path and (e.path == path or e.path.startswith(f"{path}>")) for b in e.blocks)
+        blocks = sorted(b for e in found if path is not None and (e.path == path or e.path.startswith(f"{path}>")) for b in e.blocks)
         if blocks:
             return "\n\n".join(text for _, text in blocks)
     return ""
