@@ -27,6 +27,8 @@ from ledgerline.operators.rows import dedupe_ordered
 from ledgerline.operators.tokens import active_tokens
 from ledgerline.sources.tables import Sources
 
+#: Columns given once, when a row is first stored, and kept by every later load.
+SURROGATE = {"user_bankcard": "id"}
 TABLE_ORDER = ["user", "user_info", "user_bankcard", "user_product", "application", "loan", "id_mapping"]
 
 # Which column orders the "first" incoming row for insert-ignore.
@@ -325,7 +327,7 @@ def window_sync(spark: SparkSession, src: Sources, store: TableStore, start=None
         extra = [c for c in order if c not in cols]
         incoming = rows.select(*cols, *extra)
         current = store.read(name, rows.select(*cols).schema)
-        update_cols = ["event_time"] if name == "id_mapping" else [c for c in cols if c not in key]
+        update_cols = ["event_time"] if name == "id_mapping" else [c for c in cols if c not in key and c != SURROGATE.get(name)]
         last = dedupe_ordered(incoming, key, order, keep="last")
         have = current.select(*key, *[F.col(c).alias(f"_c_{c}") for c in update_cols], F.lit(True).alias("_have"))
         j = last.join(have, on=key, how="left")

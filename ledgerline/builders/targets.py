@@ -93,12 +93,11 @@ def latest_profiles(user_data: DataFrame, users: DataFrame | None = None,
                     user_col: str = "userId") -> DataFrame:
     """Current profile per user (highest id); optionally only for ``users``' ids.
 
-    The semi-join runs below the window so only needed histories are ranked.
+    Histories are ranked before the semi-join: the top row per user and map task
+    is then taken before any shuffle, however long one user's history is.
     """
-    ud = user_data
-    if users is not None:
-        ud = restrict_to_parents(ud, users, {"userId": user_col})
-    return latest_per_key(ud, "userId", "id")
+    current = latest_per_key(user_data, "userId", "id")
+    return current if users is None else restrict_to_parents(current, users, {"userId": user_col})
 
 
 def current_repay_plans(repay_plan: DataFrame) -> DataFrame:
@@ -112,10 +111,10 @@ def latest_channels(channels: DataFrame) -> DataFrame:
 
 def attribution(channels: DataFrame, profile: str = BATCH, devices: DataFrame | None = None) -> DataFrame:
     """Per device: raw channel, utm_source and the campaign / ad-group ids; with
-    ``devices`` (a ``deviceId`` column) only their histories are ranked."""
-    if devices is not None:
-        channels = restrict_to_parents(channels, devices, "deviceId")
+    ``devices`` (a ``deviceId`` column) only for these."""
     latest = latest_channels(channels)
+    if devices is not None:
+        latest = restrict_to_parents(latest, devices, "deviceId")
     campaign, group = C.campaign_ids(
         "channel",
         ("google_ads_campaign_id", "google_ads_adgroup_id"),
@@ -378,7 +377,7 @@ def application_pairs(src: Sources, vault: DataFrame | None, profile: str = BATC
 
     def money(name):
         v = F.col(name)
-        return C.clamp_zero(v, keep_null=False) if stream else v
+        return C.clamp_zero(v, keep_null=True) if stream else v
 
     status_src = F.coalesce(F.col("status"), F.lit(0)) if stream else F.col("status")
     apply_ms = C.epoch_ms("applyDate")

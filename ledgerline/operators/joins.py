@@ -49,19 +49,16 @@ def join_latest(left: DataFrame, history: DataFrame, on, order, cols: list,
     """Attach the current row of ``history`` (greatest ``order`` per key) to ``left``.
 
     ``on`` maps left columns to history columns; ``cols`` are the history
-    columns attached, renamed with ``prefix``. The history is first narrowed to
-    the keys ``left`` needs, then reduced to one row per key with a window whose
-    partial top-1 runs before the shuffle, so a key holding many history rows
-    sends one row per map task.
+    columns attached, renamed with ``prefix``. The history is reduced to one row
+    per key before it is joined: the window's partial top-1 runs before the
+    shuffle, so a key holding many history rows sends one row per map task.
     """
     pairs = _pairs(on)
     hkeys = [h for _, h in pairs]
-    wanted = left.select(*[F.col(lc).alias(h) for lc, h in pairs]).distinct()
     ordering = _names(order) + _names(tiebreak or [])
     narrowed = history
     if all(isinstance(o, str) for o in ordering):
         narrowed = history.select(*dict.fromkeys(hkeys + ordering + cols))
-    narrowed = narrowed.join(wanted, on=hkeys, how="left_semi")
     current = latest_per_key(narrowed, hkeys, order, tiebreak=tiebreak)
     right = current.select(*[F.col(h).alias(f"_jl_{h}") for h in hkeys],
                            *[F.col(c).alias(prefix + c) for c in cols])

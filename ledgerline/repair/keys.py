@@ -266,9 +266,7 @@ def backfill_calculator_versions(app: DataFrame) -> DataFrame:
 
 def backfill_scheme_param(app: DataFrame) -> DataFrame:
     """Non-conforming product_scheme_param rows of phones that have any; new value ``{}``."""
-    bad = app.where(~conforming_param("product_scheme_param"))
-    phones = bad.select("mobile").distinct()
-    return (app.join(phones, on="mobile", how="left_semi").where(~conforming_param("product_scheme_param"))
+    return (app.where(~conforming_param("product_scheme_param"))
             .select(*APP_KEY, F.col("product_scheme_param").alias("old_value")))
 
 

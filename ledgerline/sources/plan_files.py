@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_plan(plan: DataFrame, path: str, plan_date: str, fmt: str = "json") -> str:
@@ -19,7 +19,7 @@ def write_plan(plan: DataFrame, path: str, plan_date: str, fmt: str = "json") ->
 def read_plan(spark: SparkSession, path: str, schema: StructType, plan_date: str | None = None,
               fmt: str = "json") -> DataFrame:
     """Reload a saved plan with its schema: the named date, else the newest saved date."""
-    df = spark.read.schema(schema.add("plan_date", "string")).format(fmt).load(path)
+    df = spark.read.schema(StructType([*schema.fields, StructField("plan_date", StringType())])).format(fmt).load(path)
     if plan_date is None:
         newest = df.agg(F.max("plan_date").alias("d")).first()["d"]
         plan_date = newest

@@ -42,3 +42,11 @@ def test_loads_are_replay_safe_and_partial_then_full_equals_full(spark):
         assert _stored(staged, name, schema) == _stored(full, name, schema), name
         keys = staged.read(name, schema).groupBy(*T.TARGET_KEYS[name]).count().where(F.col("count") > 1)
         assert keys.count() == 0, name
+
+
+def test_second_window_sync_changes_nothing(spark):
+    src = open_sources(spark, data_dir("sf0.001"))
+    store = M.TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="ledgerline-loads-", dir="/tmp"), "window"))
+    first = {r.target_table: r.affected for r in M.window_sync(spark, src, store).collect()}
+    again = {r.target_table: r.affected for r in M.window_sync(spark, src, store).collect()}
+    assert first["user_bankcard"] > 0 and not any(again.values())

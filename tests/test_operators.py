@@ -238,3 +238,32 @@ def test_mark_first_and_count_per_key_with_hot_and_null_keys(spark):
     for key, _, _ in rows:
         sizes[key] = sizes.get(key, 0) + 1
     assert counts == {i: sizes[k] for k, _, i in rows}
+
+
+def test_history_is_ranked_before_the_shuffle(spark):
+    """One account may hold most of the history; only its top rows may travel."""
+    from ledgerline.builders.targets import latest_profiles
+
+    history = spark.createDataFrame([(i, i % 3) for i in range(9)], "id long, userId long")
+    users = spark.createDataFrame([(1,), (2,)], "userId long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = latest_profiles(history, users)
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in current.collect()) == [7, 8]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    assert not any("Exchange" in line for line in lines[partial:partial + 3])
+
+
+def test_reading_a_plan_leaves_the_schema_alone(spark, tmp_path):
+    from ledgerline.sources.plan_files import read_plan, write_plan
+
+    plan = spark.createDataFrame([("a", 1)], "key string, n int")
+    write_plan(plan, str(tmp_path / "plan"), "2026-01-02")
+    schema = plan.schema
+    assert [tuple(r) for r in read_plan(spark, str(tmp_path / "plan"), schema).collect()] == [("a", 1)]
+    assert schema.names == ["key", "n"]
