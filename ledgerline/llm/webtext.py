@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,6 +36,8 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 WORD = re.compile(r"[a-z]+")
 PATHS_PER_HOST = 8
+#: Longer attributes, such as images written out in the page, are not remembered.
+REMEMBERED_LETTERS = 256
 
 
 @dataclass
@@ -49,14 +52,21 @@ class Element:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _opened(tag: str, attributes: str, parent: Element) -> Element:
+@lru_cache(maxsize=1 << 14)
+def _marks(tag: str, attributes: str) -> tuple[bool, str]:
+    """Whether a tag is marked as no part of an article, and its name with its classes."""
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
     names = f"{found.get('class', '')} {found.get('id', '')}"
     aside = tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or "hidden" in found or found.get("aria-hidden") == "true" or not ASIDE_WORDS.isdisjoint(WORD.findall(names))
+    classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()} - {""}))
+    return aside, f"{tag}{'.' if classes else ''}{classes}"
+
+
+def _opened(tag: str, attributes: str, parent: Element) -> Element:
+    aside, name = (_marks if len(attributes) <= REMEMBERED_LETTERS else _marks.__wrapped__)(tag, attributes)
     if tag == "header":
         aside = aside or "article" not in parent.path and "main" not in parent.path
-    classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()} - {""}))
-    return Element(tag, f"{parent.path}>{tag}{'.' if classes else ''}{classes}", parent.aside or aside and tag not in ("html", "body"), parent)
+    return Element(tag, f"{parent.path}>{name}", parent.aside or aside and tag not in ("html", "body"), parent)
 
 
 def containers(html: str) -> list[Element]:
@@ -119,10 +129,10 @@ def containers(html: str) -> list[Element]:
     return list(used.values())
 
 
-def best_container(html: str | None) -> str | None:
-    """The path of the container with most running text: a container counts in full, those inside it by half."""
+def best_container(found: list[Element]) -> str | None:
+    """The path of the container with most running text: a container counts in full, those around it by half."""
     scores: dict[int, tuple[float, Element]] = {}
-    for e in containers(html or ""):
+    for e in found:
         share, up = float(e.text), e
         while up is not None and share >= 1:
             if up.tag in SCOPES or up.parent is None:
@@ -135,11 +145,16 @@ def best_container(html: str | None) -> str | None:
 def main_text(html: str | None, paths: list[str]) -> str:
     """All text below the first of ``paths`` that the page has, else below its own best container."""
     found = containers(html or "")
-    for path in [*paths, best_container(html)]:
-        blocks = sorted(b for e in found if path is not None and (e.path == path or e.path.startswith(f"{path}>")) for b in e.blocks)
-        if blocks:
-            return "\n\n".join(text for _, text in blocks)
-    return ""
+
+    def below(path: str) -> str:
+        blocks = sorted(b for e in found if e.path == path or e.path.startswith(f"{path}>") for b in e.blocks)
+        return "\n\n".join(text for _, text in blocks)
+
+    for path in paths:
+        if text := below(path):
+            return text
+    own = best_container(found)
+    return "" if own is None else below(own)
 
 
 def host_of(url: Column) -> Column:
@@ -154,7 +169,7 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", name: str =
     """
     @F.arrow_udf("string")
     def vote(sources: pa.Array) -> pa.Array:
-        return pa.array([best_container(h.as_py()) for h in sources], pa.string())
+        return pa.array([best_container(containers(h.as_py() or "")) for h in sources], pa.string())
 
     @F.arrow_udf("string")
     def text(sources: pa.Array, paths: pa.Array) -> pa.Array:
