@@ -21,6 +21,7 @@ from ledgerline.jobs.sqlparts import TOKENS_CTE, app_no, latest, middle, norm_ph
 from ledgerline.operators import rows as R
 from ledgerline.plans import core as P
 from ledgerline.plans import specs as S
+from ledgerline.session import work_dir
 
 
 def today_utc() -> dt.date:
@@ -511,12 +512,17 @@ FIELD_DIFF_COLUMNS = {
 
 
 def apply_field_diffs(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome per listed cell when the field diff is written into tgt_application:
-    ``applied`` where the cell still holds the recorded value."""
+    """Write the field diff into a new version of tgt_application, kept in the run's work
+    folder, and return the outcome per listed cell: ``applied`` where the cell still
+    holds the recorded value."""
     src = open_sources(spark, root)
     key = ["mobile", "group_user_id", "sn"]
     expected = T.build_application(src, src.vt_token_cache).rows
-    diffs = P.field_diff(expected, src.tgt_application, key, FIELD_DIFF_COLUMNS)
+    path = work_dir(spark, "field-diffs")
+    found = P.field_diff(expected, src.tgt_application, key, FIELD_DIFF_COLUMNS)
+    found.write.parquet(f"{path}/diffs")
+    diffs = spark.read.schema(found.schema).parquet(f"{path}/diffs")
+    P.apply_field_diffs(src.tgt_application, diffs, key).write.parquet(f"{path}/table")
     return P.field_diff_outcomes(src.tgt_application, diffs, key)
 
 

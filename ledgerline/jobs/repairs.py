@@ -1,7 +1,9 @@
-"""Repair jobs over the target tables: each returns the plan of changes a repair
-would make, one row per affected target row, ready for a dry run, the
-guarded apply and the journal. Parameters have the documented defaults;
-cutoff dates default to today's UTC date."""
+"""Repair jobs over the target tables: each returns the changes that a repair
+makes, one row per affected target row. Repairs that set or delete stored rows
+also carry their changes out on a copy of the table, with guards and a
+journal, in a folder of their own below the shared work folder; with
+``dry_run`` they only report. Parameters have the documented defaults; cutoff
+dates default to today's UTC date."""
 
 from __future__ import annotations
 
@@ -13,16 +15,33 @@ from ledgerline.audit import checks as K
 from ledgerline.builders import targets as T
 from ledgerline.jobs.audits import today_utc
 from ledgerline.jobs.common import open_sources
+from ledgerline.functions import columns as C
 from ledgerline.jobs.sqlparts import app_no, middle, suffix
+from ledgerline.plans import runs as R
 from ledgerline.repair import keys as RK
 from ledgerline.repair import loans as RL
+from ledgerline.session import work_dir
 
 APP_KEY = ["mobile", "group_user_id", "sn"]
+LOAN_KEY = ["application_no", "period", "roll_sequence"]
 
 
-def align_sn_to_suffix(spark: SparkSession, root: str) -> DataFrame:
+def _carried_out(target: DataFrame, name: str, key: list, changes: DataFrame, values: dict,
+                 action: str = "action", dry_run: bool = False) -> DataFrame:
+    """``changes`` as saved, after carrying them out: see :mod:`ledgerline.plans.runs` for the files left."""
+    spark = target.sparkSession
+    path = work_dir(spark, f"repair-{name}")
+    changes.write.parquet(f"{path}/changes")
+    saved = spark.read.schema(changes.schema).parquet(f"{path}/changes")
+    spec = R.value_spec(name, key, values)
+    R.carry_out(target, R.value_plan(target, saved, spec, values, action), spec, path, str(today_utc()), dry_run)
+    return saved
+
+
+def align_sn_to_suffix(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Plan setting each application's sn to its key suffix; first claim on a key wins."""
-    return RK.align_sn_to_suffix(open_sources(spark, root).tgt_application)
+    app = open_sources(spark, root).tgt_application
+    return _carried_out(app, "application", APP_KEY, RK.align_sn_to_suffix(app), {"sn": "new_sn"}, dry_run=dry_run)
 
 
 ALIGN_SN_TO_SUFFIX_SQL = f"""
@@ -40,9 +59,12 @@ FROM r
 """
 
 
-def resolve_duplicate_applications(spark: SparkSession, root: str) -> DataFrame:
+def resolve_duplicate_applications(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Keep / fix_sn / delete for numbers carried under several sn values."""
-    return RK.resolve_duplicate_applications(open_sources(spark, root).tgt_application)
+    app = open_sources(spark, root).tgt_application
+    changes = RK.resolve_duplicate_applications(app).withColumn("new_sn", C.key_suffix("application_no"))
+    return _carried_out(app, "application", APP_KEY, changes, {"sn": "new_sn"},
+                        "CASE decision WHEN 'fix_sn' THEN 'update' ELSE decision END", dry_run).drop("new_sn")
 
 
 RESOLVE_DUPLICATE_APPLICATIONS_SQL = f"""
@@ -62,11 +84,15 @@ FROM f JOIN x ON x.application_no = f.application_no
 """
 
 
-def expand_short_applications(spark: SparkSession, root: str) -> DataFrame:
+def expand_short_applications(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Short suffixes (core sn) replaced by the market number; updates cascade to loans."""
     src = open_sources(spark, root)
-    return RK.expand_short_applications(src.tgt_application, src.core_application).select(
-        *APP_KEY, "new_application_no", "action")
+    plan = _carried_out(src.tgt_application, "application", APP_KEY,
+                        RK.expand_short_applications(src.tgt_application, src.core_application),
+                        {"application_no": "new_application_no", "sn": "new_sn"}, dry_run=dry_run)
+    _carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.cascade_to_loans(src.tgt_loan, plan),
+                 {"application_no": "new_application_no"}, dry_run=dry_run)
+    return plan.select(*APP_KEY, "new_application_no", "action")
 
 
 def expand_short_applications_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -100,10 +126,11 @@ def adopt_key_from_loan(spark: SparkSession, root: str) -> DataFrame:
     return RK.adopt_key_from_loan(src.tgt_application, src.tgt_loan)
 
 
-def propagate_loan_status(spark: SparkSession, root: str, due_before=None) -> DataFrame:
+def propagate_loan_status(spark: SparkSession, root: str, due_before=None, dry_run: bool = False) -> DataFrame:
     """Loan status copied to applications where they differ, for loans due on or before the cutoff."""
     src = open_sources(spark, root)
-    return RK.propagate_loan_status(src.tgt_application, src.tgt_loan, due_before or today_utc())
+    changes = RK.propagate_loan_status(src.tgt_application, src.tgt_loan, due_before or today_utc())
+    return _carried_out(src.tgt_application, "application", APP_KEY, changes, {"status": "new_status"}, "'update'", dry_run)
 
 
 PROPAGATE_LOAN_STATUS_SQL = """
@@ -117,11 +144,12 @@ SELECT mobile, group_user_id, sn, application_no, old_status, new_status FROM c
 """
 
 
-def flag_by_child(spark: SparkSession, root: str, due_before=None, status: int = 20) -> DataFrame:
+def flag_by_child(spark: SparkSession, root: str, due_before=None, status: int = 20,
+                  dry_run: bool = False) -> DataFrame:
     """Applications to mark as test: a loan has ``status`` and is due strictly before the cutoff."""
     src = open_sources(spark, root)
     rows, _ = RK.flag_by_child(src.tgt_application, src.tgt_loan, due_before or today_utc(), status)
-    return rows
+    return _carried_out(src.tgt_application, "application", APP_KEY, rows, {"is_test": "is_test"}, "'update'", dry_run)
 
 
 FLAG_BY_CHILD_SQL = """
@@ -138,10 +166,12 @@ def flag_by_child_report(spark: SparkSession, root: str, due_before=None, status
     return report
 
 
-def replace_placeholder_times(spark: SparkSession, root: str, fallback: bool = False) -> DataFrame:
+def replace_placeholder_times(spark: SparkSession, root: str, fallback: bool = False,
+                              dry_run: bool = False) -> DataFrame:
     """New created_time for loans holding the placeholder, from the source disbursement time."""
     src = open_sources(spark, root)
-    return RK.replace_placeholder_times(src.tgt_loan, src.market_application, src.tgt_application, fallback)
+    changes = RK.replace_placeholder_times(src.tgt_loan, src.market_application, src.tgt_application, fallback)
+    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"created_time": "new_created_time"}, "outcome", dry_run)
 
 
 REPLACE_PLACEHOLDER_TIMES_SQL = f"""
@@ -219,11 +249,20 @@ def regenerate_schemes(spark: SparkSession, root: str) -> DataFrame:
                         D.schemes_document(F.col("credit_amount")).alias("schemes"))
 
 
-def rekey_from_source(spark: SparkSession, root: str) -> DataFrame:
-    """New keys for all-digit application numbers from the source crosswalk."""
+def rekey_from_source(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
+    """New keys for all-digit application numbers from the source crosswalk; their loans follow."""
     src = open_sources(spark, root)
-    return RK.rekey_from_source(src.tgt_application, src.market_application, src.core_application).select(
-        "old_application_no", "sn", "new_application_no", "action", "reason")
+    changes = RK.rekey_from_source(src.tgt_application, src.market_application, src.core_application)
+    plan = _carried_out(src.tgt_application, "application", ["application_no", "sn"],
+                        changes.withColumnRenamed("old_application_no", "application_no"),
+                        {"application_no": "new_application_no"}, dry_run=dry_run)
+    moves = plan.where("action = 'update'").select("application_no", "new_application_no", "new_loan_no") \
+        .dropDuplicates(["application_no"])
+    loans = src.tgt_loan.join(moves, on="application_no").select(
+        *LOAN_KEY, "new_application_no", F.coalesce("new_loan_no", "loan_no").alias("new_loan_no"))
+    _carried_out(src.tgt_loan, "loan", LOAN_KEY, loans,
+                 {"application_no": "new_application_no", "loan_no": "new_loan_no"}, "'update'", dry_run)
+    return plan.select(F.col("application_no").alias("old_application_no"), "sn", "new_application_no", "action", "reason")
 
 
 def rekey_target_only(spark: SparkSession, root: str) -> DataFrame:
@@ -232,10 +271,11 @@ def rekey_target_only(spark: SparkSession, root: str) -> DataFrame:
     return RK.rekey_target_only(src.tgt_application, src.tgt_loan)
 
 
-def relink_by_sn(spark: SparkSession, root: str, bad_prefix_only: bool = True) -> DataFrame:
+def relink_by_sn(spark: SparkSession, root: str, bad_prefix_only: bool = True, dry_run: bool = False) -> DataFrame:
     """Loans relinked to the application whose suffix is the market number of their core sn."""
     src = open_sources(spark, root)
-    return RK.relink_by_sn(src.tgt_loan, src.tgt_application, src.core_application, bad_prefix_only)
+    changes = RK.relink_by_sn(src.tgt_loan, src.tgt_application, src.core_application, bad_prefix_only)
+    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"application_no": "new_application_no"}, dry_run=dry_run)
 
 
 RELINK_BY_SN_SQL = f"""
@@ -257,10 +297,11 @@ FROM j
 """
 
 
-def relink_by_market(spark: SparkSession, root: str) -> DataFrame:
+def relink_by_market(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Tenant prefixes of 8 digits rebuilt from the market row of the suffix."""
     src = open_sources(spark, root)
-    return RK.relink_by_market(src.tgt_loan, src.market_application)
+    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.relink_by_market(src.tgt_loan, src.market_application),
+                        {"application_no": "correct_application_no"}, "outcome", dry_run)
 
 
 RELINK_BY_MARKET_SQL = f"""
@@ -278,10 +319,13 @@ FROM j
 """
 
 
-def shorten_loan_numbers(spark: SparkSession, root: str, min_len: int = config.LONG_NUMBER_MIN) -> DataFrame:
+def shorten_loan_numbers(spark: SparkSession, root: str, min_len: int = config.LONG_NUMBER_MIN,
+                         dry_run: bool = False) -> DataFrame:
     """Long loan-number middle segments replaced by the core sn of the market number."""
     src = open_sources(spark, root)
-    return RK.shorten_loan_numbers(src.tgt_loan, src.core_application, min_len)
+    changes = RK.shorten_loan_numbers(src.tgt_loan, src.core_application, min_len)
+    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"loan_no": "correct_loan_no"},
+                        "CASE decision WHEN 'rename' THEN 'update' WHEN 'delete_long' THEN 'delete' END", dry_run)
 
 
 SHORTEN_LOAN_NUMBERS_SQL = f"""
@@ -303,17 +347,20 @@ def _audit(src):
     return K.audit_disbursed_loans(src.tgt_application, src.tgt_loan, src.core_application)
 
 
-def rekey_from_issues(spark: SparkSession, root: str) -> DataFrame:
+def rekey_from_issues(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Audit ``wrong_loan_no`` findings on single-loan applications turned into renames."""
     src = open_sources(spark, root)
-    return RK.rekey_from_issues(_audit(src), src.tgt_loan).select(
+    changes = RK.rekey_from_issues(_audit(src), src.tgt_loan)
+    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"loan_no": "new_loan_no"},
+                        "CASE action WHEN 'rename' THEN 'update' WHEN 'delete_wrong' THEN 'delete' END", dry_run).select(
         "application_no", "period", "roll_sequence", "old_loan_no", "new_loan_no", "action")
 
 
-def resolve_duplicate_loans(spark: SparkSession, root: str) -> DataFrame:
+def resolve_duplicate_loans(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Keep / delete / manual for every row of a repeated loan number."""
     src = open_sources(spark, root)
-    return RK.resolve_duplicate_loans(src.tgt_loan, src.market_application)
+    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.resolve_duplicate_loans(src.tgt_loan, src.market_application),
+                        {"loan_no": "loan_no"}, "decision", dry_run)
 
 
 def recover_missing_loans(spark: SparkSession, root: str) -> DataFrame:

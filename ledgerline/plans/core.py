@@ -148,9 +148,10 @@ def apply_plan(target: DataFrame, plan: DataFrame, spec: TableSpec) -> DataFrame
 
 def change_journal(plan: DataFrame, dry_run: bool = False, run_ts: str | None = None) -> DataFrame:
     """One record per planned change: key, action (``would_`` prefix on dry runs),
-    changed columns and the before / after images as JSON."""
+    changed columns and the before / after images as JSON; with its ``outcome`` if
+    the plan has that column."""
     key_cols = [c for c in plan.columns
-                if c not in ("table_name", "action", "reason", "changed_cols", "before", "after")]
+                if c not in ("table_name", "action", "reason", "changed_cols", "before", "after", "outcome")]
     action = F.concat(F.lit("would_"), F.col("action")) if dry_run else F.col("action")
     return plan.select(
         F.lit(run_ts).cast("string").alias("ts") if run_ts else F.current_timestamp().cast("string").alias("ts"),
@@ -161,6 +162,7 @@ def change_journal(plan: DataFrame, dry_run: bool = False, run_ts: str | None =
         F.array_join(F.col("changed_cols"), ",").alias("changed_cols"),
         F.to_json(F.col("before"), {"ignoreNullFields": "false"}).alias("before_json"),
         F.to_json(F.col("after"), {"ignoreNullFields": "false"}).alias("after_json"),
+        *(["outcome"] if "outcome" in plan.columns else []),
     )
 
 

@@ -9,11 +9,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_plan(plan: DataFrame, path: str, plan_date: str, fmt: str = "json") -> str:
-    """Save a plan below ``path`` in the ``plan_date=<date>`` partition (JSON lines or Parquet)."""
-    out = plan.withColumn("plan_date", F.lit(plan_date))
-    out.write.mode("overwrite").partitionBy("plan_date").option("partitionOverwriteMode", "dynamic") \
-        .format(fmt).save(path)
-    return f"{path}/plan_date={plan_date}"
+    """Save a plan below ``path`` as the new folder ``plan_date=<date>`` (JSON lines or Parquet).
+
+    A date that is there already is an error: saved plans are never replaced.
+    """
+    folder = f"{path}/plan_date={plan_date}"
+    plan.write.format(fmt).save(folder)
+    return folder
 
 
 def read_plan(spark: SparkSession, path: str, schema: StructType, plan_date: str | None = None,
@@ -57,11 +59,11 @@ def export_sql_patch(changes: DataFrame, table: str, key: list, set_cols: dict,
 
 
 def write_findings(findings: list, path: str, limit: int | None = None) -> DataFrame:
-    """Write findings of different kinds as one CSV under the union of their columns."""
+    """Write findings of different kinds to the new folder ``path``, as one CSV under the union of their columns."""
     out = findings[0]
     for f in findings[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     if limit is not None:
         out = out.limit(limit)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.option("header", "true").csv(path)
     return out

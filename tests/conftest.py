@@ -39,7 +39,7 @@ def spark():
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+        s.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield s
 
 
