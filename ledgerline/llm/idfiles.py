@@ -10,17 +10,20 @@ task can take any block.
 
 from __future__ import annotations
 
+import json
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.bpe import Remembered
+from ledgerline.llm.bpe import Remembered, byte_letters
 from ledgerline.llm.common import staged
 
 PRECISION = 20
@@ -29,6 +32,8 @@ HALF = np.uint64(32)
 IDS_PER_BLOCK = 1 << 18
 IDS_PER_STATE = 256
 MAX_STATES = 4096
+#: Up to this letter, text is the same before and after Unicode normalisation.
+LAST_LATIN = "\u024f"
 
 
 def frequencies(counts: np.ndarray, precision: int = PRECISION) -> np.ndarray:
@@ -96,28 +101,38 @@ class Coder:
 class Words(Remembered):
     """Ids by word, as the tokenizers library gives them, for vocabularies that drop white space and case.
 
-    Letters and the punctuation after them are separate tokens, and capitals
-    equal small letters, so "Word," needs the library only if neither "word" nor "," has come up.
+    Latin words are cut into pieces here, by the pattern of the tokenizer file, and
+    the library's model encodes each different piece once. Other words, whose letters may
+    need normalising, and possible special tokens pass through the whole library.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
+    def __init__(self, text: str):
         super().__init__(self._ids)
-        self.tokenizer = tokenizer
+        self.tokenizer = Tokenizer.from_str(text)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.model = self.tokenizer.model
+        self.pieces = regex.compile(json.loads(text)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def _ids(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and not word.islower():
-            return self[word.lower()]
-        if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if not word.isascii() and max(word) > LAST_LATIN or "<" in word:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        small = word.lower()
+        if not small.isalpha():
+            pieces = [small[:-1], small[-1]] if small[:-1].isalpha() and small[-1] in ".," else self.pieces(small)
+            if pieces != [word]:
+                return b"".join([self[piece] for piece in pieces])
+        elif small != word:
+            return self[small]
+        letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
 
 @lru_cache(maxsize=2)
 def word_encoder(text: str) -> Words:
     """One encoder per worker process and tokenizer file."""
-    return Words(Tokenizer.from_str(text))
+    return Words(text)
 
 
 def _blocks(docs: DataFrame, tokenizer: str, key: str, text: str, end: int) -> DataFrame:

@@ -185,6 +185,14 @@ def test_coder_round_trip():
     assert len(coder.encode(ids)) < 2 * len(ids)
 
 
+def test_words_as_the_library_encodes_them():
+    text = tokenizer("word_bpe_49k.json")
+    words, library = idfiles.word_encoder(text), Tokenizer.from_str(text)
+    shapes = ["{0}", "a{0}B", "1{0}!", "{0}{0}{0}", "it'{0}", "Word{0},", "<|startoftext|>{0}"]
+    for word in ["", *(shape.format(chr(c)) for c in range(0x400) for shape in shapes)]:
+        assert words[word] == packed(library.encode(word, add_special_tokens=False).ids), ascii(word)
+
+
 def test_token_files(spark, docs, tmp_path):
     text = tokenizer("word_bpe_49k.json")
     idfiles.write_ids(docs, str(tmp_path / "ids"), text)
