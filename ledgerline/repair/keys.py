@@ -9,13 +9,14 @@ a key already held by another row is detected with a join, never a loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.audit.profiles import CANONICAL_APP_NO, conforming_param
 from ledgerline.functions import columns as C
 from ledgerline.functions.columns import null_str, one
+from ledgerline.operators.joins import join_with_fallback
 from ledgerline.operators.rows import mark_first
 
 APP_KEY = ["mobile", "group_user_id", "sn"]
@@ -309,35 +310,44 @@ def rekey_from_source(app: DataFrame, market: DataFrame, core: DataFrame) -> Dat
 
 def rekey_target_only(app: DataFrame, loan: DataFrame) -> DataFrame:
     """Canonical keys for all-digit application numbers from target rows alone:
-    the bare number is the market number and the tenant is ``app_id``; loans
-    follow, with legacy ``NG-<sn>`` numbers rewritten to ``ng-<sn>-01000``. A loan
-    whose new key exists under the same application is deleted, elsewhere it is
-    a conflict."""
-    bare = app.where(F.coalesce(F.col("application_no").rlike(r"^[0-9]+$"), F.lit(False)))
-    app_plan = bare.select(F.lit("application").alias("table_name"), F.col("application_no").alias("old_no"),
-                           C.format_application_no("app_id", "application_no").alias("new_no"),
-                           F.concat_ws("|", "mobile", F.col("group_user_id").cast("string"), "sn").alias("row_key"))
-    moves = app_plan.select(F.col("old_no").alias("application_no"), F.col("new_no").alias("_new_app")).distinct()
-    l_ = loan.join(moves, on="application_no", how="inner")
+    the bare number is the market number and the tenant is ``app_id``.
+
+    Loans with a bare application number follow their application, also one that has
+    its canonical number already; legacy ``NG-<sn>`` numbers become ``ng-<sn>-01000``.
+    Actions: ``update``; ``delete`` for a loan whose new number exists under the
+    same application; ``conflict`` where another row holds the new number or
+    key; ``unmatched`` for a loan without a single matching application.
+    """
+    def bare(name: str) -> Column:
+        return F.coalesce(F.col(name).rlike(r"^[0-9]+$"), F.lit(False))
+
+    new_no = F.when(bare("application_no"), C.format_application_no("app_id", "application_no")).otherwise(F.col("application_no"))
+    held_apps = app.select(F.col("application_no").alias("new_no")).distinct().withColumn("_taken", F.lit(True))
+    app_plan = app.where(bare("application_no")).withColumn("new_no", new_no).join(held_apps, on="new_no", how="left") \
+        .select(F.lit("application").alias("table_name"), F.col("application_no").alias("old_no"), "new_no",
+                F.concat_ws("|", "mobile", F.col("group_user_id").cast("string"), "sn").alias("row_key"),
+                null_str().alias("old_loan_no"), null_str().alias("new_loan_no"),
+                F.when(F.col("_taken"), F.lit("conflict")).otherwise(F.lit("update")).alias("action"))
+
     legacy = F.regexp_extract("loan_no", r"^NG-([0-9]+)$", 1)
-    l_ = l_.withColumn("_new_loan", F.when(F.length(legacy) > 0, C.format_loan_no(legacy)).otherwise(F.col("loan_no")))
-    held = loan.select(F.col("application_no").alias("_ha"), F.col("period").alias("_hp"),
-                       F.col("roll_sequence").alias("_hr"), F.col("loan_no").alias("_hl"))
-    clash = l_.join(held, (F.col("_ha") == F.col("_new_app")) & (F.col("_hp") == F.col("period"))
-                    & (F.col("_hr") == F.col("roll_sequence")), "inner") \
-        .select(*LOAN_KEY, (F.col("_hl") == F.col("_new_loan")).alias("_same")).groupBy(*LOAN_KEY) \
-        .agg(F.max(F.col("_same").cast("int")).alias("_same"))
-    l_ = l_.join(clash, on=LOAN_KEY, how="left")
-    action = F.when(F.col("_same") == 1, F.lit("delete")).when(F.col("_same") == 0, F.lit("conflict")) \
-        .otherwise(F.lit("update"))
+    l_ = loan.withColumn("_new_loan", F.when(F.length(legacy) > 0, C.format_loan_no(legacy)).otherwise(F.col("loan_no")))
+    l_ = l_.where(bare("application_no") | ~F.col("_new_loan").eqNullSafe(F.col("loan_no")))
+    l_ = join_with_fallback(l_, app.select(new_no.alias("application_no")), out="_parent")
+    l_ = l_.withColumn("_new_app", F.coalesce("_parent", F.when(~bare("application_no"), F.col("application_no"))))
+    l_ = loan_number_holders(l_, loan, "_new_loan", "_new_app", held="_held", held_here="_here")
+    held_keys = loan.select(F.col("application_no").alias("_new_app"), "period", "roll_sequence").distinct() \
+        .withColumn("_occupied", F.lit(True))
+    l_ = l_.join(held_keys, on=["_new_app", "period", "roll_sequence"], how="left")
+    moved = ~F.col("_new_app").eqNullSafe(F.col("application_no"))
+    renamed = ~F.col("_new_loan").eqNullSafe(F.col("loan_no"))
+    action = F.when(F.col("_new_app").isNull(), F.lit("unmatched")).when(F.col("_here"), F.lit("delete")) \
+        .when(renamed & F.col("_held") | moved & F.col("_occupied"), F.lit("conflict")).otherwise(F.lit("update"))
     loan_plan = l_.select(F.lit("loan").alias("table_name"), F.col("application_no").alias("old_no"),
                           F.col("_new_app").alias("new_no"),
                           F.concat_ws("|", "application_no", F.col("period").cast("string"),
                                       F.col("roll_sequence").cast("string")).alias("row_key"),
                           F.col("loan_no").alias("old_loan_no"), F.col("_new_loan").alias("new_loan_no"),
                           action.alias("action"))
-    app_plan = app_plan.withColumn("old_loan_no", null_str()).withColumn("new_loan_no", null_str()) \
-        .withColumn("action", F.lit("update"))
     return app_plan.unionByName(loan_plan)
 
 
