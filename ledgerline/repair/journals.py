@@ -67,29 +67,31 @@ def restore_links_from_journal(loan: DataFrame, journal: DataFrame, deleted: Dat
 def recover_wrong_deletes(loan: DataFrame, market: DataFrame, journal: DataFrame) -> DataFrame:
     """Compare the latest ``delete_dup`` record per loan number with current loans.
 
-    Outcomes: ``already_ok`` (the loan sits under the good application),
-    ``fix_app_no`` (it sits under the bad one and can move), ``fix_loan_no``
-    (the good application has a differently numbered loan), ``blocked_loan_no_taken``
-    (the number is held by a third application), ``ambiguous_good_app`` (the
-    market number belongs to several tenants), ``unexpected_state`` or
-    ``missing_both``. Only updates are planned, never deletes.
+    Outcomes: ``already_ok`` (the loan sits under the good application) and
+    ``fix_app_no`` (it sits under the bad one and moves). Otherwise a single loan
+    under the good application is the one to renumber: ``fix_loan_no``, or
+    ``blocked_loan_no_taken`` while a third application holds the number. With several loans
+    there it is unclear which one (``ambiguous_good_app``); with none the loan is
+    elsewhere (``unexpected_state``) or gone (``missing_both``). Only updates are
+    planned, never deletes. ``renumbered_loan_no`` is the number that ``fix_loan_no``
+    replaces, ``in_market`` tells whether the market system knows the application.
     """
-    recs = journal.where((F.col("layout") == "relink") & (F.col("action") == "delete_dup") & F.col("loan_no").isNotNull())
+    recs = journal.where((F.col("layout") == "relink") & (F.col("action") == "delete_dup")
+                         & F.col("loan_no").isNotNull() & F.col("good_application_no").isNotNull())
     last = _first_per(recs, "loan_no", last=True).select("loan_no", "bad_application_no", "good_application_no",
                                                          "market_no")
-    tenants = market.groupBy(F.col("applicationNo").alias("market_no")).agg(F.countDistinct("appId").alias("_tenants"))
-    good_loans = (loan.select(F.col("application_no").alias("good_application_no")).distinct()
-                  .withColumn("_good_has", F.lit(True)))
-    j = last.join(tenants, on="market_no", how="left").join(good_loans, on="good_application_no", how="left")
-    j = loan_number_holders(j, loan, "loan_no", "good_application_no", held="_any_under", held_here="_on_good")
+    known = market.select(F.col("applicationNo").alias("market_no")).distinct().withColumn("in_market", F.lit(True))
+    under_good = loan.groupBy(F.col("application_no").alias("good_application_no")).agg(
+        F.count(F.lit(1)).alias("_loans"), F.min("loan_no").alias("_number"))
+    j = last.join(known, on="market_no", how="left").join(under_good, on="good_application_no", how="left")
+    j = loan_number_holders(j, loan, "loan_no", "good_application_no", held="_held", held_here="_on_good")
     j = loan_number_holders(j, loan, "loan_no", "bad_application_no", held=None, held_here="_on_bad")
-    on_good, on_bad, any_under = F.col("_on_good"), F.col("_on_bad"), F.col("_any_under")
-    good_has = F.coalesce(F.col("_good_has"), F.lit(False))
-    outcome = (F.when(F.coalesce(F.col("_tenants") > 1, F.lit(False)), F.lit("ambiguous_good_app"))
-               .when(on_good, F.lit("already_ok"))
-               .when(on_bad & ~good_has, F.lit("fix_app_no"))
-               .when(any_under & ~on_bad, F.lit("blocked_loan_no_taken"))
-               .when(~any_under & good_has, F.lit("fix_loan_no"))
-               .when(~any_under & ~good_has, F.lit("missing_both"))
-               .otherwise(F.lit("unexpected_state")))
-    return j.select("loan_no", "bad_application_no", "good_application_no", outcome.alias("outcome"))
+    outcome = (F.when(F.col("_on_good"), F.lit("already_ok"))
+               .when(F.col("_on_bad"), F.lit("fix_app_no"))
+               .when(F.col("_loans") > 1, F.lit("ambiguous_good_app"))
+               .when(F.col("_loans") == 1, F.when(F.col("_held"), F.lit("blocked_loan_no_taken")).otherwise(F.lit("fix_loan_no")))
+               .when(F.col("_held"), F.lit("unexpected_state"))
+               .otherwise(F.lit("missing_both")))
+    return j.select("loan_no", "bad_application_no", "good_application_no", outcome.alias("outcome"),
+                    F.when(outcome == "fix_loan_no", F.col("_number")).alias("renumbered_loan_no"),
+                    F.coalesce("in_market", F.lit(False)).alias("in_market"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerline.repair import journals as J
 from ledgerline.repair import keys as K
 
 
@@ -31,3 +32,19 @@ def test_bare_numbers_become_canonical_unless_taken(spark):
         ("NG-14", "ng0007-103", "ng-14-01000", "conflict"), ("NG-18", "ng0007-901", "ng-18-01000", "update"),
         ("ng-12-02000", "ng0007-101", "ng-12-02000", "update"), ("ng-15-01000", "ng0007-102", "ng-15-01000", "conflict")]
     assert [(r.old_no, r.action) for r in plan if r.table_name == "loan" and not r.new_no] == [("104", "unmatched")]
+
+
+def test_wrong_deletes_have_one_outcome_each(spark):
+    loans = spark.createDataFrame(
+        [("good-1", "L1"), ("bad-2", "L2"), ("good-3", "X3"), ("good-4", "X4"), ("third-4", "L4"),
+         ("good-5", "X5"), ("good-5", "Y5"), ("third-6", "L6")], "application_no string, loan_no string")
+    market = spark.createDataFrame([("1",), ("3",), ("3",), (None,)], "applicationNo string")
+    records = [(f"2026-01-01 00:00:0{n}", "relink", "delete_dup", f"L{n}", f"bad-{n}", f"good-{n}", str(n)) for n in range(1, 8)]
+    records.append(("2025-01-01 00:00:00", "relink", "delete_dup", "L1", "bad-1", "good-old", "1"))
+    columns = ["ts", "layout", "action", "loan_no", "bad_application_no", "good_application_no", "market_no"]
+    journal = spark.createDataFrame([(*r, "file") for r in records], [*columns, "source_file"])
+    found = {r.loan_no: (r.outcome, r.renumbered_loan_no, r.in_market) for r in J.recover_wrong_deletes(loans, market, journal).collect()}
+    assert found == {
+        "L1": ("already_ok", None, True), "L2": ("fix_app_no", None, False), "L3": ("fix_loan_no", "X3", True),
+        "L4": ("blocked_loan_no_taken", None, False), "L5": ("ambiguous_good_app", None, False),
+        "L6": ("unexpected_state", None, False), "L7": ("missing_both", None, False)}
