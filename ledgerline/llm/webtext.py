@@ -33,7 +33,8 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = frozenset("article body div main section table td th ul ol dl blockquote".split())
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: One attribute: its whole name and its value; a quote that is never closed runs to the end of the tag.
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
 WORD = re.compile(r"[a-z]+")
 PATHS_PER_HOST = 8
 #: Longer attributes, such as images written out in the page, are not remembered.
@@ -55,7 +56,9 @@ class Element:
 @lru_cache(maxsize=1 << 14)
 def _marks(tag: str, attributes: str) -> tuple[bool, str]:
     """Whether a tag is marked as no part of an article, and its name with its classes."""
-    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        found.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
     names = f"{found.get('class', '')} {found.get('id', '')}"
     aside = tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or "hidden" in found or found.get("aria-hidden") == "true" or not ASIDE_WORDS.isdisjoint(WORD.findall(names))
     classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()} - {""}))

@@ -151,6 +151,14 @@ def test_page_text(spark):
     assert (texts[9], texts[10], texts[11], texts[12]) == ("", "", "no tags", "open <")
 
 
+@pytest.mark.parametrize("attributes, kept", [
+    ('style="overflow:hidden"', True), ("title='hidden role=menu'", True), ('data-role="navigation"', True), ("data-hidden aria-hidden=false", True), ('data-class="sidebar"', True),
+    ("hidden", False), ('style="x" HIDDEN=""', False), ("role=navigation", False), ('aria-hidden = "true"', False)])
+def test_only_whole_attribute_names_hide_text(attributes, kept):
+    page = f"<body><div {attributes}><p>The story is told here</p></div></body>"
+    assert webtext.main_text(page, []) == ("The story is told here" if kept else "")
+
+
 def test_streaming_encoder_equals_library():
     text = tokenizer("byte_bpe_50k.json")
     own, native, library = bpe.Encoder(bpe.Vocabulary(text)), packing.encoder(text), Tokenizer.from_str(text)
