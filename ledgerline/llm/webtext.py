@@ -9,6 +9,7 @@ those whose own text is too short to tell.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -24,7 +25,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template svg math object select".split())
 #: Tags whose text runs on with the text around them.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-#: Tags, roles and words in class or id that mark what is not part of an article.
+#: Tags, roles and words in class or id that mark what is not part of an article. Words also name the layout around one.
 ASIDE_TAGS = frozenset("nav aside footer form button dialog menu".split())
 ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert menu".split())
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsor sponsored subscribe widget".split())
@@ -36,6 +37,8 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"
 #: One attribute: its whole name and its value; a quote that is never closed runs to the end of the tag.
 ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
 WORD = re.compile(r"[a-z]+")
+#: Words on elements with more than this share of a page's running text tell its layout, not what stands beside the article.
+LAYOUT_SHARE = 0.8
 PATHS_PER_HOST = 8
 #: Longer attributes, such as images written out in the page, are not remembered.
 REMEMBERED_LETTERS = 256
@@ -43,47 +46,74 @@ REMEMBERED_LETTERS = 256
 
 @dataclass
 class Element:
-    """An open tag: its path, and whether it belongs to the text."""
+    """An open tag: its path, whether it is surely no part of the text, and the words that make this likely."""
 
     tag: str
     path: str
     aside: bool
     parent: Element | None = None
+    words: frozenset[str] = frozenset()
     text: int = 0
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
 @lru_cache(maxsize=1 << 14)
-def _marks(tag: str, attributes: str) -> tuple[bool, str]:
-    """Whether a tag is marked as no part of an article, and its name with its classes."""
+def _marks(tag: str, attributes: str) -> tuple[bool, frozenset[str], str]:
+    """Whether a tag is no part of an article, the words that make this likely, and its name with its classes."""
     found: dict[str, str] = {}
     for m in ATTRIBUTE.finditer(attributes):
         found.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
     names = f"{found.get('class', '')} {found.get('id', '')}"
-    aside = tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or "hidden" in found or found.get("aria-hidden") == "true" or not ASIDE_WORDS.isdisjoint(WORD.findall(names))
+    aside = tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
+    words = ASIDE_WORDS.intersection(WORD.findall(names))
+    if words and tag in INLINE:  # a phrase holds no article
+        aside, words = True, frozenset()
     classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()} - {""}))
-    return aside, f"{tag}{'.' if classes else ''}{classes}"
+    return aside, words, f"{tag}{'.' if classes else ''}{classes}"
 
 
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
-    aside, name = (_marks if len(attributes) <= REMEMBERED_LETTERS else _marks.__wrapped__)(tag, attributes)
+    aside, words, name = (_marks if len(attributes) <= REMEMBERED_LETTERS else _marks.__wrapped__)(tag, attributes)
     if tag == "header":
         aside = aside or "article" not in parent.path and "main" not in parent.path
-    return Element(tag, f"{parent.path}>{name}", parent.aside or aside and tag not in ("html", "body"), parent)
+    whole = tag in ("html", "body")
+    return Element(tag, f"{parent.path}>{name}", parent.aside or aside and not whole, parent, frozenset() if whole else words)
+
+
+def _without_asides(found: list[Element]) -> list[Element]:
+    """``found`` without what lies in elements whose words mark them as asides.
+
+    Elements with the same word may lie in each other, such as a sidebar in a
+    wrapper for text and sidebar, so each depth of a word is judged by itself.
+    Where words mark everything, they tell nothing.
+    """
+    marks: list[set[tuple[str, int]]] = []
+    texts: Counter[tuple[str, int]] = Counter()
+    for e in found:
+        depths: Counter[str] = Counter()
+        up: Element | None = e
+        while up is not None:
+            depths.update(up.words)
+            up = up.parent
+        marks.append({(word, k + 1) for word, depth in depths.items() for k in range(depth)})
+        texts.update(dict.fromkeys(marks[-1], e.text))
+    most = LAYOUT_SHARE * sum(e.text for e in found)
+    layout = {mark for mark, text in texts.items() if text > most}
+    return [e for e, own in zip(found, marks) if own <= layout] or found
 
 
 def containers(html: str) -> list[Element]:
     """The containers of a page that hold text of their own, each with its blocks of text and their order."""
     root = Element("", "", False)
     stack, used, run, order = [root], {}, [], 0
-    linked = 0
+    linked, article = 0, False
 
     def close_block() -> None:
         nonlocal order, linked
         text = " ".join("".join(run).split())
         run.clear()
         if text:
-            holder = next((e for e in reversed(stack) if e.tag in SCOPES), root)
+            holder = next((e for e in reversed(stack) if e.tag in SCOPES or e.words), root)
             order += 1
             holder.blocks.append((order, text))
             holder.text += max(len(text) - 2 * linked, 0)
@@ -128,8 +158,14 @@ def containers(html: str) -> list[Element]:
                     if stack[k].tag in SCOPES and stack[k].tag not in ends:
                         break
             stack.append(_opened(tag, m[3] or m[6] or "", stack[-1]))
+            if tag in ("main", "article") and not stack[-1].aside:
+                # what holds the main element or the first article is no aside; readers' comments may be articles, too
+                if tag == "main" or not article and not (stack[-1].words and any(e.words for e in stack[:-1])):
+                    for e in stack:
+                        e.words = frozenset()
+                article = True
     close_block()
-    return list(used.values())
+    return _without_asides(list(used.values()))
 
 
 def best_container(found: list[Element]) -> str | None:

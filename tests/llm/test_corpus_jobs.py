@@ -159,6 +159,17 @@ def test_only_whole_attribute_names_hide_text(attributes, kept):
     assert webtext.main_text(page, []) == ("The story is told here" if kept else "")
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><div class="text">{0}</div><div class="sidebar">{1}</div></div>',
+    '<article class="has-sidebar">{0}<div class="share">{1}</div></article><div id="comments"><article class="comment">{1}{1}{1}{1}{1}{1}{1}{1}</article></div>',
+    '<div>{1}</div><main class="no-comments">{0}<ul><li class="related">{1}</li></ul></main>',
+    '<div class="widget-wrap"><div class="widget text">{0}</div><div class="widget links">{1}</div></div>',
+    '<div class="text">{0}</div><div class="comments">{1}{1}{1}</div>'])
+def test_words_for_asides_on_wrappers_keep_the_article(page):
+    story, beside = "The story is told here at some length. " * 10, "Something else."
+    assert webtext.main_text(f"<body>{page.format(f'<p>{story}</p>', f'<p>{beside}</p>')}</body>", []) == story.strip()
+
+
 def test_streaming_encoder_equals_library():
     text = tokenizer("byte_bpe_50k.json")
     own, native, library = bpe.Encoder(bpe.Vocabulary(text)), packing.encoder(text), Tokenizer.from_str(text)
