@@ -1,9 +1,9 @@
 """Main text of web pages by consensus on each host.
 
 Pages of a host share a template. Every page names the container that holds
-most of its running text, as a path of tags and classes without digits; the paths
-that win most pages of a host are then used to extract all of its pages, also
-those whose own text is too short to tell.
+most of its running text, as a path of tags and classes without digits. Each page
+is then extracted by the path that most pages of its host named, out of those that it
+has itself, also where its own text is too short to tell.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import staged
@@ -39,7 +39,6 @@ ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']
 WORD = re.compile(r"[a-z]+")
 #: Words on elements with more than this share of a page's running text tell its layout, not what stands beside the article.
 LAYOUT_SHARE = 0.8
-PATHS_PER_HOST = 8
 #: Longer attributes, such as images written out in the page, are not remembered.
 REMEMBERED_LETTERS = 256
 
@@ -181,17 +180,27 @@ def best_container(found: list[Element]) -> str | None:
     return max(scores.values(), key=lambda x: (x[0], x[1].path))[1].path if scores else None
 
 
-def main_text(html: str | None, paths: list[str]) -> str:
-    """All text below the first of ``paths`` that the page has, else below its own best container."""
+def container_paths(found: list[Element]) -> list[str]:
+    """The paths of all containers with text in or below them."""
+    seen: dict[int, Element] = {}
+    for e in found:
+        up: Element | None = e
+        while up is not None and id(up) not in seen:
+            seen[id(up)] = up
+            up = up.parent
+    return sorted({e.path for e in seen.values() if e.tag in SCOPES or e.parent is None})
+
+
+def main_text(html: str | None, path: str | None = None) -> str:
+    """All text below ``path``, or below the page's own best container if there is none."""
     found = containers(html or "")
 
     def below(path: str) -> str:
         blocks = sorted(b for e in found if e.path == path or e.path.startswith(f"{path}>") for b in e.blocks)
         return "\n\n".join(text for _, text in blocks)
 
-    for path in paths:
-        if text := below(path):
-            return text
+    if path is not None and (text := below(path)):
+        return text
     own = best_container(found)
     return "" if own is None else below(own)
 
@@ -206,18 +215,21 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", name: str =
 
     Blocks of text are separated by an empty line. Pages without a host vote as one host.
     """
-    @F.arrow_udf("string")
-    def vote(sources: pa.Array) -> pa.Array:
-        return pa.array([best_container(containers(h.as_py() or "")) for h in sources], pa.string())
+    @F.arrow_udf("struct<own: string, paths: array<string>>")
+    def layout(sources: pa.Array) -> pa.Array:
+        found = [containers(h.as_py() or "") for h in sources]
+        return pa.StructArray.from_arrays([pa.array(map(best_container, found), pa.string()), pa.array(map(container_paths, found), pa.list_(pa.string()))], ["own", "paths"])
 
     @F.arrow_udf("string")
     def text(sources: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), p.as_py() or []) for h, p in zip(sources, paths)], pa.string())
-
-    host, paths = f"{name}_host", f"{name}_paths"
-    votes = pages.select(host_of(F.col(url)).alias(host), vote(F.col(html)).alias("path")).filter("path is not null").groupBy(host, "path").count()
-    place = F.row_number().over(Window.partitionBy(host).orderBy(F.desc("count"), "path"))
-    winners = votes.withColumn("place", place).filter(F.col("place") <= PATHS_PER_HOST)
-    winners = winners.groupBy(host).agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias(paths))
-    joined = pages.withColumn(host, host_of(F.col(url))).join(staged(winners, "host-paths"), host, "left")
-    return joined.withColumn(name, text(F.col(html), F.col(paths))).drop(host, paths)
+        return pa.array([main_text(h.as_py(), p.as_py()) for h, p in zip(sources, paths)], pa.string())
+
+    # the path depends on host and markup alone, so these two tell pages apart
+    host, page, path = f"{name}_host", f"{name}_page", f"{name}_path"
+    keyed = pages.withColumn(host, host_of(F.col(url))).withColumn(page, F.xxhash64(html))
+    layouts = staged(keyed.select(host, page, layout(F.col(html)).alias("layout")).select(host, page, "layout.*").filter("own is not null"), "page-layouts")
+    votes = staged(layouts.groupBy(host, F.col("own").alias(path)).count(), "host-paths")
+    voted = layouts.select(host, page, "own", F.explode("paths").alias(path)).join(votes, [host, path])
+    chosen = voted.groupBy(host, page, "own").agg(F.min(F.struct(-F.col("count"), path))[path].alias(path))
+    others = staged(chosen.filter(F.col(path) != F.col("own")).select(host, page, path), "page-paths")
+    return keyed.join(others, [host, page], "left").withColumn(name, text(F.col(html), F.col(path))).select(*(F.col(f"`{c}`") for c in pages.columns if c != name), name)

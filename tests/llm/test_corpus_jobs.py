@@ -156,7 +156,7 @@ def test_page_text(spark):
     ("hidden", False), ('style="x" HIDDEN=""', False), ("role=navigation", False), ('aria-hidden = "true"', False)])
 def test_only_whole_attribute_names_hide_text(attributes, kept):
     page = f"<body><div {attributes}><p>The story is told here</p></div></body>"
-    assert webtext.main_text(page, []) == ("The story is told here" if kept else "")
+    assert webtext.main_text(page) == ("The story is told here" if kept else "")
 
 
 @pytest.mark.parametrize("page", [
@@ -167,7 +167,15 @@ def test_only_whole_attribute_names_hide_text(attributes, kept):
     '<div class="text">{0}</div><div class="comments">{1}{1}{1}</div>'])
 def test_words_for_asides_on_wrappers_keep_the_article(page):
     story, beside = "The story is told here at some length. " * 10, "Something else."
-    assert webtext.main_text(f"<body>{page.format(f'<p>{story}</p>', f'<p>{beside}</p>')}</body>", []) == story.strip()
+    assert webtext.main_text(f"<body>{page.format(f'<p>{story}</p>', f'<p>{beside}</p>')}</body>") == story.strip()
+
+
+def test_every_template_of_a_host_has_its_votes(spark):
+    page = '<body><div class="story-{0}"><p>{1}</p></div><div class="box"><p>About this place and the people who write here</p></div></body>'
+    rows = [(f"http://h/{c}/{i}", page.format(c, f"Long story {i}. " * 20)) for c in "abcdefghijklmnop" for i in range(4)] + [("http://h/p", page.format("p", "Brief"))] * 2
+    found = webtext.extract(spark.createDataFrame(rows, "url string, html string"))
+    assert found.columns == ["url", "html", "main_text"] and found.count() == len(rows)
+    assert [r.main_text for r in found.filter("url = 'http://h/p'").collect()] == ["Brief"] * 2
 
 
 def test_streaming_encoder_equals_library():
