@@ -227,7 +227,7 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", name: str =
     # the path depends on host and markup alone, so these two tell pages apart
     host, page, path = f"{name}_host", f"{name}_page", f"{name}_path"
     keyed = pages.withColumn(host, host_of(F.col(url))).withColumn(page, F.xxhash64(html))
-    layouts = staged(keyed.select(host, page, layout(F.col(html)).alias("layout")).select(host, page, "layout.*").filter("own is not null"), "page-layouts")
+    layouts = staged(keyed.select(host, page, layout(F.col(html)).alias("layout")).select(host, page, "layout.*"), "page-layouts")
     votes = staged(layouts.groupBy(host, F.col("own").alias(path)).count(), "host-paths")
     voted = layouts.select(host, page, "own", F.explode("paths").alias(path)).join(votes, [host, path])
     chosen = voted.groupBy(host, page, "own").agg(F.min(F.struct(-F.col("count"), path))[path].alias(path))
