@@ -75,9 +75,13 @@ def _field(head: Column, name: str) -> Column:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """What follows each candidate opening, up to the next one, with its place in the files."""
+    """What follows each candidate opening, up to the next one, with its place in the files.
+
+    Places depend on how the files are split, which may differ in each scan, so they are written down once.
+    """
     lines = spark.read.option("lineSep", OPENING).text(path)
-    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value")
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value")
+    return staged(placed, "archive-pieces", compression="zstd")
 
 
 def _candidates(pieces: DataFrame) -> DataFrame:

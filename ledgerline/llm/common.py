@@ -11,15 +11,15 @@ from ledgerline.session import work_dir
 SEPARATORS = " \t\n\x0b\f\r"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps reuse the files instead of computing the rows again, a lost
     executor costs only its own tasks, and joins see the true size of the
-    table, so that Spark broadcasts it only when it is small.
+    table, so that Spark broadcasts it only when it is small. ``options`` go to the writer.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

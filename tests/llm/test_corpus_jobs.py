@@ -143,6 +143,20 @@ def test_archive_round_trip(spark, tmp_path):
         assert read[i].payload is None or bytes(read[i].payload) == data
 
 
+def test_archive_read_does_not_depend_on_splits(spark, tmp_path):
+    pages = [(i, "u", f"{i} WARC/1.1\r\nwithin " * (i % 7)) for i in range(200)]
+    archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "files"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+        read = archive.read_archive(spark, str(tmp_path / "files"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+        found = {int(r.record_id): bytes(r.payload).decode() for r in read.filter("record_type = 'response'").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {i: html for i, _, html in pages if html or i == 196}
+
+
 def test_page_text(spark):
     page = '<html><body><nav><a href="/">Home of news</a></nav><div class="post-{0}"><h1>Title &amp; {0}</h1><p>First  <b>part</b>\n goes<p>Second part of the story &lt;{0}&gt;</div><div class="comments"><p>Reader says no, at length, again and again and again and again</div><script>"</p>"</script><footer>Imprint</footer>'
     rows = [(i, f"http://h/{i}", page.format(i)) for i in range(5)] + [(9, "http://h/9", None), (10, None, ""), (11, "x", "no tags"), (12, "http://h/12", "<p>open <")]
