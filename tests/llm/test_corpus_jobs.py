@@ -74,6 +74,17 @@ def test_language_without_letters_or_labels(spark, docs):
     assert all((r.p.lang == "und") == (not any(c.isalpha() for c in r.text or "")) for r in found)
 
 
+def test_each_language_has_its_own_limit(spark):
+    """Made-up texts: one language has a sign for each word, another is like a known one but has no label."""
+    rng = random.Random(6)
+    signs = [chr(c) for c in range(0x4E00, 0x4E00 + 900)]
+    rows = [(i, " ".join(rng.choices(ENGLISH.split(), k=60)), "en") for i in range(20)] + [(i, "".join(rng.choices(signs, k=300)), "zh") for i in range(20, 40)]
+    rows += [(40, " ".join(rng.choices(ENGLISH.split(), k=60)), None), (41, "".join(rng.choices(signs, k=300)), None), (42, "".join(rng.choices(signs, k=12)), None)]
+    rows += [(43, "de snelle bruine vos springt over de luie hond terwijl de anderen vanaf de heuvel toekijken " * 4, None), (44, "123", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == set(range(43))
+
+
 def measures(text: str | None) -> tuple:
     words = WORD.findall(text or "")
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
