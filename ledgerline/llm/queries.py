@@ -7,10 +7,10 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archive, bpe, idfiles, language, neighbours, ngrams, packing, rules, simhash, webtext
+from ledgerline.llm import archive, bpe, idfiles, language, manifest, neighbours, ngrams, packing, rules, simhash, subwords, webtext, whitening
 from ledgerline.llm.common import fold, staged
 from ledgerline.session import work_dir
 
@@ -108,3 +108,51 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = ngrams.score_documents(docs, fold(F.col("doc_id"), 5) != 1)
     return found.select(F.col("key").alias("doc_id"), (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree over the corpus, and whether its proof still leads to the root.
+
+    To show that a change is noticed, one document in seven is checked with its length off by one.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(changed & F.col("n_chars").isNotNull(), leaf(F.col("n_chars") + 1)).alias("changed"))
+    found = manifest.with_proofs(rows, "leaf", "lang", "doc_id")
+    found = found.withColumn("folded_root", manifest.folded(F.coalesce("changed", "leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with a sentence-piece vocabulary and decoded again, as digests of both."""
+    shared = spark.sparkContext.broadcast((Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes())
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        encoder = subwords.encoder(shared.value)
+        counts, ids, decoded = [], [], []
+        for text in texts:
+            found = encoder.encode(text.as_py())
+            counts.append(len(found) // 4)
+            ids.append(hashlib.sha256(found).hexdigest())
+            decoded.append(hashlib.sha256(subwords.decode(found, encoder.vocabulary).encode()).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's values on the four leading components of all different vectors, scaled to unit variance."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    rows = whitening.whole_vectors(table, "embedding", 256, "whole")
+    model = whitening.fit(rows, "whole")
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    found = whitening.whiten(rows, "whole", model).select("vec_id", F.col("white.deviation").try_cast("bigint").alias("deviation"), F.posexplode("white.values").alias("at", "whitened"))
+    shares = F.array(*(F.lit(float(v / model.total) if model.total else None).cast("double") for v in model.values))
+    return found.select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(model.error).alias("identity_error"))
