@@ -184,9 +184,15 @@ def first_of_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     A null key comes last. Of repeated rows one stays. Null and blank texts
     share the fingerprint 0 and so form one group.
+
+    Rows are known by 96 bits of hashes of key and text, so that no copy of the texts is
+    written. Texts are shuffled once, for the join as for the removal of repeated rows.
     """
-    mark, number, group = (unused(docs, f"simhash_{x}") for x in ("print", "row", "group"))
-    rows = staged(docs.withColumn(mark, fingerprints(F.col(text))).withColumn(number, F.monotonically_increasing_id()), "fingerprinted")
-    small = with_groups(rows.select(F.col(key).alias("key"), mark, number), mark, group)
-    kept = small.groupBy(group).agg(F.min(F.struct(F.col("key").isNull(), "key", number)).alias("first")).select(F.col(f"first.{number}"))
-    return rows.join(staged(kept, "kept-rows"), number, "left_semi").select(*docs.columns)
+    marks = [unused(docs, f"simhash_{x}") for x in ("row", "check")]
+    values = [F.xxhash64(key, text), F.hash(text, key)]
+    narrow = docs.select(F.col(key).alias("key"), fingerprints(F.col(text)).alias("print"), *(v.alias(m) for m, v in zip(marks, values)))
+    small = with_groups(staged(narrow, "fingerprinted"))
+    first = small.groupBy("group").agg(F.min(F.struct(F.col("key").isNull(), "key", *marks)).alias("first"))
+    kept = staged(first.select(*(F.col("first")[m].alias(m) for m in marks)), "kept-rows")
+    marked = docs.withColumns(dict(zip(marks, values)))
+    return marked.join(kept.hint("merge"), marks, "left_semi").dropDuplicates(marks).select(*docs.columns)
