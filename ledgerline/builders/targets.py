@@ -195,11 +195,22 @@ def clean_profiles(ud: DataFrame, clip: bool = True) -> DataFrame:
                         name_parts=("firstName", "middleName", "lastName"), clip=clip)
 
 
+def registrations(register: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current name per tenant (``_tenant``, ``_app_name``) and registration address per user
+    (``_reg_user``, ``_ip``) from the register of both; the highest id is current."""
+    def current(key: str, value: str, names: tuple) -> DataFrame:
+        rows = latest_per_key(register.where(F.col(key).isNotNull()), key, "id")
+        return rows.select(F.col(key).alias(names[0]), C.blank_to_null(value).alias(names[1]))
+
+    return current("appId", "name", ("_tenant", "_app_name")), current("userId", "ip", ("_reg_user", "_ip"))
+
+
 def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,
-                    profile: str = BATCH) -> Build:
+                    profile: str = BATCH, register: DataFrame | None = None) -> Build:
     """One user_info row per built user from the latest profile, even with no profile.
 
-    ``users`` are ``build_user`` rows (with ``_channel``).
+    ``users`` are ``build_user`` rows (with ``_channel``). With ``register``, documents
+    also hold the tenant's name and the address that the user registered from.
     """
     ud = latest_profiles(src.user_data, users, "user_id")
     ud = clean_profiles(ud, clip=(profile != STREAM))
@@ -211,6 +222,11 @@ def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,
         ud = ud.withColumn("_bvn_token", F.col("bvn"))
     u = users.select("user_id", "app_id", "reg_time", "password", "_channel")
     j = u.join(ud, u["user_id"] == ud["userId"], "left")
+    if register is not None:
+        tenants, addresses = registrations(register)
+        j = j.join(tenants, j["app_id"] == tenants["_tenant"], "left").join(addresses, j["user_id"] == addresses["_reg_user"], "left")
+    else:
+        j = j.withColumn("_app_name", null_str()).withColumn("_ip", null_str())
     if profile == STREAM:
         j = j.where((F.length(F.col("full_name")) > 0) | F.col("email").isNotNull() | F.col("bvn").isNotNull())
     empty_contacts = F.array(F.struct(null_str().alias("name"), null_str().alias("mobile"), null_str().alias("relation")))
@@ -221,11 +237,11 @@ def build_user_info(src: Sources, vault: DataFrame | None, users: DataFrame,
         "company": F.col("company"), "education": F.col("education"), "marital": F.col("marital"),
         "profession": F.col("profession"), "salary": F.col("salary"),
         "emergency_contacts": F.coalesce(F.col("emergency_contacts"), empty_contacts),
-        "registration_ip": null_str(),
+        "registration_ip": F.col("_ip"),
         "registration_time": F.when(F.col("reg_time") != 0, F.col("reg_time")),
         "children_num": F.col("numberOfChildren"), "pay_cycle": F.col("payCycle"),
         "salary_day": F.col("salaryDay"),
-        "app_name": null_str(), "app_id": F.col("app_id").cast("string"),
+        "app_name": F.col("_app_name"), "app_id": F.col("app_id").cast("string"),
         "install_source": C.blank_to_null("_channel"),
     })
     rows = j.select(
@@ -529,11 +545,9 @@ EDGE_TYPES = [
 ]
 
 
-def build_id_mapping(src: Sources, vault: DataFrame | None,
-                     applications: DataFrame | None = None) -> Build:
+def identity_edges(src: Sources, vault: DataFrame | None, applications: DataFrame | None = None) -> Build:
     """Up to six identity edges per application with a core row, anchored on the
-    applicant's phone token; equal edges collapse and keep the event time of the
-    application with the highest id."""
+    applicant's phone token, each with the application that it comes from (``_src_id``)."""
     ma = applications if applications is not None else src.market_application
     core_numbers = src.core_application.select(F.col("ext_sn").alias("applicationNo")).distinct()
     ma = ma.where(F.length(F.trim("applicationNo")) > 0).join(core_numbers, on="applicationNo", how="left_semi")
@@ -574,8 +588,14 @@ def build_id_mapping(src: Sources, vault: DataFrame | None,
         tokenised = tokenised.withColumn("mapping_id", F.col("raw_value"))
     rejects = reject_rows(tokenised.where(F.col("mapping_id").isNull()), "id_mapping", F.col("_src_id"),
                           F.lit("token_miss"), F.col("type"), F.col("vt_type"))
-    both = plain.unionByName(tokenised.where(F.col("mapping_id").isNotNull()))
-    rows = both.groupBy("id", "app_id", "mapping_id", "type").agg(
+    return Build(plain.unionByName(tokenised.where(F.col("mapping_id").isNotNull())), rejects)
+
+
+def build_id_mapping(src: Sources, vault: DataFrame | None,
+                     applications: DataFrame | None = None) -> Build:
+    """Identity edges, each once, with the event time of the application with the highest id."""
+    edges = identity_edges(src, vault, applications)
+    rows = edges.rows.groupBy("id", "app_id", "mapping_id", "type").agg(
         F.max_by("_event_time", "_src_id").alias("event_time"),
         F.max("_src_id").alias("_src_id"))
-    return Build(rows, rejects)
+    return Build(rows, edges.rejects)

@@ -16,12 +16,13 @@ from ledgerline import config
 from ledgerline.audit import checks as K
 from ledgerline.audit import profiles as A
 from ledgerline.builders import targets as T
-from ledgerline.jobs.common import expected_applications, open_sources
+from ledgerline.jobs.common import expected_applications, expected_user_tables, open_sources, stored_user_tables
 from ledgerline.jobs.sqlparts import TOKENS_CTE, app_no, latest, middle, norm_phone, suffix
 from ledgerline.operators import rows as R
 from ledgerline.plans import core as P
 from ledgerline.plans import specs as S
 from ledgerline.session import work_dir
+from ledgerline.sources.plan_files import write_findings
 
 
 def today_utc() -> dt.date:
@@ -440,8 +441,8 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 def validate_application_presence(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Source applications missing from the target, and disbursed ones with no loan."""
     src = open_sources(spark, root)
-    return K.validate_application_presence(src.market_application, src.core_application,
-                                           src.tgt_application, src.tgt_loan, start, end)
+    return findings_report(K.validate_application_presence(src.market_application, src.core_application, src.tgt_application,
+                                                           src.tgt_loan, start, end), "application-presence")
 
 
 VALIDATE_APPLICATION_PRESENCE_SQL = f"""
@@ -460,40 +461,46 @@ SELECT 'missing_loan', id, {app_no('appId', 'applicationNo')} FROM k WHERE prese
 
 
 def validate_user_presence(spark: SparkSession, root: str) -> DataFrame:
-    """Source users a migration would leave absent from user, user_info, user_bankcard
-    or user_product, each traced to its source id; token-skipped users count as missing.
+    """Source users absent from the stored user, user_info, user_bankcard or user_product
+    tables, each traced to its source id, and stored users and profiles without each other.
 
-    The stored user tables are not part of the inputs, so the migration's own
-    output (the batch build) stands for the target.
+    An account whose key another account already holds is not missing. The findings are also written as CSV.
     """
     src = open_sources(spark, root)
-    vault = src.vt_token_cache
-    users = T.build_user(src, vault).rows
-    built_ids = users.select(F.col("user_id").alias("id"))
-    accounts = src.market_user.select("id")
-    missing_user = accounts.join(built_ids, on="id", how="left_anti").select(
-        F.lit("missing_user").alias("finding"), F.col("id").alias("source_id"))
-    infos = T.build_user_info(src, vault, users).rows.select(F.col("user_id").alias("id"))
-    missing_info = accounts.join(infos, on="id", how="left_anti").select(
-        F.lit("missing_user_info").alias("finding"), F.col("id").alias("source_id"))
-    profiles = T.latest_profiles(src.user_data)
-    with_card = profiles.where((F.length(F.trim("bankCode")) > 0) & (F.length(F.trim("bankAccount")) > 0)) \
-        .select(F.col("userId").alias("id"))
-    cards = T.build_user_bankcard(src, vault, users).rows.select(F.col("group_user_id").alias("id"))
-    missing_card = with_card.join(cards, on="id", how="left_anti").select(
-        F.lit("missing_bankcard").alias("finding"), F.col("id").alias("source_id"))
-    pairs = src.market_application.where(F.col("productId") != 0).select(
-        F.col("userId").alias("id"), "productId").distinct()
-    products = T.build_user_product(src, users).rows.select(
-        F.col("group_user_id").alias("id"), F.col("product_id").cast("long").alias("productId"))
-    missing_product = pairs.join(products, on=["id", "productId"], how="left_anti").select(
-        F.lit("missing_product").alias("finding"), F.col("id").alias("source_id")).distinct()
-    info_no_user = infos.join(built_ids, on="id", how="left_anti").select(
-        F.lit("info_without_user").alias("finding"), F.col("id").alias("source_id"))
-    user_no_info = built_ids.join(infos, on="id", how="left_anti").select(
-        F.lit("user_without_info").alias("finding"), F.col("id").alias("source_id"))
-    return (missing_user.unionByName(missing_info).unionByName(missing_card).unionByName(missing_product)
-            .unionByName(info_no_user).unionByName(user_no_info))
+    stored, expected = stored_user_tables(src.tgt_user_rows), expected_user_tables(src)
+
+    def absent(name: str, finding: str, source: str) -> DataFrame:
+        key = T.TARGET_KEYS[name]
+        return expected[name].join(stored[name].select(*key), on=key, how="left_anti").select(
+            F.lit(finding).alias("finding"), F.col(source).alias("source_id"))
+
+    users, infos = (stored[n].select(F.col("user_id").alias("source_id")) for n in ("user", "user_info"))
+    found = (absent("user", "missing_user", "user_id").unionByName(absent("user_info", "missing_user_info", "user_id"))
+             .unionByName(absent("user_bankcard", "missing_bankcard", "group_user_id"))
+             .unionByName(absent("user_product", "missing_product", "group_user_id").distinct())
+             .unionByName(infos.join(users, on="source_id", how="left_anti").select(F.lit("info_without_user").alias("finding"), "source_id"))
+             .unionByName(users.join(infos, on="source_id", how="left_anti").select(F.lit("user_without_info").alias("finding"), "source_id")))
+    return findings_report(found, "user-presence")
+
+
+def findings_report(found: DataFrame, name: str) -> DataFrame:
+    """``found`` as written to the run's work folder: ``findings`` for later steps, ``csv`` for people."""
+    path = work_dir(found.sparkSession, name)
+    found.write.parquet(f"{path}/findings")
+    saved = found.sparkSession.read.schema(found.schema).parquet(f"{path}/findings")
+    write_findings([saved], f"{path}/csv")
+    return saved
+
+
+def validate_identity_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Identity edges missing from the stored ones, once for each application that yields
+    them: replaying these applications adds all of them. Also written as CSV."""
+    src = open_sources(spark, root)
+    key = T.TARGET_KEYS["id_mapping"]
+    edges = T.identity_edges(src, src.vt_token_cache).rows.withColumn("app_id", F.col("app_id").cast("bigint"))
+    stored = stored_user_tables(src.tgt_user_rows)["id_mapping"].select(*key)
+    missing = edges.select(*key, F.col("_src_id").alias("source_id")).distinct().join(stored, on=key, how="left_anti")
+    return findings_report(missing, "identity-edges")
 
 
 def field_diff_application(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.builders import targets as T
 from ledgerline.functions import columns as C
+from ledgerline.operators.rows import dedupe_ordered, latest_per_key
 from ledgerline.sources.tables import Sources
 
 
@@ -38,3 +39,34 @@ def expected_loans(src: Sources) -> DataFrame:
     for c in T.LOAN_MONEY:
         rows = rows.withColumn(c, C.clamp_zero(c))
     return rows.where(F.col("created_time") != F.lit(config.PLACEHOLDER_CREATED_MS))
+
+
+def stored_user_tables(rows: DataFrame) -> dict:
+    """The stored user targets and identity edges by table name, from a table that holds a
+    row of one of them in each row; of several rows with one key, the highest ``row_id`` counts."""
+    out = {}
+    for name, key in T.TARGET_KEYS.items():
+        column = f"tgt_{name}"
+        if column in rows.columns:
+            table = rows.where(F.col(column).isNotNull()).select("row_id", f"{column}.*")
+            out[name] = latest_per_key(table, key, "row_id").drop("row_id")
+    return out
+
+
+def expected_user_tables(src: Sources, since: str | None = None) -> dict:
+    """The four user targets built from source, excluded tenants removed.
+
+    With ``since`` only accounts created on or after that date take part; their profiles
+    and products count whole. Of accounts with one key, the one with the lowest id counts.
+    """
+    accounts = src.market_user.where(~excluded_tenant(F.col("appId")))
+    if since is not None:
+        accounts = accounts.where(F.col("created") >= F.lit(since).cast("timestamp_ntz"))
+    vault = src.vt_token_cache
+    users = T.build_user(src, vault, config.RECONCILE, accounts=accounts).rows
+    return {
+        "user": dedupe_ordered(T.user_table(users), T.TARGET_KEYS["user"], "user_id"),
+        "user_info": T.build_user_info(src, vault, users, config.RECONCILE, register=src.market_register).rows,
+        "user_bankcard": T.build_user_bankcard(src, vault, users, config.RECONCILE).rows,
+        "user_product": T.build_user_product(src, users, config.RECONCILE).rows,
+    }

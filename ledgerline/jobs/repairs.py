@@ -20,13 +20,15 @@ from ledgerline.jobs.sqlparts import app_no, middle, suffix
 from ledgerline.plans import runs as R
 from ledgerline.repair import keys as RK
 from ledgerline.repair import loans as RL
+from ledgerline.repair.sequence import run_repairs
 from ledgerline.session import work_dir
+from ledgerline.sources import journals as J
 
 APP_KEY = ["mobile", "group_user_id", "sn"]
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
 
 
-def _carried_out(target: DataFrame, name: str, key: list, changes: DataFrame, values: dict,
+def carried_out(target: DataFrame, name: str, key: list, changes: DataFrame, values: dict,
                  action: str = "action", dry_run: bool = False) -> DataFrame:
     """``changes`` as saved, after carrying them out: see :mod:`ledgerline.plans.runs` for the files left."""
     spark = target.sparkSession
@@ -41,7 +43,7 @@ def _carried_out(target: DataFrame, name: str, key: list, changes: DataFrame, va
 def align_sn_to_suffix(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Plan setting each application's sn to its key suffix; first claim on a key wins."""
     app = open_sources(spark, root).tgt_application
-    return _carried_out(app, "application", APP_KEY, RK.align_sn_to_suffix(app), {"sn": "new_sn"}, dry_run=dry_run)
+    return carried_out(app, "application", APP_KEY, RK.align_sn_to_suffix(app), {"sn": "new_sn"}, dry_run=dry_run)
 
 
 ALIGN_SN_TO_SUFFIX_SQL = f"""
@@ -63,7 +65,7 @@ def resolve_duplicate_applications(spark: SparkSession, root: str, dry_run: bool
     """Keep / fix_sn / delete for numbers carried under several sn values."""
     app = open_sources(spark, root).tgt_application
     changes = RK.resolve_duplicate_applications(app).withColumn("new_sn", C.key_suffix("application_no"))
-    return _carried_out(app, "application", APP_KEY, changes, {"sn": "new_sn"},
+    return carried_out(app, "application", APP_KEY, changes, {"sn": "new_sn"},
                         "CASE decision WHEN 'fix_sn' THEN 'update' ELSE decision END", dry_run).drop("new_sn")
 
 
@@ -87,10 +89,10 @@ FROM f JOIN x ON x.application_no = f.application_no
 def expand_short_applications(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Short suffixes (core sn) replaced by the market number; updates cascade to loans."""
     src = open_sources(spark, root)
-    plan = _carried_out(src.tgt_application, "application", APP_KEY,
+    plan = carried_out(src.tgt_application, "application", APP_KEY,
                         RK.expand_short_applications(src.tgt_application, src.core_application),
                         {"application_no": "new_application_no", "sn": "new_sn"}, dry_run=dry_run)
-    _carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.cascade_to_loans(src.tgt_loan, plan),
+    carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.cascade_to_loans(src.tgt_loan, plan),
                  {"application_no": "new_application_no"}, dry_run=dry_run)
     return plan.select(*APP_KEY, "new_application_no", "action")
 
@@ -130,7 +132,7 @@ def propagate_loan_status(spark: SparkSession, root: str, due_before=None, dry_r
     """Loan status copied to applications where they differ, for loans due on or before the cutoff."""
     src = open_sources(spark, root)
     changes = RK.propagate_loan_status(src.tgt_application, src.tgt_loan, due_before or today_utc())
-    return _carried_out(src.tgt_application, "application", APP_KEY, changes, {"status": "new_status"}, "'update'", dry_run)
+    return carried_out(src.tgt_application, "application", APP_KEY, changes, {"status": "new_status"}, "'update'", dry_run)
 
 
 PROPAGATE_LOAN_STATUS_SQL = """
@@ -149,7 +151,7 @@ def flag_by_child(spark: SparkSession, root: str, due_before=None, status: int =
     """Applications to mark as test: a loan has ``status`` and is due strictly before the cutoff."""
     src = open_sources(spark, root)
     rows, _ = RK.flag_by_child(src.tgt_application, src.tgt_loan, due_before or today_utc(), status)
-    return _carried_out(src.tgt_application, "application", APP_KEY, rows, {"is_test": "is_test"}, "'update'", dry_run)
+    return carried_out(src.tgt_application, "application", APP_KEY, rows, {"is_test": "is_test"}, "'update'", dry_run)
 
 
 FLAG_BY_CHILD_SQL = """
@@ -171,7 +173,7 @@ def replace_placeholder_times(spark: SparkSession, root: str, fallback: bool = F
     """New created_time for loans holding the placeholder, from the source disbursement time."""
     src = open_sources(spark, root)
     changes = RK.replace_placeholder_times(src.tgt_loan, src.market_application, src.tgt_application, fallback)
-    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"created_time": "new_created_time"}, "outcome", dry_run)
+    return carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"created_time": "new_created_time"}, "outcome", dry_run)
 
 
 REPLACE_PLACEHOLDER_TIMES_SQL = f"""
@@ -253,14 +255,14 @@ def rekey_from_source(spark: SparkSession, root: str, dry_run: bool = False) ->
     """New keys for all-digit application numbers from the source crosswalk; their loans follow."""
     src = open_sources(spark, root)
     changes = RK.rekey_from_source(src.tgt_application, src.market_application, src.core_application)
-    plan = _carried_out(src.tgt_application, "application", ["application_no", "sn"],
+    plan = carried_out(src.tgt_application, "application", ["application_no", "sn"],
                         changes.withColumnRenamed("old_application_no", "application_no"),
                         {"application_no": "new_application_no"}, dry_run=dry_run)
     moves = plan.where("action = 'update'").select("application_no", "new_application_no", "new_loan_no") \
         .dropDuplicates(["application_no"])
     loans = src.tgt_loan.join(moves, on="application_no").select(
         *LOAN_KEY, "new_application_no", F.coalesce("new_loan_no", "loan_no").alias("new_loan_no"))
-    _carried_out(src.tgt_loan, "loan", LOAN_KEY, loans,
+    carried_out(src.tgt_loan, "loan", LOAN_KEY, loans,
                  {"application_no": "new_application_no", "loan_no": "new_loan_no"}, "'update'", dry_run)
     return plan.select(F.col("application_no").alias("old_application_no"), "sn", "new_application_no", "action", "reason")
 
@@ -275,7 +277,7 @@ def relink_by_sn(spark: SparkSession, root: str, bad_prefix_only: bool = True, d
     """Loans relinked to the application whose suffix is the market number of their core sn."""
     src = open_sources(spark, root)
     changes = RK.relink_by_sn(src.tgt_loan, src.tgt_application, src.core_application, bad_prefix_only)
-    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"application_no": "new_application_no"}, dry_run=dry_run)
+    return carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"application_no": "new_application_no"}, dry_run=dry_run)
 
 
 RELINK_BY_SN_SQL = f"""
@@ -300,7 +302,7 @@ FROM j
 def relink_by_market(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Tenant prefixes of 8 digits rebuilt from the market row of the suffix."""
     src = open_sources(spark, root)
-    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.relink_by_market(src.tgt_loan, src.market_application),
+    return carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.relink_by_market(src.tgt_loan, src.market_application),
                         {"application_no": "correct_application_no"}, "outcome", dry_run)
 
 
@@ -319,12 +321,51 @@ FROM j
 """
 
 
+def relink_mismatched_loans(spark: SparkSession, root: str, due_before=None, status: int | None = None,
+                            dry_run: bool = False) -> DataFrame:
+    """Every loan's application number against the market system, corrected where it can be."""
+    src = open_sources(spark, root)
+    changes = RK.relink_mismatched(src.tgt_loan, src.market_application, due_before, status)
+    return carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"application_no": "correct_application_no"}, "outcome", dry_run)
+
+
+RELINK_MISMATCHED_LOANS_SQL = r"""
+WITH l AS (SELECT DISTINCT application_no, period, roll_sequence,
+                  CASE WHEN regexp_matches(application_no, '^ng[0-9]+-', 'i')
+                       THEN trim(regexp_replace(application_no, '^ng[0-9]+-', '', 'i'))
+                       WHEN length(split_part(loan_no, '-', 2)) >= 15 THEN split_part(loan_no, '-', 2) END AS market_no
+           FROM tgt_loan WHERE regexp_matches(loan_no, '^ng-[0-9]+-[0-9]{5}$', 'i')),
+m AS (SELECT applicationNo, arg_max(appId, id) AS app FROM market_application GROUP BY 1),
+j AS (SELECT l.*, 'ng' || lpad(CAST(m.app AS VARCHAR), 4, '0') || '-' || market_no AS correct
+      FROM l LEFT JOIN m ON m.applicationNo = l.market_no WHERE length(market_no) >= 15),
+h AS (SELECT j.*, EXISTS (SELECT 1 FROM tgt_loan t WHERE t.application_no = j.correct AND t.period = j.period
+                          AND t.roll_sequence = j.roll_sequence) AS held FROM j)
+SELECT application_no, period, roll_sequence, market_no, correct AS correct_application_no,
+       CASE WHEN correct IS NULL THEN 'unknown' WHEN correct = application_no THEN 'already_correct'
+            WHEN held OR EXISTS (SELECT 1 FROM h o WHERE o.correct = h.correct AND o.period = h.period AND o.roll_sequence = h.roll_sequence
+                                 AND o.application_no < h.application_no) THEN 'conflict'
+            ELSE 'update' END AS outcome
+FROM h
+"""
+
+
+def run_repair_sequence(spark: SparkSession, root: str, due_before: str = "2026-07-06", dry_run: bool = False) -> DataFrame:
+    """The recommended repairs in order, each on the result of the one before: every
+    remaining loan with its final numbers. Plans, journals and the list for manual review stay
+    in the run's work folder."""
+    src = open_sources(spark, root)
+    journal = J.ingest_audit_logs(J.stored_lines(src.repair_journal))
+    loans = run_repairs(src.tgt_loan, src.tgt_application, src.core_application, src.market_application, journal,
+                        work_dir(spark, "repair-sequence"), str(today_utc()), due_before, dry_run)
+    return loans.select(*LOAN_KEY, "loan_no", "original_application_no")
+
+
 def shorten_loan_numbers(spark: SparkSession, root: str, min_len: int = config.LONG_NUMBER_MIN,
                          dry_run: bool = False) -> DataFrame:
     """Long loan-number middle segments replaced by the core sn of the market number."""
     src = open_sources(spark, root)
     changes = RK.shorten_loan_numbers(src.tgt_loan, src.core_application, min_len)
-    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"loan_no": "correct_loan_no"},
+    return carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"loan_no": "correct_loan_no"},
                         "CASE decision WHEN 'rename' THEN 'update' WHEN 'delete_long' THEN 'delete' END", dry_run)
 
 
@@ -351,7 +392,7 @@ def rekey_from_issues(spark: SparkSession, root: str, dry_run: bool = False) ->
     """Audit ``wrong_loan_no`` findings on single-loan applications turned into renames."""
     src = open_sources(spark, root)
     changes = RK.rekey_from_issues(_audit(src), src.tgt_loan)
-    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"loan_no": "new_loan_no"},
+    return carried_out(src.tgt_loan, "loan", LOAN_KEY, changes, {"loan_no": "new_loan_no"},
                         "CASE action WHEN 'rename' THEN 'update' WHEN 'delete_wrong' THEN 'delete' END", dry_run).select(
         "application_no", "period", "roll_sequence", "old_loan_no", "new_loan_no", "action")
 
@@ -359,7 +400,7 @@ def rekey_from_issues(spark: SparkSession, root: str, dry_run: bool = False) ->
 def resolve_duplicate_loans(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Keep / delete / manual for every row of a repeated loan number."""
     src = open_sources(spark, root)
-    return _carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.resolve_duplicate_loans(src.tgt_loan, src.market_application),
+    return carried_out(src.tgt_loan, "loan", LOAN_KEY, RK.resolve_duplicate_loans(src.tgt_loan, src.market_application),
                         {"loan_no": "loan_no"}, "decision", dry_run)
 
 

@@ -123,12 +123,14 @@ def apply_plan(target: DataFrame, plan: DataFrame, spec: TableSpec) -> DataFrame
     for c in cols:
         cls = spec.columns.get(c, TEXT)
         guard = guard & canonical(F.col(f"t.{c}"), cls).eqNullSafe(canonical(F.col("before")[c], cls))
-    hit = F.col("action").isNotNull() & guard
+    # A column of its own, so that the guard is evaluated once a row and not once a column.
+    j = j.withColumn("_hit", F.col("action").isNotNull() & guard)
+    hit = F.col("_hit")
     kept = j.where(~(hit & (F.col("action") == "delete")) | F.col("action").isNull())
     out_cols = []
     for c in target.columns:
         if c in cols:
-            out_cols.append(F.when(hit & (F.col("action") == "update"), F.col("after")[c])
+            out_cols.append(F.when(hit & (F.col("action") == "update"), F.col("after")[c].cast(target.schema[c].dataType))
                             .otherwise(F.col(f"t.{c}")).alias(c))
         else:
             out_cols.append(F.col(f"t.{c}").alias(c))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import null_str
+from ledgerline.operators.rows import mark_first
 from ledgerline.plans.core import EXACT, TEXT, TableSpec, apply_plan, canonical, change_journal
 from ledgerline.sources.plan_files import read_plan, write_plan
 
@@ -34,11 +35,29 @@ def value_spec(name: str, key: list, values: dict) -> TableSpec:
     return TableSpec(name, tuple(key), {c: EXACT for c in values})
 
 
+def without_conflicts(target: DataFrame, plan: DataFrame, key: list) -> DataFrame:
+    """``plan`` without updates that would give two rows one key.
+
+    A row may only take a key that no other row holds before the plan is applied. If
+    several rows would take the same key, the one with the smallest current key does.
+    """
+    moves = F.lit(False)
+    for k in key:
+        moves = moves | ~F.col("after")[k].eqNullSafe(F.col(k))
+    moves = (F.col("action") == "update") & moves
+    new = [F.col("after")[k].alias(f"_n_{k}") for k in key]
+    held = target.select(*[F.col(k).alias(f"_h_{k}") for k in key]).distinct()
+    free = plan.where(moves).select("*", *new).join(held, _same_key(key, "_n_", "_h_"), "left_anti")
+    won = mark_first(free, [f"_n_{k}" for k in key], key, "_wins").where("_wins")
+    return plan.where(~moves).unionByName(won.select(*plan.columns))
+
+
 def value_plan(target: DataFrame, changes: DataFrame, spec: TableSpec, values: dict, action: str = "action") -> DataFrame:
     """A plan that sets single columns of, or deletes, the rows that ``changes`` names by key.
 
     ``values`` maps target columns to columns of ``changes``; ``action`` is an
     expression that gives ``update``, ``delete``, or anything else for rows to leave alone.
+    Where keys change, no two rows get the same one: see :func:`without_conflicts`.
     """
     key, cols = list(spec.key), spec.all_columns
     todo = changes.withColumn("_action", F.expr(action)).where(F.col("_action").isin("update", "delete")).select(
@@ -48,11 +67,12 @@ def value_plan(target: DataFrame, changes: DataFrame, spec: TableSpec, values: d
     update = F.col("_action") == "update"
     after = F.struct(*[(F.col(f"_v_{c}").cast(target.schema[c].dataType) if c in values else F.col(c)).alias(c)
                        for c in cols])
-    return j.select(
+    plan = j.select(
         *key, F.lit(spec.name).alias("table_name"), F.col("_action").alias("action"), null_str().alias("reason"),
         F.when(update, F.array(*[F.lit(c) for c in values])).otherwise(F.array().cast("array<string>"))
         .alias("changed_cols"),
         F.struct(*cols).alias("before"), F.when(update, after).alias("after"))
+    return without_conflicts(target, plan, key) if set(values) & set(key) else plan
 
 
 def plan_outcomes(target: DataFrame, plan: DataFrame, spec: TableSpec) -> DataFrame:

@@ -3,37 +3,33 @@ restore links a status repair changed, and undo wrong duplicate deletions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import columns as C
+from ledgerline.operators.rows import mark_first
 from ledgerline.repair.keys import loan_number_holders, rekey_or_merge
+from ledgerline.sources.journals import latest_record
 
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
 
 
-def _first_per(df: DataFrame, key: str, last: bool = False) -> DataFrame:
-    order = F.col("ts").desc_nulls_last() if last else F.col("ts").asc_nulls_last()
-    w = Window.partitionBy(key).orderBy(order, F.col("source_file"))
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
-
 def rekey_from_journal(loan: DataFrame, journal: DataFrame) -> DataFrame:
-    """Loan renames from a key-backfill journal: ``delete`` / ``would_delete`` loan
-    records give the wrong number and the right one (taken from the legacy
-    ``NG-<sn>`` form when the record has none); the first record per wrong number
-    wins; then the shared rename-or-merge rule decides."""
-    recs = journal.where((F.col("layout") == "rekey") & (F.lower("table") == "loan")
-                         & F.col("action").isin("delete", "would_delete") & F.col("old_loan_no").isNotNull())
-    legacy = F.regexp_extract(F.col("old_loan_no"), r"(?i)^ng-([0-9]+)$", 1)
-    recs = recs.withColumn("correct_loan_no", F.coalesce(
-        F.col("new_loan_no"), F.when(F.length(legacy) > 0, C.format_loan_no(legacy))))
-    first = _first_per(recs.where(F.col("correct_loan_no").isNotNull()), "old_loan_no")
-    mapping = first.select(F.col("old_loan_no").alias("wrong_loan_no"), "correct_loan_no",
-                           F.col("new_application_no").alias("application_no"))
-    decided = rekey_or_merge(loan, mapping)
+    """Loan renames from a key-backfill journal.
+
+    ``delete`` and ``would_delete`` records of loans hold the wrong number that the
+    backfill gave (``new_loan_no``) and the legacy ``NG-<sn>`` number before it, from
+    which the right one follows. The first record per wrong number wins; then the
+    shared rename-or-merge rule decides.
+    """
+    sn = F.regexp_extract(F.trim("old_loan_no"), r"(?i)^ng-([0-9]+)$", 1)
+    recs = journal.where((F.col("layout") == "rekey") & (F.col("table") == "loan") & (F.length(sn) > 0)
+                         & F.col("action").isin("delete", "would_delete") & F.col("new_loan_no").isNotNull())
+    recs = recs.withColumn("right", C.format_loan_no(sn)).where(F.col("right") != F.col("new_loan_no"))
+    mapping = latest_record(recs, "new_loan_no", first=True).select(
+        F.col("new_loan_no").alias("wrong_loan_no"), F.col("right").alias("correct_loan_no"), "application_no")
     rows = loan.select(*LOAN_KEY, F.col("loan_no").alias("wrong_loan_no"))
-    return decided.join(rows, on="wrong_loan_no", how="left")
+    return rekey_or_merge(loan, mapping).join(rows, on="wrong_loan_no", how="left")
 
 
 RESTORE_ACTIONS = ("drop_long", "rekey_long", "rekey_keep_app_no")
@@ -42,10 +38,11 @@ RESTORE_ACTIONS = ("drop_long", "rekey_long", "rekey_keep_app_no")
 def restore_links_from_journal(loan: DataFrame, journal: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
     """Restore ``application_no`` of loans a status repair re-keyed, from its journal
     (last record per loan number wins); optionally match deleted long-row images
-    by suffix to short loans not otherwise planned. Key conflicts are skipped."""
+    by suffix to short loans not otherwise planned. A key that another loan holds
+    (``key_taken``), or that a loan with a smaller application_no is to take (``claimed``), is skipped."""
     recs = journal.where((F.col("layout") == "repair") & F.col("action").isin(*RESTORE_ACTIONS)
                          & F.col("correct_loan_no").isNotNull() & F.col("application_no").isNotNull())
-    last = _first_per(recs, "correct_loan_no", last=True).select(
+    last = latest_record(recs, "correct_loan_no").select(
         F.col("correct_loan_no").alias("loan_no"), F.col("application_no").alias("restored_application_no"))
     if deleted is not None:
         imgs = deleted.where((F.col("layout") == "deleted") & (F.col("action") == "delete_long")) \
@@ -59,9 +56,10 @@ def restore_links_from_journal(loan: DataFrame, journal: DataFrame, deleted: Dat
     held = loan.select(F.col("application_no").alias("restored_application_no"), "period", "roll_sequence") \
         .distinct().withColumn("_held", F.lit(True))
     j = j.join(held, on=["restored_application_no", "period", "roll_sequence"], how="left")
-    action = F.when(F.coalesce(F.col("_held"), F.lit(False)), F.lit("skip")).otherwise(F.lit("update"))
-    return j.select(*LOAN_KEY, "loan_no", "restored_application_no", action.alias("action"),
-                    F.when(action == "skip", F.lit("key_taken")).alias("reason"))
+    j = mark_first(j, ["restored_application_no", "period", "roll_sequence"], "application_no", "_wins")
+    reason = F.when(F.col("_held"), F.lit("key_taken")).when(~F.col("_wins"), F.lit("claimed"))
+    return j.select(*LOAN_KEY, "loan_no", "restored_application_no",
+                    F.when(reason.isNull(), F.lit("update")).otherwise(F.lit("skip")).alias("action"), reason.alias("reason"))
 
 
 def recover_wrong_deletes(loan: DataFrame, market: DataFrame, journal: DataFrame) -> DataFrame:
@@ -78,7 +76,7 @@ def recover_wrong_deletes(loan: DataFrame, market: DataFrame, journal: DataFrame
     """
     recs = journal.where((F.col("layout") == "relink") & (F.col("action") == "delete_dup")
                          & F.col("loan_no").isNotNull() & F.col("good_application_no").isNotNull())
-    last = _first_per(recs, "loan_no", last=True).select("loan_no", "bad_application_no", "good_application_no",
+    last = latest_record(recs, "loan_no").select("loan_no", "bad_application_no", "good_application_no",
                                                          "market_no")
     known = market.select(F.col("applicationNo").alias("market_no")).distinct().withColumn("in_market", F.lit(True))
     under_good = loan.groupBy(F.col("application_no").alias("good_application_no")).agg(
@@ -95,3 +93,16 @@ def recover_wrong_deletes(loan: DataFrame, market: DataFrame, journal: DataFrame
     return j.select("loan_no", "bad_application_no", "good_application_no", outcome.alias("outcome"),
                     F.when(outcome == "fix_loan_no", F.col("_number")).alias("renumbered_loan_no"),
                     F.coalesce("in_market", F.lit(False)).alias("in_market"))
+
+
+def journal_index(journal: DataFrame, loan: DataFrame) -> DataFrame:
+    """Per loan number, exactly as written: how often and where the journals name it, what
+    was last done to it, and whether the target still shows the loan and its link."""
+    recs = journal.where(~C.is_blank("loan_no"))
+    latest = latest_record(recs, "loan_no").select(
+        "loan_no", F.col("ts").alias("last_recorded_at"), F.col("action").alias("last_action"),
+        F.coalesce("application_no", F.lit("")).alias("last_application_no"))
+    counts = recs.groupBy("loan_no").agg(F.count(F.lit(1)).alias("records"), F.countDistinct("source_file").alias("files"))
+    j = loan_number_holders(counts.join(latest, on="loan_no"), loan, "loan_no", "last_application_no", "in_target", "still_linked")
+    return j.select("loan_no", "records", "files", "last_recorded_at", "last_action", "last_application_no", "in_target",
+                    (F.col("still_linked") & (F.col("last_application_no") != "")).alias("still_linked"))

@@ -373,6 +373,39 @@ def relink_by_market(loan: DataFrame, market: DataFrame) -> DataFrame:
                     outcome.alias("outcome")).dropDuplicates(LOAN_KEY)
 
 
+def relink_mismatched(loan: DataFrame, market: DataFrame, due_before=None, status: int | None = None) -> DataFrame:
+    """The application number that the market system gives for each loan, whatever form the stored one has.
+
+    Loans with a regular number (``ng-<digits>-<5 digits>``) take part. Their market
+    number is what follows the tenant in ``application_no``, or, without that form, the long
+    middle segment of ``loan_no``. Outcomes: ``unknown`` (no such market application), ``already_correct``,
+    ``conflict`` (another loan holds the correct key, or one with a smaller
+    application_no is to take it), else ``update``.
+    """
+    l_ = loan.where(F.coalesce(F.col("loan_no").rlike(r"^(?i)ng-[0-9]+-[0-9]{5}$"), F.lit(False)))
+    if due_before is not None:
+        l_ = l_.where(F.col("due_date") < F.lit(due_before).cast("date"))
+    if status is not None:
+        l_ = l_.where(F.col("status") == status)
+    form, middle = r"(?is)^ng[0-9]+-(.*)$", C.middle_segment("loan_no")
+    number = F.when(F.coalesce(F.col("application_no").rlike(form), F.lit(False)), F.trim(F.regexp_extract("application_no", form, 1))) \
+        .otherwise(F.when(F.length(middle) >= config.LONG_NUMBER_MIN, middle))
+    l_ = l_.select(*LOAN_KEY, number.alias("market_no")).where(F.length("market_no") >= config.LONG_NUMBER_MIN).dropDuplicates(LOAN_KEY)
+    tenants = market.groupBy(F.col("applicationNo").alias("market_no")).agg(F.max_by("appId", "id").alias("_app"))
+    j = l_.join(tenants, on="market_no", how="left").withColumn(
+        "correct_application_no", F.when(F.col("_app").isNotNull(), C.format_application_no("_app", "market_no")))
+    wanted = ["correct_application_no", "period", "roll_sequence"]
+    held = loan.select(F.col("application_no").alias("correct_application_no"), "period", "roll_sequence").distinct()
+    j = j.join(held.withColumn("_held", F.lit(True)), on=wanted, how="left")
+    first = j.where(F.col("_held").isNull()).groupBy(*wanted).agg(F.min("application_no").alias("_first"))
+    j = j.join(first, on=wanted, how="left")
+    outcome = (F.when(F.col("correct_application_no").isNull(), F.lit("unknown"))
+               .when(F.col("correct_application_no") == F.col("application_no"), F.lit("already_correct"))
+               .when(F.col("_held") | (F.col("_first") < F.col("application_no")), F.lit("conflict"))
+               .otherwise(F.lit("update")))
+    return j.select(*LOAN_KEY, "market_no", "correct_application_no", outcome.alias("outcome"))
+
+
 def relink_by_sn(loan: DataFrame, app: DataFrame, core: DataFrame, bad_prefix_only: bool = True) -> DataFrame:
     """Point a loan at the application whose suffix is the market number of the
     core sn in the loan number."""

@@ -23,8 +23,11 @@ SOURCE_TABLES = (
     "repay_plan",
     "repay_record",
     "vt_token_cache",
+    "market_register",
+    "market_application_changes",
 )
-TARGET_TABLES = ("tgt_application", "tgt_loan")
+#: The damaged targets, stored rows of the other target tables, and the journals of earlier repairs.
+TARGET_TABLES = ("tgt_application", "tgt_loan", "tgt_user_rows", "repair_journal")
 
 
 class Sources:
