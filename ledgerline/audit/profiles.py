@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.functions import columns as C
+from ledgerline.operators.rows import number_rows
 from ledgerline.operators.rows import count_per_key
 
 
@@ -264,86 +265,45 @@ def missing_keys(expected: DataFrame, actual: DataFrame, key: list) -> DataFrame
     return miss.unionByName(extra).select("side", *key)
 
 
-# ------------------------------------------------------------------ global order, two levels
+# ------------------------------------------------------------------ global order
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple:
-    """Tag rows with a range bucket of ``key``; widths come from one scalar aggregate."""
-    b = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    lo, hi = b["lo"], b["hi"]
-    if lo is None:
-        return df.withColumn("_bucket", F.lit(0).cast("long")), 1
-    width = max(1, (hi - lo) // buckets + 1)
-    return df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")), width
-
-
-def id_runs(ids: DataFrame, key: str = "id", margin: int = 0, buckets: int = 1024) -> DataFrame:
+def id_runs(ids: DataFrame, key: str = "id", margin: int = 0, buckets: int | None = None) -> DataFrame:
     """Collapse ids into replay ranges ``(max(0, first-1-margin), last+margin]``,
     merging ranges that overlap after widening; ``ids`` counts ids per range.
 
-    Two levels: gaps are found by ``lag`` inside id buckets; a bucket's first id
-    looks back to the greatest id of earlier buckets through the per-bucket
-    summary (at most ``buckets`` rows).
+    Each id meets its predecessor and successor by their place in the global order.
+    The n-th id after a gap and the n-th id before one then bound the n-th range. The order
+    is found in ranges of about equal size (``buckets`` of them), wherever the ids lie.
     """
     d = ids.select(F.col(key).cast("long").alias("v")).where(F.col("v").isNotNull()).distinct()
-    d, _ = _bucketed(d, "v", buckets)
+    d = number_rows(d, "v", "n", buckets)
     gap = 2 * margin + 1
-    w = Window.partitionBy("_bucket").orderBy("v")
-    d = d.withColumn("_prev", F.lag("v").over(w))
-    summary = d.groupBy("_bucket").agg(F.max("v").alias("_bmax"))
-    summary = summary.withColumn("_before", F.max("_bmax").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-    d = d.join(F.broadcast(summary.select("_bucket", "_before")), on="_bucket", how="left")
-    prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    d = d.withColumn("_start", prev.isNull() | ((F.col("v") - prev) > gap))
-    d = d.withColumn("_grp", F.max(F.when(F.col("_start"), F.col("v"))).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = d.groupBy("_bucket").agg(F.max(F.when(F.col("_start"), F.col("v"))).alias("_last_start"))
-    starts = starts.withColumn("_carry", F.max("_last_start").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-    d = d.join(F.broadcast(starts.select("_bucket", "_carry")), on="_bucket", how="left")
-    d = d.withColumn("_grp", F.coalesce("_grp", "_carry"))
-    runs = d.groupBy("_grp").agg(F.min("v").alias("first"), F.max("v").alias("last"),
-                                 F.count(F.lit(1)).alias("ids"))
+
+    def bounds(step: int, value: str, place: str) -> DataFrame:
+        other = d.select((F.col("n") + step).alias("n"), F.col("v").alias("w"))
+        edge = d.join(other, on="n", how="left").where(F.col("w").isNull() | (F.abs(F.col("v") - F.col("w")) > gap))
+        return number_rows(edge.select(F.col("v").alias(value), F.col("n").alias(place)), value, "range", buckets)
+
+    runs = bounds(1, "first", "from").join(bounds(-1, "last", "to"), on="range")
     return runs.select(
         F.greatest(F.lit(0).cast("long"), F.col("first") - 1 - margin).alias("lo"),
-        (F.col("last") + margin).alias("hi"), "ids")
+        (F.col("last") + margin).alias("hi"), (F.col("to") - F.col("from") + 1).alias("ids"))
 
 
-def equi_depth_ranges(df: DataFrame, key: str = "id", n: int = 8, buckets: int = 1024) -> DataFrame:
+def equi_depth_ranges(df: DataFrame, key: str = "id", n: int = 8, buckets: int | None = None) -> DataFrame:
     """Ranges ``(b_{i-1}, b_i]`` of ``key`` with about equal row counts; ``b_i`` is the
     key at 1-based rank ``floor(total*i/n)`` (ranks below 1 skipped), ``b_0`` = 0 and
     ``b_n`` = the maximum key.
 
-    Ranks come from per-bucket counts (a table of at most ``buckets`` rows) plus a
-    row number inside only the buckets that hold a boundary.
+    Row counts are differences of ranks: no row is compared with a range. Equal keys
+    lie in one range.
     """
-    spark = df.sparkSession
-    d, _ = _bucketed(df.select(F.col(key).cast("long").alias("v")).where(F.col("v").isNotNull()), "v", buckets)
-    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"), F.max("v").alias("_bmax"))
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    totals = counts.agg(F.sum("_cnt").alias("total"), F.max("_bmax").alias("max_id"))
-    targets = (spark.range(1, n).withColumnRenamed("id", "i").withColumn("_j", F.lit(1))
-               .join(F.broadcast(totals.withColumn("_j", F.lit(1))), on="_j", how="inner").drop("_j")
-               .withColumn("rank", F.floor(F.col("total") * F.col("i") / F.lit(n)).cast("long"))
-               .where(F.col("rank") >= 1))
-    hit = targets.join(F.broadcast(counts), (F.col("rank") > F.col("_before")) &
-                       (F.col("rank") <= F.col("_before") + F.col("_cnt")), "inner")
-    need = hit.select("_bucket").distinct()
-    local = d.join(F.broadcast(need), on="_bucket", how="left_semi").withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy("v")))
-    bounds = hit.join(local, on="_bucket").where(F.col("_local") == F.col("rank") - F.col("_before")) \
-        .select("i", F.col("v").alias("b"))
-    last = totals.select(F.lit(n).cast("long").alias("i"), F.col("max_id").alias("b"))
-    zero = spark.range(1).select(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("b"))
-    allb = zero.unionByName(bounds.select(F.col("i").cast("long"), "b")).unionByName(last)
-    w = Window.orderBy("i")
-    ranges = allb.withColumn("lo", F.lag("b").over(w)).where(F.col("lo").isNotNull()) \
-        .select(F.col("i").cast("int").alias("range_no"), "lo", F.col("b").alias("hi")) \
-        .where(F.col("hi") > F.col("lo"))
-    # Rows per range: a range join on the sorted bounds, done by bucketing each
-    # key to its range through a small broadcast table of at most n ranges.
-    keyed = df.select(F.col(key).cast("long").alias("v"))
-    counted = keyed.join(F.broadcast(ranges), (F.col("v") > F.col("lo")) & (F.col("v") <= F.col("hi")), "inner") \
-        .groupBy("range_no", "lo", "hi").agg(F.count(F.lit(1)).alias("rows"))
-    return counted
+    d = number_rows(df.select(F.col(key).cast("long").alias("v")).where(F.col("v").isNotNull()), "v", "rank", buckets)
+    total = d.agg(F.max("rank").alias("t")).first()["t"] or 0
+    ranks = df.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("range_no"), F.floor(F.lit(total) * F.col("id") / n).alias("rank"))
+    bounds = ranks.where(F.col("rank") >= 1).join(d, on="rank").select("range_no", "v")
+    upto = d.groupBy("v").agg(F.max("rank").alias("upto")).join(bounds, on="v")
+    w = Window.orderBy("range_no")  # one row for each of the n ranges
+    ranges = upto.select("range_no", F.coalesce(F.lag("v").over(w), F.lit(0)).alias("lo"), F.col("v").alias("hi"),
+                         (F.col("upto") - F.coalesce(F.lag("upto").over(w), F.lit(0))).alias("rows"))
+    return ranges.where(F.col("hi") > F.col("lo"))

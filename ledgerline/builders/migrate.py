@@ -1,20 +1,17 @@
 """Full, partial and windowed loads of the seven target tables, and the replay of
 rows a validation found missing.
 
-Targets live in a ``TableStore``: one folder per table holding numbered parts.
-A part is either a full version of the table (``v=<n>``) or the rows a load
-added on top of the latest full version (``a=<n>``). Insert-ignore loads only
-append the rows whose key is new, so a partial load writes in proportion to
-what it adds, never the whole table; a full version is written only when an
-upsert changes rows that are already stored. A load never overwrites what it
-reads, and a rerun over the same input adds nothing. The reject log is
-appended the same way and holds keys and reasons only.
+Targets are ordinary Parquet tables, one folder each. A load only appends rows with
+new keys, so it writes in proportion to what it adds, and running it again adds
+nothing. A sync that changes stored rows writes the next version of the tables to a new
+folder. The reject log is a table too and holds keys and reasons only.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,10 +19,12 @@ from pyspark.sql.types import StructType
 from ledgerline import config
 from ledgerline.audit import checks as K
 from ledgerline.builders import targets as T
-from ledgerline.operators.merge import quarantine_rows, rows_to_insert, upsert
+from ledgerline.operators.merge import quarantine_rows
 from ledgerline.operators.rows import dedupe_ordered
+from ledgerline.operators.surrogate import resolve_surrogate_ids
 from ledgerline.operators.tokens import active_tokens
-from ledgerline.sources.tables import Sources
+from ledgerline.session import work_dir
+from ledgerline.sources.tables import Sources, scan_key_range
 
 #: Columns given once, when a row is first stored, and kept by every later load.
 SURROGATE = {"user_bankcard": "id"}
@@ -44,81 +43,28 @@ OUT_COLUMNS = {
 }
 
 
-class TableStore:
-    """Versioned Parquet tables below ``root``: full versions ``<table>/v=<n>`` and
-    appended parts ``<table>/a=<n>``; a part counts once its ``_SUCCESS`` marker exists."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def parts(self, name: str) -> list:
-        """Committed parts as ``(number, kind)`` in order; kind is ``v`` or ``a``."""
-        fs, p = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if n[:2] in ("v=", "a=") and n[2:].isdigit():
-                fs2, done = self._fs(f"{self.root}/{name}/{n}/_SUCCESS")
-                if fs2.exists(done):
-                    out.append((int(n[2:]), n[0]))
-        return sorted(out)
-
-    def versions(self, name: str) -> list:
-        return [n for n, _ in self.parts(name)]
-
-    def adopt(self, name: str, path: str) -> None:
-        """Use the table stored at ``path`` as the starting version of ``name`` without
-        copying it; later loads append parts on top of it (and never write to it)."""
-        self.spark.createDataFrame([(path,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{self.root}/{name}/_base")
-
-    def base(self, name: str) -> str | None:
-        """The adopted starting table of ``name``, if any."""
-        fs, done = self._fs(f"{self.root}/{name}/_base/_SUCCESS")
-        if not fs.exists(done):
-            return None
-        return self.spark.read.text(f"{self.root}/{name}/_base").first()[0]
-
-    def _current_paths(self, name: str) -> list:
-        parts = self.parts(name)
-        full = [n for n, k in parts if k == "v"]
-        since = full[-1] if full else 0
-        paths = [f"{self.root}/{name}/{k}={n}" for n, k in parts if n >= since and (k == "a" or n == since)]
-        adopted = self.base(name) if not full else None
-        return ([adopted] if adopted else []) + paths
-
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        paths = self._current_paths(name)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _next(self, name: str) -> int:
-        vs = self.versions(name)
-        return (vs[-1] + 1) if vs else 1
-
-    def write(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as the next full version."""
-        n = self._next(name)
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={n}")
-        return n
-
-    def append(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as rows added on top of the current table; returns their count."""
-        path = f"{self.root}/{name}/a={self._next(name)}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
-
-    def append_log(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(f"{self.root}/{name}")
+def stored(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """The table ``name`` below ``root``; empty before the first load."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/{name}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder, so that later steps read files and a lost
+    executor costs only its own tasks."""
+    path = work_dir(df.sparkSession, f"load-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def current_edges(edges: DataFrame) -> DataFrame:
+    """Identity edges, each once. The table keeps every event time with the application that it
+    comes from; that of the highest application is current, whatever the order of the loads."""
+    return edges.groupBy(*T.TARGET_KEYS["id_mapping"]).agg(F.max_by("event_time", "_src_id").alias("event_time"))
 
 
 def key_rules(table: str) -> dict:
@@ -194,80 +140,59 @@ def edge_driving_ids(src: Sources, vault: DataFrame, apps: DataFrame) -> DataFra
     return a.where(F.col("_t").isNotNull()).select("id")
 
 
-def load(store: TableStore, built: Built) -> DataFrame:
-    """Write every table with insert-ignore (edges: upsert of event_time) and return
+def load(spark: SparkSession, root: str, built: Built) -> DataFrame:
+    """Add built rows with new keys to the tables below ``root`` and return
     ``(target_table, rows, rejected, written, stored)`` per table.
 
-    Built rows are first staged as Parquet below the store, which cuts their
-    lineage: the counts and the merge read the staged files, and a lost executor
-    does not rebuild the table from the sources. Rows with a new key are
-    appended as a part; only an edge whose stored event_time changes makes the
-    edge table be written again as a full version.
+    Stored rows are never changed, so a load that stopped is simply run again. An edge
+    that is stored gets a further event time if a later application has it. New
+    bank cards get ids above all stored ones. Rows without a full key go to the reject log.
     """
-    spark = store.spark
-    stats = []
-    rejects = built.rejects
+    stats, rejects = [], built.rejects
     for name in TABLE_ORDER:
-        rows = built.rows[name]
-        key = T.TARGET_KEYS[name]
-        cols = OUT_COLUMNS[name]
-        order = ["_src_id"] if name == "id_mapping" else FIRST_BY[name]
-        extra = [c for c in order if c not in cols]
-        staged_path = f"{store.root}/_staging/{name}"
-        rows.select(*cols, *extra).write.mode("overwrite").parquet(staged_path)
-        accepted, refused = quarantine_rows(spark.read.parquet(staged_path), key_rules(name))
+        key, cols = T.TARGET_KEYS[name], OUT_COLUMNS[name] + (["_src_id"] if name == "id_mapping" else [])
+        extra = [c for c in FIRST_BY[name] if c not in cols]
+        rows = staged(built.rows[name].select(*cols, *extra), name)
+        accepted, refused = quarantine_rows(rows, key_rules(name))
         rejects = rejects.unionByName(refused_rejects(refused, name, key))
-        incoming = accepted
-        current = store.read(name, incoming.select(*cols).schema)
-        before = current.count()
-        keep = "last" if name == "id_mapping" else "first"
-        first = dedupe_ordered(incoming, key, order, keep=keep)
-        added = store.append(name, rows_to_insert(current, incoming.select(*cols, *extra), key, order, keep)
-                             .select(*cols))
-        changed = 0
+        first = dedupe_ordered(accepted, key, FIRST_BY[name], keep="last" if name == "id_mapping" else "first")
+        table = stored(spark, root, name, rows.select(*cols).schema)
         if name == "id_mapping":
-            changed = (first.select(*key, F.col("event_time").alias("_in_t"))
-                       .join(current.select(*key, "event_time"), on=key, how="inner")
-                       .where(~F.col("_in_t").eqNullSafe(F.col("event_time"))).count())
-            if changed > 0:
-                base = store.read(name, current.schema)
-                for c in extra:
-                    base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
-                store.write(name, upsert(base.select(*incoming.columns), incoming, key, ["event_time"], order)
-                            .select(*cols))
-        distinct_rows = first.count()
-        stats.append((name, distinct_rows, built.rejected[name].count(), added + changed, before + added))
-    store.append_log("reject_log", rejects)
+            known = table.groupBy(*key).agg(F.max("_src_id").alias("_known"))
+            new = first.join(known, on=key, how="left").where(F.col("_known").isNull() | (F.col("_known") < F.col("_src_id")))
+            before = known.count()
+        else:
+            new = first.join(table.select(*key), on=key, how="left_anti")
+            before = table.count()
+        if name in SURROGATE:
+            new = resolve_surrogate_ids(new, table.select(*key, SURROGATE[name]), key)
+        new = staged(new.select(*cols), f"new-{name}")
+        new.write.mode("append").parquet(f"{root}/{name}")
+        after = stored(spark, root, name, new.schema).select(*key)
+        stats.append((name, first.count(), built.rejected[name].count(), new.count(),
+                      before if not new.head(1) else (after.distinct() if name == "id_mapping" else after).count()))
+    rejects.write.mode("append").parquet(f"{root}/reject_log")
     return spark.createDataFrame(stats, "target_table string, rows bigint, rejected bigint, written bigint, "
                                         "stored bigint")
 
 
-def stage_active_vault(store: TableStore, vault: DataFrame) -> DataFrame:
-    """The active vault (one token per type and value) written once below the store.
-
-    Every builder of a load looks tokens up; reading this compact copy replaces
-    one filter-and-aggregate of the whole vault per lookup.
-    """
-    path = f"{store.root}/_staging/active_vault"
-    active_tokens(vault).withColumn("status", F.lit(1)).write.mode("overwrite").parquet(path)
-    return store.spark.read.parquet(path)
+def active_vault(vault: DataFrame) -> DataFrame:
+    """The active vault (one token per type and value), written once: every builder of a
+    load looks tokens up in this compact copy."""
+    return staged(active_tokens(vault).withColumn("status", F.lit(1)), "vault")
 
 
-def migrate(spark: SparkSession, src: Sources, store: TableStore, lo=None, hi=None) -> DataFrame:
+def migrate(spark: SparkSession, src: Sources, root: str, lo=None, hi=None) -> DataFrame:
     """Full load, or the partial load of users with ``lo < id <= hi`` and their applications."""
-    vault = stage_active_vault(store, src.vt_token_cache)
-    users = src.market_user
-    if lo is not None:
-        users = users.where(F.col("id") > lo)
-    if hi is not None:
-        users = users.where(F.col("id") <= hi)
+    vault = active_vault(src.vt_token_cache)
+    users = scan_key_range(src.market_user, "id", lo, hi)
     apps = None
     if lo is not None or hi is not None:
         apps = src.market_application.join(users.select(F.col("id").alias("userId")), on="userId", how="left_semi")
         users_scope = users
     else:
         users_scope = None
-    return load(store, build_all(src, vault, users_scope, apps))
+    return load(spark, root, build_all(src, vault, users_scope, apps))
 
 
 def window_keys(src: Sources, start, end) -> dict:
@@ -292,99 +217,87 @@ def window_keys(src: Sources, start, end) -> dict:
     return {"users": users, "card_users": card_users, "apps": apps, "plan_sns": plan_sns, "edge_apps": edge_apps}
 
 
-def window_sync(spark: SparkSession, src: Sources, store: TableStore, start=None, end=None) -> DataFrame:
-    """Rebuild the keys touched in a window, keep the last row per key and upsert
-    every non-key column. Returns source, deduplicated and affected counts per table.
+def window_sync(spark: SparkSession, src: Sources, root: str, out: str, start=None, end=None) -> DataFrame:
+    """Rebuild the keys touched in a window, keep the last row per key and upsert every
+    non-key column. Returns source, deduplicated and affected counts per table.
 
-    Rows with new keys are appended; the table is written as a full version
-    only when stored rows change. The comparison joins the window's rows with
-    the stored keys, so the window side is small and AQE can broadcast it.
+    The tables below ``root`` are read, their next versions are written to the new
+    folder ``out``: Parquet files cannot be changed in place. Only users and applications
+    that the window touches are built.
     """
-    vault = stage_active_vault(store, src.vt_token_cache)
+    vault = active_vault(src.vt_token_cache)
     k = window_keys(src, start, end)
     user = T.build_user(src, vault, accounts=k["users"]).rows
     card_users = T.build_user(src, vault, accounts=k["card_users"]).rows
-    all_users = T.build_user(src, vault).rows
-    pairs = T.application_pairs(src, vault, applications=k["apps"])
-    loan_pairs = T.application_pairs(src, vault).join(
+    owners = src.market_user.join(k["apps"].select(F.col("userId").alias("id")).distinct(), on="id", how="left_semi")
+    numbers = src.core_application.join(k["plan_sns"], on="sn", how="left_semi").select(F.col("ext_sn").alias("applicationNo")).distinct()
+    planned = src.market_application.join(numbers, on="applicationNo", how="left_semi")
+    loan_pairs = T.application_pairs(src, vault, applications=planned).join(
         k["plan_sns"].select(F.col("sn").alias("_core_sn")), on="_core_sn", how="left_semi")
-    plans = T.current_repay_plans(src.repay_plan)
     built = {
         "user": (k["users"], user),
         "user_info": (k["users"], T.build_user_info(src, vault, user).rows),
         "user_bankcard": (k["card_users"], T.build_user_bankcard(src, vault, card_users).rows),
-        "user_product": (k["apps"], T.build_user_product(src, all_users, applications=k["apps"]).rows),
-        "application": (k["apps"], pairs),
-        "loan": (k["plan_sns"], T.loan_rows(loan_pairs, plans)),
+        "user_product": (k["apps"], T.build_user_product(src, T.build_user(src, vault, accounts=owners).rows, applications=k["apps"]).rows),
+        "application": (k["apps"], T.application_pairs(src, vault, applications=k["apps"])),
+        "loan": (k["plan_sns"], T.loan_rows(loan_pairs, T.current_repay_plans(src.repay_plan))),
         "id_mapping": (k["edge_apps"], T.build_id_mapping(src, vault, applications=k["edge_apps"]).rows),
     }
     stats = []
     for name in TABLE_ORDER:
         source_rows, rows = built[name]
-        key = T.TARGET_KEYS[name]
-        cols = OUT_COLUMNS[name]
-        order = FIRST_BY[name]
-        extra = [c for c in order if c not in cols]
-        incoming = rows.select(*cols, *extra)
-        current = store.read(name, rows.select(*cols).schema)
-        update_cols = ["event_time"] if name == "id_mapping" else [c for c in cols if c not in key and c != SURROGATE.get(name)]
-        last = dedupe_ordered(incoming, key, order, keep="last")
-        have = current.select(*key, *[F.col(c).alias(f"_c_{c}") for c in update_cols], F.lit(True).alias("_have"))
-        j = last.join(have, on=key, how="left")
-        differs = F.lit(False)
-        for c in update_cols:
-            differs = differs | ~F.col(c).eqNullSafe(F.col(f"_c_{c}"))
-        added = store.append(name, j.where(F.col("_have").isNull()).select(*cols))
-        changed = j.where(F.col("_have") & differs).count()
-        if changed > 0:
-            base = store.read(name, current.schema)
-            for c in extra:
-                base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
-            store.write(name, upsert(base.select(*incoming.columns), incoming, key, update_cols, order)
-                        .select(*cols))
-        stats.append((name, source_rows.count(), last.count(), added + changed))
+        key, cols, order = T.TARGET_KEYS[name], OUT_COLUMNS[name] + (["_src_id"] if name == "id_mapping" else []), FIRST_BY[name]
+        last = dedupe_ordered(rows.select(*cols, *[c for c in order if c not in cols]), key, order, keep="last").select(*cols)
+        table = stored(spark, root, name, last.schema)
+        if name == "id_mapping":
+            table = dedupe_ordered(table, key, "_src_id", keep="last")
+        if name in SURROGATE:
+            last = resolve_surrogate_ids(last, table.select(*key, SURROGATE[name]), key)
+        last = staged(last.select(*cols), name)
+        values = [c for c in cols if c not in key]
+        have = table.select(*key, F.struct(*values).alias("_have"))
+        differs = last.join(have, on=key, how="left").where(~F.struct(*values).eqNullSafe(F.col("_have")))
+        affected = differs.count()
+        table.join(last.select(*key), on=key, how="left_anti").select(*cols).unionByName(last).write.parquet(f"{out}/{name}")
+        stats.append((name, source_rows.count(), last.count(), affected))
     return spark.createDataFrame(stats, "target_table string, source bigint, deduplicated bigint, affected bigint")
 
 
-def replay_missing(spark: SparkSession, src: Sources, store: TableStore) -> DataFrame:
-    """Insert only the application and loan rows a presence check finds missing,
-    then check again. Each finding is explained when it remains: the source row
-    is not buildable (``no_token`` / ``no_core_sn``) or has no plan (``no_repay_plan``)."""
-    vault = stage_active_vault(store, src.vt_token_cache)
-    app_schema = src.tgt_application.schema
-    loan_schema = src.tgt_loan.schema
-    if not store.versions("application") and store.base("application") is None:
-        store.adopt("application", src.path("tgt_application"))
-    if not store.versions("loan") and store.base("loan") is None:
-        store.adopt("loan", src.path("tgt_loan"))
-    app_t = store.read("application", app_schema)
-    loan_t = store.read("loan", loan_schema)
-    before = K.validate_application_presence(src.market_application, src.core_application, app_t, loan_t).persist()
-    missing_apps = src.market_application.join(
-        before.where(F.col("finding") == "missing_application").select(F.col("source_id").alias("id")),
-        on="id", how="left_semi")
-    missing_loans = src.market_application.join(
-        before.where(F.col("finding") == "missing_loan").select(F.col("source_id").alias("id")),
-        on="id", how="left_semi")
-    new_apps = T.build_application(src, vault, applications=missing_apps).rows
-    pairs_for_loans = T.application_pairs(src, vault, applications=missing_loans.unionByName(missing_apps))
-    new_loans = T.build_loan(src, pairs_for_loans).rows
-    for name, table, rows, key, order in (
-            ("application", app_t, new_apps.select(*app_schema.fieldNames()), T.TARGET_KEYS["application"],
-             ["mobile", "group_user_id", "sn"]),
-            ("loan", loan_t, new_loans.select(*loan_schema.fieldNames()), T.TARGET_KEYS["loan"], ["application_no"])):
-        store.append(name, rows_to_insert(table, rows, key, order))
-    app_after = store.read("application", app_schema)
-    loan_after = store.read("loan", loan_schema)
-    after = K.validate_application_presence(src.market_application, src.core_application, app_after, loan_after)
+def replay_missing(spark: SparkSession, src: Sources, root: str) -> DataFrame:
+    """Build only the application and loan rows that a presence check finds missing, add
+    them to the tables below ``root``, which hold what the stored targets lack, and check again.
+
+    Each finding that remains is explained: the source row is not buildable (``no_token``,
+    ``no_core_sn``) or has no plan (``no_repay_plan``).
+    """
+    vault = active_vault(src.vt_token_cache)
+    targets = {"application": src.tgt_application, "loan": src.tgt_loan}
+
+    def present(name: str) -> DataFrame:
+        return targets[name].unionByName(stored(spark, root, name, targets[name].schema))
+
+    def check() -> DataFrame:
+        return staged(K.validate_application_presence(src.market_application, src.core_application, present("application"), present("loan")), "presence")
+
+    def source_rows(found: DataFrame) -> DataFrame:
+        return src.market_application.join(found.select(F.col("source_id").alias("id")).distinct(), on="id", how="left_semi")
+
+    before = check()
+    new = {
+        "application": T.build_application(src, vault, applications=source_rows(before.where(F.col("finding") == "missing_application"))).rows,
+        "loan": T.build_loan(src, T.application_pairs(src, vault, applications=source_rows(before))).rows,
+    }
+    for name, rows in new.items():
+        schema, key = targets[name].schema, T.TARGET_KEYS[name]
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]).join(present(name).select(*key), on=key, how="left_anti")
+        staged(rows, f"new-{name}").write.mode("append").parquet(f"{root}/{name}")
     facts = T.application_facts(src, vault).select(F.col("id").alias("source_id"), "reason")
-    remaining = after.join(facts, on="source_id", how="left")
+    remaining = check().join(facts, on="source_id", how="left")
     b = before.groupBy("finding").agg(F.count(F.lit(1)).alias("missing_before"))
     a = remaining.groupBy("finding").agg(
         F.count(F.lit(1)).alias("missing_after"),
         F.count_if(F.col("reason").isin("no_mobile_token", "no_bank_token", "no_id_token")).alias("no_token"),
         F.count_if(F.col("reason").isin("eligible", "no_ad_token")).alias("no_repay_plan"))
     out = b.join(a, on="finding", how="left").fillna(0, ["missing_after", "no_token", "no_repay_plan"])
-    before.unpersist()
     return out.select("finding", "missing_before", (F.col("missing_before") - F.col("missing_after")).alias("replayed"),
                       "missing_after", "no_token", "no_repay_plan")

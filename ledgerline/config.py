@@ -88,6 +88,7 @@ VT_GAID = "gaid_idfa"
 VT_BANK = "bank_account"
 VT_ID_NUMBER = "id_number"
 VT_ID2 = "id2"
+VT_EMAIL = "email"
 
 # Surrogate id layout: milliseconds since this epoch, then node and sequence bits.
 SURROGATE_EPOCH_MS = 1577836800000
@@ -98,22 +99,3 @@ SURROGATE_SEQUENCE_BITS = 12
 BATCH = "batch"
 RECONCILE = "reconcile"
 STREAM = "stream"
-
-
-@dataclass(frozen=True)
-class Settings:
-    """Run-level settings; defaults reproduce the production conventions."""
-
-    excluded_tenants: tuple = EXCLUDED_TENANTS
-    placeholder_created_ms: int = PLACEHOLDER_CREATED_MS
-    key_prefix: str = KEY_PREFIX
-    dial_code: str = DIAL_CODE
-    long_number_min: int = LONG_NUMBER_MIN
-    calculator_versions: tuple = CALCULATOR_VERSIONS
-    scheme_id: str = SCHEME_ID
-    loan_paid_time_factor: int = LOAN_PAID_TIME_FACTOR
-    tokenize: bool = True
-    extra: dict = field(default_factory=dict)
-
-
-DEFAULT = Settings()

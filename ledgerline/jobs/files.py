@@ -4,6 +4,7 @@ and the vault extension."""
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from ledgerline.plans import specs as S
 from ledgerline.session import work_dir
 from ledgerline.sources.plan_files import read_plan, write_plan
 
-# Key of the offline token provider used when no vault client is configured.
-OFFLINE_PROVIDER_KEY = "offline-provider"
-
 
 def plan_roundtrip(spark: SparkSession, root: str, plan_date: str | None = None) -> DataFrame:
     """Save the loan reconcile plan as dated JSON files and reload it for a later apply run."""
@@ -32,16 +30,18 @@ def plan_roundtrip(spark: SparkSession, root: str, plan_date: str | None = None)
     return read_plan(spark, path, plan.schema, plan_date)
 
 
-def extend_vault(spark: SparkSession, root: str, key: str = OFFLINE_PROVIDER_KEY) -> DataFrame:
-    """New vault rows for account phones, profile id numbers and bank accounts, and
-    account credential numbers, that have no active token."""
-    src = open_sources(spark, root)
-    phones = src.market_user.select(F.lit(config.VT_MOBILE).alias("vt_type"),
-                                    C.normalize_phone("mobile").alias("raw_value"))
-    creds = src.market_user.select(F.lit(config.VT_ID2).alias("vt_type"), F.col("credentialNo").alias("raw_value"))
+def extend_vault(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """New vault rows for phones, emails, credential and id numbers and bank accounts that
+    have no active token. The extended vault and the values without an answer lie in the run's work folder.
+
+    Tokens come from a keyed hash. Without ``key``, a random one serves this run alone, so
+    that nobody can compute a value's token again.
+    """
+    src, path = open_sources(spark, root), work_dir(spark, "extended-vault")
     latest = T.latest_profiles(src.user_data)
-    ids = latest.select(F.lit(config.VT_ID_NUMBER).alias("vt_type"), F.col("bvn").alias("raw_value"))
-    banks = latest.select(F.lit(config.VT_BANK).alias("vt_type"), F.col("bankAccount").alias("raw_value"))
-    values = values_to_tokenize([phones, creds, ids, banks])
-    new, _ = _extend(values, src.vt_token_cache, KeyedHashProvider(key))
+    wanted = [(src.market_user, config.VT_MOBILE, C.normalize_phone("mobile")), (src.market_user, config.VT_ID2, F.col("credentialNo")),
+              (latest, config.VT_EMAIL, F.col("email")), (latest, config.VT_ID_NUMBER, F.col("bvn")), (latest, config.VT_BANK, F.col("bankAccount"))]
+    values = values_to_tokenize([t.select(F.lit(kind).alias("vt_type"), value.alias("raw_value")) for t, kind, value in wanted])
+    new, unanswered = _extend(values, src.vt_token_cache, KeyedHashProvider(key or secrets.token_hex(32)), path)
+    unanswered.write.parquet(f"{path}/unanswered")
     return new

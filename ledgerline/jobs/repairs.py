@@ -18,11 +18,13 @@ from ledgerline.jobs.common import open_sources
 from ledgerline.functions import columns as C
 from ledgerline.jobs.sqlparts import app_no, middle, suffix
 from ledgerline.plans import runs as R
+from ledgerline.plans import specs as S
 from ledgerline.repair import keys as RK
 from ledgerline.repair import loans as RL
 from ledgerline.repair.sequence import run_repairs
 from ledgerline.session import work_dir
 from ledgerline.sources import journals as J
+from ledgerline.sources.plan_files import export_sql_patch, update_statements
 
 APP_KEY = ["mobile", "group_user_id", "sn"]
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
@@ -404,12 +406,17 @@ def resolve_duplicate_loans(spark: SparkSession, root: str, dry_run: bool = Fals
                         {"loan_no": "loan_no"}, "decision", dry_run)
 
 
-def recover_missing_loans(spark: SparkSession, root: str) -> DataFrame:
+def recover_missing_loans(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
     """Relink or insert loans for the audit's ``missing_loan`` applications."""
-    src = open_sources(spark, root)
+    src, path = open_sources(spark, root), work_dir(spark, "recover-missing")
     plans = T.current_repay_plans(src.repay_plan)
-    return RL.recover_missing_loans(_audit(src), src.tgt_application, src.tgt_loan, src.core_application,
-                                    plans, src.market_application)
+    found = RL.recover_missing_loans(_audit(src), src.tgt_application, src.tgt_loan, src.core_application,
+                                     plans, src.market_application)
+    found.write.parquet(f"{path}/outcomes")
+    saved = spark.read.schema(found.schema).parquet(f"{path}/outcomes")
+    plan = RL.recovery_plan(saved, src.tgt_application, src.tgt_loan, src.core_application, plans, src.market_application)
+    R.carry_out(src.tgt_loan, plan, S.LOAN, path, str(today_utc()), dry_run)
+    return saved
 
 
 def resync_stale_loans(spark: SparkSession, root: str, due_before=None, status: int = 20) -> DataFrame:
@@ -418,3 +425,25 @@ def resync_stale_loans(spark: SparkSession, root: str, due_before=None, status:
     plans = T.current_repay_plans(src.repay_plan)
     return RL.resync_stale_loans(src.tgt_loan, src.tgt_application, src.core_application, plans,
                                  src.market_application, due_before or today_utc(), status)
+
+
+def export_repair_patch(spark: SparkSession, root: str, due_before: str = "2026-07-05", batch_size: int = 50) -> DataFrame:
+    """Loan number and application status repairs as SQL scripts, for targets that Spark
+    must not write to: every statement with its place. The scripts lie in the run's work folder."""
+    src, path = open_sources(spark, root), work_dir(spark, "repair-patch")
+    renamed = RK.rekey_from_issues(_audit(src), src.tgt_loan).where(F.col("action") == "rename")
+    copied = RK.propagate_loan_status(src.tgt_application, src.tgt_loan, due_before)
+    patches = {
+        "loan_no": update_statements(renamed, "loan", LOAN_KEY, {"loan_no": "new_loan_no"}, {"loan_no": "old_loan_no"}),
+        "status": update_statements(copied, "application", APP_KEY, {"status": "new_status"}, {"status": "old_status"}),
+    }
+    numbered = [export_sql_patch(rows, f"{path}/{name}", batch_size).select(F.lit(name).alias("patch"), "*") for name, rows in patches.items()]
+    return numbered[0].unionByName(numbered[1]).select("patch", "statement_no", "transaction_no", "statement")
+
+
+def repair_audited_loans(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
+    """Audit the loans of disbursed applications, recover missing loans, correct wrong
+    numbers, and audit again: every application with an issue before or after, and what was changed."""
+    src = open_sources(spark, root)
+    return RL.repair_audited(src.tgt_application, src.tgt_loan, src.core_application, T.current_repay_plans(src.repay_plan),
+                             src.market_application, work_dir(spark, "repair-audited"), str(today_utc()), dry_run)

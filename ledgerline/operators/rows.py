@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import work_dir
+
 
 def _cols(xs) -> list:
     if isinstance(xs, (str, Column)):
@@ -103,3 +105,21 @@ def count_per_key(df: DataFrame, key, name: str) -> DataFrame:
     key = [key] if isinstance(key, str) else list(key)
     counts = df.groupBy(*[F.col(k).alias(f"_g_{k}") for k in key]).agg(F.count(F.lit(1)).alias(name))
     return df.join(counts, _null_safe_on(df, counts, key), "left").drop(*[f"_g_{k}" for k in key])
+
+
+def number_rows(df: DataFrame, order, name: str = "row_no", partitions: int | None = None) -> DataFrame:
+    """Number all rows from 1 in the given order, without sorting them in one task.
+
+    The rows are written in ranges of ``order``, whose limits Spark takes from the data, to
+    the shared work folder; a range's first number follows from the sizes of those before it. Rows
+    that tie are numbered in any order.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "numbered")
+    ranges = df.repartitionByRange(partitions, *_cols(order)) if partitions else df.repartitionByRange(*_cols(order))
+    numbered = ranges.sortWithinPartitions(*_cols(order)).withColumn("_id", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    rows = spark.read.schema(numbered.schema).parquet(path).withColumn("_part", F.shiftright("_id", 33))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    number = F.col("_before") + F.col("_id") - F.shiftleft("_part", 33) + 1
+    return rows.join(before, on="_part").withColumn(name, number).drop("_part", "_id", "_before")

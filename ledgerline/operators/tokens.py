@@ -58,13 +58,6 @@ def lookup_tokens(df: DataFrame, row_key: list, vault: DataFrame, specs: dict) -
     return df.join(found, on=row_key, how="left")
 
 
-def has_token(df: DataFrame, value: Column | str, vault: DataFrame, vt_type: str,
-              out: str) -> DataFrame:
-    """Like ``lookup_token`` but adds only a boolean hit flag."""
-    t = f"_tok_{out}"
-    return lookup_token(df, value, vault, vt_type, t).withColumn(out, F.col(t).isNotNull()).drop(t)
-
-
 def tokenize_ranked(entries: DataFrame, phone: str, vault: DataFrame, entry_key: list,
                           out: str = "token") -> DataFrame:
     """First token over a phone's ordered spellings, trying ``mobile`` then

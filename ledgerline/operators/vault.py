@@ -58,12 +58,20 @@ def _ship_by_value(provider) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def extend_vault(values: DataFrame, vault: DataFrame, provider) -> DataFrame:
-    """``(new rows, empty answers)`` for values that have no active token yet; an
-    empty answer from the provider is an error the caller reports."""
+def extend_vault(values: DataFrame, vault: DataFrame, provider, path: str) -> tuple[DataFrame, DataFrame]:
+    """Request tokens for values that have no active one, and add them to the vault.
+
+    Returns the vault rows added and the values that got an empty answer. Below the new folder
+    ``path``, ``answers`` is the record of all requests, written once, so that no later step asks
+    again, and ``vault`` is the extended vault.
+    """
+    spark = values.sparkSession
     _ship_by_value(provider)
     known = active_tokens(vault).select("vt_type", "raw_value")
     missing = values.join(known, on=["vt_type", "raw_value"], how="left_anti")
-    new = missing.mapInPandas(provider, VAULT_SCHEMA)
-    empty = new.where((F.col("token").isNull()) | (F.col("token") == ""))
-    return new.where(F.col("token").isNotNull() & (F.col("token") != "")), empty
+    missing.mapInPandas(provider, VAULT_SCHEMA).write.parquet(f"{path}/answers")
+    answers = spark.read.schema(VAULT_SCHEMA).parquet(f"{path}/answers")
+    empty = F.coalesce(F.trim("token"), F.lit("")) == ""
+    new = answers.where(~empty)
+    vault.select(*new.columns).unionByName(new).write.parquet(f"{path}/vault")
+    return new, answers.where(empty).select("vt_type", "raw_value")

@@ -3,16 +3,19 @@ audit found missing, and the re-sync of stale open loans."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import config
+from ledgerline.audit.checks import audit_disbursed_loans, audited_applications
 from ledgerline.builders import targets as T
 from ledgerline.functions import columns as C
-from ledgerline.functions.columns import one
+from ledgerline.functions.columns import null_str, one
+from ledgerline.plans import runs as R
 from ledgerline.plans import specs as S
-from ledgerline.plans.core import differing_columns
-from ledgerline.repair.keys import loan_number_holders
+from ledgerline.plans.core import differing_columns, reconcile_plan
+from ledgerline.repair.keys import loan_number_holders, rekey_from_issues
+from ledgerline.sources.plan_files import write_findings
 
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
 
@@ -61,10 +64,80 @@ def recover_missing_loans(issues: DataFrame, app: DataFrame, loan: DataFrame, co
     return j.select("application_no", outcome.alias("outcome"), loan_no.alias("loan_no")).dropDuplicates(["application_no"])
 
 
-def recovered_loan_rows(outcomes: DataFrame, market: DataFrame, core: DataFrame, plans: DataFrame) -> DataFrame:
-    """Rows to insert for the ``insert`` outcomes, built like ``build_loan``."""
-    ins = outcomes.where(F.col("outcome") == "insert").select("application_no")
-    return _source_loans_for_numbers(ins, market, core, plans).select(*T.LOAN_COLUMNS)
+def recovered_loan_rows(applications: DataFrame, market: DataFrame, core: DataFrame, plans: DataFrame) -> DataFrame:
+    """A loan for each ``application_no``, built like ``build_loan`` from the current plan
+    of the smallest core sn of its market number. Of applications with one loan number, the smallest gets it."""
+    numbers = core.groupBy(F.col("ext_sn").alias("_suffix")).agg(F.min("sn").alias("_core_sn"))
+    paid = market.groupBy(F.col("applicationNo").alias("_suffix")).agg(
+        F.max_by(F.struct("paidTime", "disburseTime", "id"), "id").alias("_m"))
+    a = applications.select("application_no", C.key_suffix("application_no").alias("_suffix")).distinct()
+    a = a.join(numbers, on="_suffix").join(paid, on="_suffix", how="left")
+    a = a.select("application_no", "_core_sn", F.col("_m.paidTime").alias("_paid_raw"), F.col("_m.disburseTime").alias("_disburse_raw"),
+                 F.col("_m.id").alias("_source_id"), F.lit(0).alias("_core_id"))
+    return T.dedupe_ordered(T.loan_rows(a, plans), "loan_no", "application_no").select(*T.LOAN_COLUMNS)
+
+
+def recovery_plan(outcomes: DataFrame, app: DataFrame, loan: DataFrame, core: DataFrame, plans: DataFrame,
+                  market: DataFrame) -> DataFrame:
+    """The relinks and inserts that follow from :func:`recover_missing_loans`.
+
+    A loan under an audited application stays there. Of several loans that fit, the one with
+    the smallest key moves; of several applications that want one loan, the smallest gets it.
+    """
+    free = loan.join(audited_applications(app), on="application_no", how="left_anti").select(*LOAN_KEY, "loan_no")
+    wanted = outcomes.where(F.col("outcome").isin("relink_expected", "relink_suffix")).select(
+        F.col("application_no").alias("new_application_no"), "outcome", "loan_no", C.key_suffix("application_no").alias("_suffix"))
+    fits = (F.col("outcome") == "relink_expected") | (C.key_suffix("application_no") == F.col("_suffix"))
+    moves = free.join(wanted, on="loan_no").where(fits)
+    moves = T.dedupe_ordered(moves, "new_application_no", LOAN_KEY)
+    moves = T.dedupe_ordered(moves, LOAN_KEY, "new_application_no").withColumn("action", F.lit("update"))
+    values = {"application_no": "new_application_no"}
+    new = recovered_loan_rows(outcomes.where(F.col("outcome") == "insert"), market, core, plans)
+    return R.value_plan(loan, moves, S.LOAN, values).unionByName(reconcile_plan(new, loan, S.LOAN).where(F.col("action") == "insert"))
+
+
+def repair_audited(app: DataFrame, loan: DataFrame, core: DataFrame, plans: DataFrame, market: DataFrame,
+                   path: str, date: str, dry_run: bool = False) -> DataFrame:
+    """Audit, recover missing loans, audit, correct wrong loan numbers, audit.
+
+    Returns every application number with an issue in any audit: the issue in the first and the last
+    one, and how it last gained or changed a loan. The new folder ``path`` holds the plans and
+    journals of both repairs, and the issues of the audits with CSV copies.
+    """
+    spark = loan.sparkSession
+
+    def audit(table: DataFrame, name: str) -> DataFrame:
+        audit_disbursed_loans(app, table, core).write.parquet(f"{path}/{name}/issues")
+        issues = spark.read.parquet(f"{path}/{name}/issues")
+        write_findings([issues], f"{path}/{name}/csv")
+        issues.groupBy("issue").agg(F.count(one()).alias("rows")).write.parquet(f"{path}/{name}/counts")
+        return issues
+
+    def changed(name: str, how: Column, order: int) -> DataFrame:
+        done = spark.read.parquet(f"{path}/{name}/plan")
+        return done.select(F.col("after.application_no").alias("application_no"), F.struct(F.lit(order).alias("order"), how.alias("change")).alias("last"))
+
+    first = audit(loan, "first-audit")
+    outcomes = recover_missing_loans(first, app, loan, core, plans, market)
+    loan = R.carry_out(loan, recovery_plan(outcomes, app, loan, core, plans, market), S.LOAN, f"{path}/recovery", date, dry_run)
+    second = audit(loan, "second-audit")
+    wrong = rekey_from_issues(second, loan).where(F.col("action") == "rename")
+    wrong = T.dedupe_ordered(wrong, "new_loan_no", LOAN_KEY).withColumn("action", F.lit("update"))
+    spec = R.value_spec("loan", LOAN_KEY, {"loan_no": "new_loan_no"})
+    loan = R.carry_out(loan, R.value_plan(loan, wrong, spec, {"loan_no": "new_loan_no"}), spec, f"{path}/renames", date, dry_run)
+    last = audit(loan, "last-audit")
+
+    changes = changed("recovery", F.when(F.col("action") == "insert", F.lit("inserted")).otherwise(F.lit("relinked")), 1) \
+        .unionByName(changed("renames", F.lit("renamed"), 2)).groupBy("application_no").agg(F.max("last").alias("last"))
+    if dry_run:
+        changes = changes.limit(0)
+    issues = first.select("application_no", F.col("issue").alias("before"), null_str().alias("after")) \
+        .unionByName(second.select("application_no", null_str().alias("before"), null_str().alias("after"))) \
+        .unionByName(last.select("application_no", null_str().alias("before"), F.col("issue").alias("after")))
+    found = issues.groupBy("application_no").agg(F.min("before").alias("issue_before"), F.min("after").alias("issue_after"))
+    orphan = F.coalesce("issue_after", "issue_before") == "orphan_loan"
+    change = F.when(F.coalesce(orphan, F.lit(False)), F.lit("none")).otherwise(F.coalesce("last.change", F.lit("none")))
+    return found.join(changes, on="application_no", how="left").select("application_no", "issue_before", change.alias("change"), "issue_after")
 
 
 def resync_stale_loans(loan: DataFrame, app: DataFrame, core: DataFrame, plans: DataFrame,

@@ -3,10 +3,12 @@ SQL patch scripts rendered from a plan, and CSV findings reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.operators.rows import number_rows
+
 
 def write_plan(plan: DataFrame, path: str, plan_date: str, fmt: str = "json") -> str:
     """Save a plan below ``path`` as the new folder ``plan_date=<date>`` (JSON lines or Parquet).
@@ -28,34 +30,41 @@ def read_plan(spark: SparkSession, path: str, schema: StructType, plan_date: str
     return df.where(F.col("plan_date") == plan_date).drop("plan_date")
 
 
-def _sql_literal(c):
-    s = c.cast("string")
-    return F.when(s.isNull(), F.lit("NULL")).otherwise(
-        F.concat(F.lit("'"), F.replace(F.replace(s, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("''")), F.lit("'")))
+def sql_text(c: Column) -> Column:
+    """A value as SQL text: ``'`` and ``\\`` are doubled, numbers stay bare, NULL is ``NULL``."""
+    quoted = F.concat(F.lit("'"), F.replace(F.replace(c.cast("string"), F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("''")), F.lit("'"))
+    return F.coalesce(F.when(F.typeof(c) == "string", quoted).otherwise(c.cast("string")), F.lit("NULL"))
+
+
+def update_statements(changes: DataFrame, table: str, key: list, values: dict, guards: dict) -> DataFrame:
+    """One guarded ``UPDATE`` per change (column ``statement``).
+
+    ``values`` and ``guards`` map columns of the table to the columns of ``changes`` with the new
+    and the old value. As a statement requires the old value, running it twice changes nothing more.
+    """
+    def equal(column: str, value: str) -> Column:
+        return F.concat(F.lit(f"{column}="), sql_text(F.col(value)))
+
+    sets = F.concat_ws(", ", *[equal(c, v) for c, v in values.items()])
+    old = [F.when(F.col(v).isNull(), F.lit(f"{c} IS NULL")).otherwise(equal(c, v)) for c, v in guards.items()]
+    where = F.concat_ws(" AND ", *[equal(k, k) for k in key], *old)
+    return changes.select(F.concat(F.lit(f"UPDATE {table} SET "), sets, F.lit(" WHERE "), where).alias("statement"))
 
 
-def export_sql_patch(changes: DataFrame, table: str, key: list, set_cols: dict, guard_cols: dict | None = None,
-                     batch_size: int = 500) -> DataFrame:
-    """Render changes as guarded ``UPDATE`` statements grouped into transactions.
+def export_sql_patch(statements: DataFrame, path: str, batch_size: int = 500) -> DataFrame:
+    """Write statements in code point order as a script of small transactions to the new folder ``path``.
 
-    ``set_cols`` maps target column -> changes column, ``guard_cols`` target column
-    -> changes column holding the old value. Returns one text row per transaction;
-    each transaction holds at most ``batch_size`` statements.
+    Returns each statement with its ``statement_no`` and ``transaction_no``, both from 1. A transaction
+    holds ``batch_size`` statements, the last one fewer. The script's files are to be run in order of their names.
     """
-    guard_cols = guard_cols or {}
-    sets = F.concat_ws(", ", *[F.concat(F.lit(f"`{t}` = "), _sql_literal(F.col(v))) for t, v in set_cols.items()])
-    conds = [F.concat(F.lit(f"`{k}` = "), _sql_literal(F.col(k))) for k in key]
-    conds += [F.concat(F.lit(f"`{t}` <=> "), _sql_literal(F.col(v))) for t, v in guard_cols.items()]
-    stmt = F.concat(F.lit(f"UPDATE `{table}` SET "), sets, F.lit(" WHERE "), F.concat_ws(" AND ", *conds), F.lit(";"))
-    ranked = changes.select(*key, stmt.alias("stmt"), F.xxhash64(*[F.col(k) for k in key]).alias("_h"))
-    ranked = ranked.withColumn("_bucket", F.pmod("_h", F.lit(1 << 16)))
-    ranked = ranked.withColumn("_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)))
-    ranked = ranked.withColumn("batch_no", F.concat_ws("-", F.col("_bucket").cast("string"),
-                                                       F.floor((F.col("_n") - 1) / batch_size).cast("string")))
-    grouped = ranked.groupBy("batch_no").agg(F.array_sort(F.collect_list(F.struct(*key, "stmt"))).alias("_s"))
-    return grouped.select("batch_no", F.concat(F.lit("START TRANSACTION;\n"),
-                                               F.array_join(F.transform("_s", lambda x: x["stmt"]), "\n"),
-                                               F.lit("\nCOMMIT;")).alias("value"))
+    numbered = number_rows(statements, "statement", "statement_no")
+    batch = F.floor((F.col("statement_no") - 1) / batch_size)
+    numbered = numbered.select("statement_no", (batch + 1).alias("transaction_no"), "statement")
+    grouped = numbered.groupBy("transaction_no").agg(F.array_sort(F.collect_list(F.struct("statement_no", "statement"))).alias("all"))
+    text = F.array_join(F.transform("all", lambda s: F.concat(s["statement"], F.lit(";"))), "\n")
+    script = grouped.select("transaction_no", F.concat(F.lit("START TRANSACTION;\n"), text, F.lit("\nCOMMIT;")).alias("value"))
+    script.repartitionByRange("transaction_no").sortWithinPartitions("transaction_no").select("value").write.text(path)
+    return numbered
 
 
 def write_findings(findings: list, path: str, limit: int | None = None) -> DataFrame:

@@ -91,17 +91,15 @@ def hash_shard(key: Column | str, n: int) -> Column:
     return F.pmod(F.crc32(k.cast("string")), F.lit(n))
 
 
-def scan_hash_shards(df: DataFrame, key: str, n: int, shards=None) -> DataFrame:
-    """Tag rows with their CRC32 shard and optionally keep only ``shards``."""
-    out = df.withColumn("shard", hash_shard(key, n))
-    if shards is not None:
-        out = out.where(F.col("shard").isin(list(shards)))
-    return out
-
-
-def jdbc_key_range(spark: SparkSession, url: str, table: str, key: str, lo: int, hi: int,
-                   parts: int, properties: dict | None = None) -> DataFrame:
-    """Parallel JDBC extract of ``lo < key <= hi``; the bounds only split, ``where`` filters."""
-    df = spark.read.jdbc(url, table, column=key, lowerBound=lo, upperBound=hi,
-                         numPartitions=parts, properties=properties or {})
-    return scan_key_range(df, key, lo, hi)
+def write_hash_shards(df: DataFrame, path: str, key: str, n: int) -> None:
+    """Lay a table out by the CRC32 shard of a key, one folder per shard, in the new folder ``path``.
+
+    Several jobs can then each read their shards and no others.
+    """
+    df.withColumn("shard", hash_shard(key, n)).write.partitionBy("shard").parquet(path)
+
+
+def read_hash_shards(spark: SparkSession, path: str, shards: list) -> DataFrame:
+    """Rows of the given shards; the files of others are not opened."""
+    wanted = [f"{path}/shard={k}" for k in shards]
+    return spark.read.option("basePath", path).parquet(*wanted)

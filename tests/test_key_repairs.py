@@ -42,7 +42,7 @@ def test_wrong_deletes_have_one_outcome_each(spark):
     records = [(f"2026-01-01 00:00:0{n}", "relink", "delete_dup", f"L{n}", f"bad-{n}", f"good-{n}", str(n)) for n in range(1, 8)]
     records.append(("2025-01-01 00:00:00", "relink", "delete_dup", "L1", "bad-1", "good-old", "1"))
     columns = ["ts", "layout", "action", "loan_no", "bad_application_no", "good_application_no", "market_no"]
-    journal = spark.createDataFrame([(*r, "file") for r in records], [*columns, "source_file"])
+    journal = spark.createDataFrame([(*r, "file", k, k) for k, r in enumerate(records)], [*columns, "source_file", "line_no", "line_id"])
     found = {r.loan_no: (r.outcome, r.renumbered_loan_no, r.in_market) for r in J.recover_wrong_deletes(loans, market, journal).collect()}
     assert found == {
         "L1": ("already_ok", None, True), "L2": ("fix_app_no", None, False), "L3": ("fix_loan_no", "X3", True),

@@ -15,38 +15,49 @@ from ledgerline.jobs.common import open_sources
 from conftest import data_dir
 
 
-def _stored(store: M.TableStore, name: str, schema) -> list:
-    """Stored rows; bank card ids encode the load time, so cards compare without them."""
-    df = store.read(name, schema)
+def _stored(spark, root: str, name: str) -> list:
+    """Stored rows; bank card ids depend on the time of the load, so cards compare without them."""
+    df = spark.read.parquet(f"{root}/{name}")
     if name == "user_bankcard":
         assert df.select("id").distinct().count() == df.count()
         df = df.drop("id")
+    if name == "id_mapping":
+        df = M.current_edges(df)
+    keys = df.groupBy(*T.TARGET_KEYS[name]).count().where(F.col("count") > 1)
+    assert keys.count() == 0, name
     return sorted(map(repr, map(tuple, df.collect())))
 
 
 def test_loads_are_replay_safe_and_partial_then_full_equals_full(spark):
     src = open_sources(spark, data_dir("sf0.001"))
     root = tempfile.mkdtemp(prefix="ledgerline-loads-", dir="/tmp")
-    full = M.TableStore(spark, os.path.join(root, "full"))
+    full, parts = os.path.join(root, "full"), os.path.join(root, "parts")
     first = {r.target_table: r for r in M.migrate(spark, src, full).collect()}
     assert all(first[t].written == first[t].stored for t in M.TABLE_ORDER)
     again = {r.target_table: r for r in M.migrate(spark, src, full).collect()}
     assert all(again[t].written == 0 and again[t].stored == first[t].stored for t in M.TABLE_ORDER)
 
     ids = sorted(r.id for r in src.market_user.select("id").collect())
-    staged = M.TableStore(spark, os.path.join(root, "staged"))
-    M.migrate(spark, src, staged, lo=None, hi=ids[len(ids) // 2])
-    M.migrate(spark, src, staged)
+    M.migrate(spark, src, parts, lo=ids[len(ids) // 2])
+    M.migrate(spark, src, parts, hi=ids[len(ids) // 2])
+    M.migrate(spark, src, parts)
     for name in M.TABLE_ORDER:
-        schema = spark.read.parquet(f"{full.root}/{name}/a=1").schema
-        assert _stored(staged, name, schema) == _stored(full, name, schema), name
-        keys = staged.read(name, schema).groupBy(*T.TARGET_KEYS[name]).count().where(F.col("count") > 1)
-        assert keys.count() == 0, name
+        assert _stored(spark, parts, name) == _stored(spark, full, name), name
 
 
 def test_second_window_sync_changes_nothing(spark):
     src = open_sources(spark, data_dir("sf0.001"))
-    store = M.TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="ledgerline-loads-", dir="/tmp"), "window"))
-    first = {r.target_table: r.affected for r in M.window_sync(spark, src, store).collect()}
-    again = {r.target_table: r.affected for r in M.window_sync(spark, src, store).collect()}
+    root = tempfile.mkdtemp(prefix="ledgerline-loads-", dir="/tmp")
+    first = {r.target_table: r.affected for r in M.window_sync(spark, src, f"{root}/0", f"{root}/1").collect()}
+    again = {r.target_table: r.affected for r in M.window_sync(spark, src, f"{root}/1", f"{root}/2").collect()}
     assert first["user_bankcard"] > 0 and not any(again.values())
+
+
+def test_only_missing_rows_are_replayed(spark):
+    src = open_sources(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="ledgerline-loads-", dir="/tmp")
+    first = {r.finding: r for r in M.replay_missing(spark, src, root).collect()}
+    assert first["missing_application"].replayed > 0
+    assert all(r.missing_after == r.no_token + r.no_repay_plan for r in first.values())
+    again = M.replay_missing(spark, src, root).collect()
+    assert all(r.replayed == 0 for r in again)

@@ -3,16 +3,19 @@ over small rows built in each test (NULL keys, repeats and ties included)."""
 
 from __future__ import annotations
 
-import os
 import tempfile
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.builders.migrate import TableStore
+from ledgerline.builders.migrate import current_edges, stored
 from ledgerline.operators import joins as J
 from ledgerline.operators.merge import insert_ignore, quarantine_rows, rows_to_insert, upsert
+from ledgerline.operators.rows import number_rows
+from ledgerline.operators.surrogate import resolve_surrogate_ids
 from ledgerline.repair.keys import backfill_constants
+from ledgerline.sources.tables import read_hash_shards, scan_key_range, scan_time_range, write_hash_shards
 from ledgerline.streaming.sync import lookup_current, route_triggers
 
 
@@ -142,34 +145,48 @@ def test_insert_ignore_and_upsert_are_idempotent(spark):
     assert _rows(upsert(up, rows, ["k"], ["v"], ["o"]), "k", "v") == _rows(up, "k", "v")
 
 
-def test_table_store_appends_parts_and_full_versions(spark):
+def test_tables_grow_by_appending(spark):
     root = tempfile.mkdtemp(prefix="ledgerline-store-", dir="/tmp")
-    store = TableStore(spark, os.path.join(root, "targets"))
-    schema = "k long, v string"
-    assert store.read("t", schema).count() == 0
-    assert store.append("t", spark.createDataFrame([(1, "a"), (2, "b")], schema)) == 2
-    assert store.append("t", spark.createDataFrame([(3, "c")], schema)) == 1
-    assert _rows(store.read("t", schema), "k", "v") == [(1, "a"), (2, "b"), (3, "c")]
-    store.write("t", spark.createDataFrame([(9, "z")], schema))
-    store.append("t", spark.createDataFrame([(10, "y")], schema))
-    assert _rows(store.read("t", schema), "k", "v") == [(9, "z"), (10, "y")]
-    assert [k for _, k in store.parts("t")] == ["a", "a", "v", "a"]
-
-
-def test_table_store_adopts_a_table_without_copying(spark):
-    root = tempfile.mkdtemp(prefix="ledgerline-store-", dir="/tmp")
-    schema = "k long, v string"
-    existing = os.path.join(root, "existing")
-    spark.createDataFrame([(1, "a"), (2, "b")], schema).write.parquet(existing)
-    store = TableStore(spark, os.path.join(root, "targets"))
-    assert store.base("t") is None
-    store.adopt("t", existing)
-    assert store.base("t") == existing
-    assert store.append("t", spark.createDataFrame([(3, "c")], schema)) == 1
-    assert _rows(store.read("t", schema), "k", "v") == [(1, "a"), (2, "b"), (3, "c")]
-    assert spark.read.parquet(existing).count() == 2
-    store.write("t", spark.createDataFrame([(9, "z")], schema))
-    assert _rows(store.read("t", schema), "k", "v") == [(9, "z")]
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    assert stored(spark, root, "t", rows.schema).count() == 0
+    rows.write.mode("append").parquet(f"{root}/t")
+    spark.createDataFrame([(3, "c")], rows.schema).write.mode("append").parquet(f"{root}/t")
+    assert _rows(stored(spark, root, "t", rows.schema), "k", "v") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_edges_take_the_time_of_the_highest_application(spark):
+    rows = [("a", 1, "m", "x", 50, 7), ("a", 1, "m", "x", 10, 9), ("a", 1, "m", "x", 99, 8), ("b", 1, "m", "x", 5, 1)]
+    edges = spark.createDataFrame(rows, "id string, app_id long, mapping_id string, type string, event_time long, _src_id long")
+    assert _rows(current_edges(edges), "id", "event_time") == [("a", 10), ("b", 5)]
+
+
+def test_loads_in_one_second_share_no_card_id(spark):
+    """Both loads take place at the same moment; the second sees the cards of the first."""
+    first = resolve_surrogate_ids(spark.range(9000).select(F.col("id").alias("k")), spark.createDataFrame([], "k long, id long"), ["k"], as_of_ms=1_800_000_000_000)
+    second = resolve_surrogate_ids(spark.range(8000, 20000).select(F.col("id").alias("k")), first, ["k"], as_of_ms=1_800_000_000_000)
+    both = first.union(second.where("k >= 9000").select(*first.columns))
+    assert both.select("id").distinct().count() == both.count() == 20000
+    assert first.join(second, ["k", "id"]).count() == 1000
+
+
+def test_rows_are_numbered_in_order_wherever_their_values_lie(spark):
+    values = [None, 5, 5, -3, 10**15] + list(range(100, 400))
+    numbered = number_rows(spark.createDataFrame([(v,) for v in values], "v long"), "v", partitions=7).collect()
+    assert sorted(r.row_no for r in numbered) == list(range(1, len(values) + 1))
+    assert [r.v for r in sorted(numbered, key=lambda r: r.row_no)] == sorted(values, key=lambda v: (v is not None, v or 0))
+
+
+def test_ranges_times_and_shards_are_read_apart(spark):
+    root = tempfile.mkdtemp(prefix="ledgerline-shards-", dir="/tmp")
+    table = spark.createDataFrame([(i, f"n{i}" if i % 7 else " ", i * 10) for i in range(100)], "id long, no string, t long")
+    assert _rows(scan_key_range(table, "id", 10, 20, cap=15), "id") == [(11,), (12,), (13,), (14,)]
+    assert _rows(scan_time_range(table, "t", 100, 150, drop_blank="no"), "id") == [(10,), (11,), (12,), (13,)]
+    write_hash_shards(table, f"{root}/t", "no", 4)
+    shards = [read_hash_shards(spark, f"{root}/t", [k]) for k in range(4)]
+    assert sorted(r.id for s in shards for r in s.collect()) == list(range(100))
+    assert all(zlib.crc32(r.no.encode()) % 4 == k for k, s in enumerate(shards) for r in s.collect())
+    files = shards[1].inputFiles()
+    assert files and len(files) < len(spark.read.parquet(f"{root}/t").inputFiles()) and all("shard=1" in f for f in files)
 
 
 def test_route_triggers_and_lookup_current(spark):
