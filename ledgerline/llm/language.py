@@ -153,13 +153,13 @@ def labelled_samples(docs: DataFrame, text: str = "text", lang: str = "lang", te
 
     The texts with the smallest hashes are taken, so copies count once and the
     choice does not depend on the order of rows. Excerpts start anywhere in
-    their text.
+    their text. Of more than ``max_languages`` labels, those with most texts are learned.
     """
     known = docs.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("h"), F.col(text).alias("text")).filter(F.col("lang").isNotNull() & (F.length("text") > 0))
     order = Window.partitionBy("lang").orderBy("h")
     chosen = staged(known.select("lang", "h").distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= texts_per_language).drop("n"), "language-sample")
-    if chosen.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"more than {max_languages} different labels; raise max_languages if they are languages")
+    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
+    chosen = chosen.join(staged(frequent, "languages"), "lang")
     start = F.pmod("h", F.greatest(F.length("text") - letters_per_text, F.lit(1))).cast("int") + 1
     rows = known.join(chosen, ["lang", "h"]).select("lang", "h", F.substring(F.col("text"), start, F.lit(letters_per_text)).alias("part")).dropDuplicates(["lang", "h"])
     samples: dict[str, list[str]] = {}

@@ -45,7 +45,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
     read = archive.read_archive(spark, path)
     digest = F.coalesce(archive.base32_sha1(F.col("payload")), F.col("digest"))
-    return read.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+    return read.select(F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", F.col("refers_to").try_cast("long").alias("refers_to"))
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

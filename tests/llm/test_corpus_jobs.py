@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerline.llm import archive, bpe, idfiles, language, neighbours, ngrams, packing, rules, simhash, webtext
+from ledgerline.llm import archive, bpe, idfiles, language, neighbours, ngrams, packing, queries, rules, simhash, webtext
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Made-up sentences in two languages, enough to tell them apart.
@@ -195,6 +196,32 @@ def test_words_for_asides_on_wrappers_keep_the_article(page):
     assert webtext.main_text(f"<body>{page.format(f'<p>{story}</p>', f'<p>{beside}</p>')}</body>") == story.strip()
 
 
+@pytest.mark.parametrize("page", ["<article>{0}</article>", '<main><div class="x"><article>{0}</article><div>Written by somebody</div></div></main>', '<div class="post-wrap">{0}</div><div>Other</div>'])
+def test_heading_lead_and_body_in_containers_of_their_own(page):
+    body = "The story is told here at some length. " * 10
+    parts = f'<h1>Title</h1><div class="intro">What it is about</div><div class="body"><svg/><p>{body}</p><p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p></div>'
+    assert webtext.main_text(f"<body>{page.format(parts)}</body>") == f"Title\n\nWhat it is about\n\n{body.strip()}\n\nso x=2"
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    assert webtext.main_text("<div>" * 20_000 + "text" + "</div>" * 20_000) == "text"
+    assert webtext.containers("<div>text" * 20_000)
+    assert time.process_time() - start < 20
+
+
+def test_pages_without_an_id_come_back_from_the_archive(spark, tmp_path):
+    pages = [(None, "http://a/", "x" * 10), (1, "http://a/", "x" * 10), (2, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert sorted((r.page_id or 0, r.payload_bytes) for r in queries.archived_pages(spark, str(tmp_path)).collect()) == [(0, 10), (1, 10), (2, 0)]
+
+
+def test_of_many_labels_the_most_frequent_are_learned(spark):
+    rows = [(f"x{i}", f"some text {i}") for i in range(2000)] + [("en", f"{ENGLISH} {i}") for i in range(5)]
+    samples = language.labelled_samples(spark.createDataFrame(rows, "lang string, text string"), max_languages=3)
+    assert len(samples) == 3 and len(samples["en"]) == 5
+
+
 def test_every_template_of_a_host_has_its_votes(spark):
     page = '<body><div class="story-{0}"><p>{1}</p></div><div class="box"><p>About this place and the people who write here</p></div></body>'
     rows = [(f"http://h/{c}/{i}", page.format(c, f"Long story {i}. " * 20)) for c in "abcdefghijklmnop" for i in range(4)] + [("http://h/p", page.format("p", "Brief"))] * 2
