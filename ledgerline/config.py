@@ -7,7 +7,7 @@ reference day without touching operator code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+
 
 # Tenants (app ids) that reconciliation and the disbursed-loan audit leave out.
 EXCLUDED_TENANTS = (567, 568, 569, 571, 572, 573)
