@@ -410,9 +410,9 @@ SELECT DISTINCT ON (issue, application_no, actual_loan_no) * FROM (SELECT * FROM
 
 
 def audit_disbursed_loans(spark: SparkSession, root: str) -> DataFrame:
-    """One-to-one audit of disbursed target applications and their loans."""
+    """One-to-one audit of disbursed target applications and their loans; also written as CSV."""
     src = open_sources(spark, root)
-    return K.audit_disbursed_loans(src.tgt_application, src.tgt_loan, src.core_application)
+    return findings_report(K.audit_disbursed_loans(src.tgt_application, src.tgt_loan, src.core_application), "loan-audit")
 
 
 def token_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerline.audit.profiles import CANONICAL_APP_NO, conforming_param
 from ledgerline.functions import columns as C
 from ledgerline.functions.columns import null_str, one
 from ledgerline.operators.joins import join_with_fallback
-from ledgerline.operators.rows import mark_first
+from ledgerline.operators.rows import dedupe_ordered, mark_first
 
 APP_KEY = ["mobile", "group_user_id", "sn"]
 LOAN_KEY = ["application_no", "period", "roll_sequence"]
@@ -193,12 +193,14 @@ def flag_by_child(app: DataFrame, loan: DataFrame, due_before, status: int = 20)
 def apply_corrections(loan: DataFrame, corrections: DataFrame) -> DataFrame:
     """Status changes from a ``(loan_no, old_status, new_status)`` list where the loan's
     current status equals ``old_status`` (when given); blank numbers, NULL new values
-    and no-ops are ignored. Returns one row per affected loan."""
+    and no-ops are ignored. Of several entries that fit a loan, one that names the old
+    status counts first, then the smallest new one. Returns one row per affected loan."""
     c = (corrections.where(~C.is_blank("loan_no") & F.col("new_status").isNotNull())
-         .select(F.trim("loan_no").alias("loan_no"), "old_status", "new_status").dropDuplicates(["loan_no"]))
+         .select(F.trim("loan_no").alias("loan_no"), "old_status", "new_status"))
     j = loan.join(c, on="loan_no", how="inner")
     j = j.where(F.col("old_status").isNull() | (F.col("status") == F.col("old_status")))
     j = j.where(F.col("status") != F.col("new_status"))
+    j = dedupe_ordered(j, LOAN_KEY, [F.col("old_status").isNull(), "new_status"])
     return j.select(*LOAN_KEY, "loan_no", F.col("status").alias("old_status"), "new_status")
 
 
