@@ -15,16 +15,20 @@ import json
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import regex
 
 #: How byte-level vocabularies split text, before any merge.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: A single space between words always begins a new run.
+GAP = regex.compile(r"(?<=\S) (?=\S)")
 NEVER = 1 << 40
 WINDOW = 512
 REMEMBERED = 200_000
-DECODED_AT_ONCE = 1 << 16
+LONGEST_REMEMBERED = 64
+AT_ONCE = 1 << 16
 
 
 def byte_letters() -> dict[str, int]:
@@ -115,7 +119,10 @@ def encode_run(run: bytes, vocabulary: Vocabulary, window: int = WINDOW) -> Iter
 
 
 class Remembered(dict):
-    """Results by text, at most about twice ``REMEMBERED``: when the newer half is full, the older one goes."""
+    """Results by text, at most about twice ``REMEMBERED``: when the newer half is full, the older one goes.
+
+    Texts over ``LONGEST_REMEMBERED`` are computed each time, so that the memory is bounded in bytes, too.
+    """
 
     def __init__(self, compute):
         super().__init__()
@@ -125,6 +132,8 @@ class Remembered(dict):
         found = self.older.get(part)
         if found is None:
             found = self.compute(part)
+        if len(part) > LONGEST_REMEMBERED:
+            return found
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -158,20 +167,50 @@ class Encoder:
 
     def _plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        if first and not first[-1].isspace():
+        if not first or not first[-1].isspace():
             try:
                 return b"".join([*(self.runs[r] if len(r) < WINDOW else self._run(r) for r in SPLIT.findall(first)), *map(self.words.__getitem__, rest)])
             except ValueError:
                 pass
         return b"".join([self.runs[m[0]] if m.end() - m.start() < WINDOW else self._run(m[0]) for m in SPLIT.finditer(text)])
 
-    def encode(self, text: str | None) -> bytes:
-        """All tokens of a text; a null text has none. Special tokens written out in the text count as such."""
+    def _parts(self, text: str) -> Iterator[bytes]:
+        """Tokens of a text without special tokens, cut where a run begins."""
+        at = 0
+        while len(text) - at > 2 * AT_ONCE:
+            if gap := GAP.search(text, at + AT_ONCE, at + 2 * AT_ONCE):
+                yield self._plain(text[at:gap.start()])
+                at = gap.start()
+                continue
+            stop = at + AT_ONCE
+            for run in SPLIT.finditer(text, at):
+                if len(run[0]) < WINDOW:
+                    yield self.runs[run[0]]
+                else:
+                    tokens = encode_run(run[0].encode("utf-8", "replace"), self.vocabulary)
+                    while (some := np.fromiter(islice(tokens, AT_ONCE), "<u4")).size:
+                        yield some.tobytes()
+                at = run.end()
+                if at >= stop:
+                    break
+        yield self._plain(text[at:])
+
+    def stream(self, text: str | None) -> Iterator[bytes]:
+        """Tokens of a text in parts of bounded size; a null text has none. Special tokens written out in the text count as such."""
         if not text:
-            return b""
+            return
         if self.special is None or not any(s in text for s in self.vocabulary.specials):
-            return self._plain(text)
-        return b"".join(np.uint32(self.vocabulary.specials[part]).tobytes() if part in self.vocabulary.specials else self._plain(part) for part in self.special.split(text) if part)
+            yield from self._parts(text)
+            return
+        for part in self.special.split(text):
+            if part in self.vocabulary.specials:
+                yield np.uint32(self.vocabulary.specials[part]).tobytes()
+            elif part:
+                yield from self._parts(part)
+
+    def encode(self, text: str | None) -> bytes:
+        """All tokens of a text at once."""
+        return b"".join(self.stream(text))
 
 
 def decode(tokens: Iterable[int], vocabulary: Vocabulary) -> Iterator[str]:
@@ -184,15 +223,19 @@ def decode(tokens: Iterable[int], vocabulary: Vocabulary) -> Iterator[str]:
         yield text
 
 
-def decode_packed(ids: bytes, vocabulary: Vocabulary) -> Iterator[str]:
-    """Like :func:`decode` for packed ids, many tokens at a time."""
+def decode_stream(parts: Iterable[bytes], vocabulary: Vocabulary) -> Iterator[str]:
+    """Like :func:`decode` for parts of packed ids, a part at a time."""
     state = codecs.getincrementaldecoder("utf-8")("replace")
-    for start in range(0, len(ids), 4 * DECODED_AT_ONCE):
-        part = np.frombuffer(ids, "<u4", min(DECODED_AT_ONCE, (len(ids) - start) // 4), start)
-        yield state.decode(b"".join(map(vocabulary.bytes.__getitem__, part.tolist())))
+    for ids in parts:
+        yield state.decode(b"".join(map(vocabulary.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())))
     yield state.decode(b"", final=True)
 
 
+def decode_packed(ids: bytes, vocabulary: Vocabulary) -> Iterator[str]:
+    """Like :func:`decode` for packed ids, many tokens at a time."""
+    return decode_stream((ids[k:k + 4 * AT_ONCE] for k in range(0, len(ids), 4 * AT_ONCE)), vocabulary)
+
+
 @lru_cache(maxsize=2)
 def encoder(text: str) -> Encoder:
     """One encoder per worker process and tokenizer file, so that what it remembers serves all its tasks."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -83,11 +84,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         encoder = bpe.encoder(shared.value)
         found = []
         for text in texts:
-            ids = encoder.encode(text.as_py())
-            decoded = hashlib.sha256()
-            for part in bpe.decode_packed(ids, encoder.vocabulary):
+            count, encoded, decoded = 0, hashlib.sha256(), hashlib.sha256()
+
+            def parts() -> Iterator[bytes]:
+                nonlocal count
+                for ids in encoder.stream(text.as_py()):
+                    count += len(ids) // 4
+                    encoded.update(ids)
+                    yield ids
+
+            for part in bpe.decode_stream(parts(), encoder.vocabulary):
                 decoded.update(part.encode())
-            found.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
+            found.append((count, encoded.hexdigest(), decoded.hexdigest()))
         counts, ids, texts = zip(*found) if found else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 

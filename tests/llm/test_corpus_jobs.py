@@ -241,6 +241,24 @@ def test_streaming_encoder_equals_library():
         assert "".join(bpe.decode_packed(packed(ids), own.vocabulary)) == "".join(bpe.decode(ids, own.vocabulary)) == case
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 40])
+def test_encoder_in_small_parts_equals_library(monkeypatch, at_once):
+    monkeypatch.setattr(bpe, "AT_ONCE", at_once)
+    text = tokenizer("byte_bpe_50k.json")
+    own, library, rng = bpe.encoder(text), Tokenizer.from_str(text), random.Random(3)
+    cases = ["", " ", "  a", "x" * 1500, "词语" * 400 + " end", " a b" * 30 + "   "] + ["".join(rng.choices("ab c\n\t'sté1.²  <|词", k=150)) for _ in range(200)]
+    for case in cases:
+        parts = list(own.stream(case))
+        assert b"".join(parts) == packed(library.encode(case, add_special_tokens=False).ids)
+        assert "".join(bpe.decode_stream(parts, own.vocabulary)) == case
+
+
+def test_long_words_are_not_remembered():
+    words = bpe.Remembered(lambda word: word.encode())
+    assert words["a" * 1000] == b"a" * 1000 and words["b"] == b"b"
+    assert list(words) == ["b"]
+
+
 def test_packing_is_gapless_and_tight(docs):
     rows = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), capacity=64).collect()
     places: dict[int, list] = {}
