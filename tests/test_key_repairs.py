@@ -48,3 +48,21 @@ def test_wrong_deletes_have_one_outcome_each(spark):
         "L1": ("already_ok", None, True), "L2": ("fix_app_no", None, False), "L3": ("fix_loan_no", "X3", True),
         "L4": ("blocked_loan_no_taken", None, False), "L5": ("ambiguous_good_app", None, False),
         "L6": ("unexpected_state", None, False), "L7": ("missing_both", None, False)}
+
+
+def test_orphan_applications_adopt_the_number_of_their_loan(spark):
+    long_no = "ng0007-178000000000000015"
+    apps = spark.createDataFrame(
+        [("m1", 1, "11", "ng0007-1", 5), ("m2", 2, "12", "ng0007-2", 5), ("m3", 3, "13", "ng0007-3", 0),
+         ("m4", 4, "14", "ng0007-4", 5), ("m5", 5, "14", "ng0007-5", 5), ("m6", 6, "15", "ng0007-6", 5), ("m7", 7, "16", None, None)],
+        "mobile string, group_user_id long, sn string, application_no string, disbursed_time long")
+    loans = spark.createDataFrame(
+        [("ng0007-901", "ng-11-01000"),
+         ("ng0007-2", "ng-12-01000"), ("ng0007-902", "ng-12-01000"),  # has a loan already
+         ("ng0007-903", "ng-13-01000"),                               # not disbursed
+         ("ng0007-904", "ng-14-01000"),                               # two applications want it
+         ("ng0007-15", "ng-15-01000"), (long_no, "ng-15-01000"),      # the long number is preferred
+         ("ng0007-916", None)], "application_no string, loan_no string")
+    found = sorted((r.application_no, r.new_application_no, r.action) for r in K.adopt_key_from_loan(apps, loans).collect())
+    assert found == [("ng0007-1", "ng0007-901", "update"), ("ng0007-4", "ng0007-904", "update"),
+                     ("ng0007-5", "ng0007-904", "skip"), ("ng0007-6", long_no, "update")]
