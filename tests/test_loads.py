@@ -61,3 +61,13 @@ def test_only_missing_rows_are_replayed(spark):
     assert all(r.missing_after == r.no_token + r.no_repay_plan for r in first.values())
     again = M.replay_missing(spark, src, root).collect()
     assert all(r.replayed == 0 for r in again)
+
+
+def test_refused_values_are_found_without_building_the_rows_again(spark, sf01):
+    src = open_sources(spark, sf01)
+    users = T.build_user(src, src.vt_token_cache).rows
+    rejects = T.build_user_info(src, src.vt_token_cache, users).rejects
+    assert "Generate" not in rejects._jdf.queryExecution().optimizedPlan().toString()
+    edges = T.identity_edges(src, src.vt_token_cache).rows
+    plan = edges._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation" in line and "credentialNo" in line for line in plan) == 1
