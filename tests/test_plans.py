@@ -49,6 +49,18 @@ def test_invalid_json_compares_as_trimmed_text(spark):
     assert _plan(spark, exp, act) == {}
 
 
+def test_documents_of_a_row_are_parsed_once(spark):
+    rows = spark.createDataFrame([("a", '{"x":1}')], "k string, doc string")
+    plan = P.reconcile_plan(rows, rows, P.TableSpec("t", ("k",), {"k": P.TEXT, "doc": P.JSON}))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2, "one on each side"
+
+
+def test_equal_documents_are_not_parsed(spark):
+    texts = spark.createDataFrame([("{bad", "{bad", True), (None, None, True), ("", None, True), ('{"x":1}', '{ "x": 1 }', True), ("{}", None, False)],
+                                  "a string, b string, same boolean")
+    assert texts.where(P.same_value(F.col("a"), F.col("b"), P.JSON) != F.col("same")).count() == 0
+
+
 def test_apply_then_reconcile_is_empty_and_idempotent(spark, sf01):
     src = open_sources(spark, sf01)
     expected = expected_loans(src)
