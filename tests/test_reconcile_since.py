@@ -24,6 +24,12 @@ def test_changed_missing_and_extra_stored_users(spark):
     assert sorted((r.after.user_id, r.action, tuple(r.changed_cols)) for r in plan) == sorted([(ids[0], "update", ("password",)), (ids[1], "insert", ())])
 
 
+def test_user_tables_read_users_that_are_built_once(spark):
+    built = expected_user_tables(open_sources(spark, data_dir("sf0.001")))
+    read = {path.rsplit("/", 2)[-1] for table in built.values() for path in table.inputFiles()}
+    assert not {"market_user.parquet", "log_user_password.parquet", "user_data.parquet", "vt_token_cache.parquet"} & read
+
+
 def test_second_run_changes_nothing(spark, tmp_path):
     src = open_sources(spark, data_dir("sf0.001"))
     stored = stored_user_tables(src.tgt_user_rows) | {"application": src.tgt_application, "loan": src.tgt_loan}
