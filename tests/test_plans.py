@@ -7,6 +7,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from ledgerline.builders import targets as T
+from ledgerline.jobs import audits as AU
 from ledgerline.jobs import reconcile as RC
 from ledgerline.jobs.common import expected_loans, open_sources
 from ledgerline.plans import core as P
@@ -61,6 +64,13 @@ def test_equal_documents_are_not_parsed(spark):
     assert texts.where(P.same_value(F.col("a"), F.col("b"), P.JSON) != F.col("same")).count() == 0
 
 
+def test_summary_builds_applications_once(spark, monkeypatch):
+    built, pairs = [], T.application_pairs
+    monkeypatch.setattr(T, "application_pairs", lambda *a, **k: built.append(1) or pairs(*a, **k))
+    AU.plan_summary(spark, data_dir("sf0.001"))
+    assert len(built) == 1
+
+
 def test_apply_then_reconcile_is_empty_and_idempotent(spark, sf01):
     src = open_sources(spark, sf01)
     expected = expected_loans(src)
