@@ -44,13 +44,14 @@ OUT_COLUMNS = {
 
 
 def stored(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """The table ``name`` below ``root``; empty before the first load."""
+    """The table ``name`` below ``root``. Before the first load it is empty, which Spark knows when
+    it plans, so that joins with it move no rows."""
     try:
         return spark.read.schema(schema).parquet(f"{root}/{name}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.range(0).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -218,23 +219,31 @@ def window_sync(spark: SparkSession, src: Sources, root: str, out: str, start=No
 
     The tables below ``root`` are read, their next versions are written to the new
     folder ``out``: Parquet files cannot be changed in place. Only users and applications
-    that the window touches are built.
+    that the window touches are built, each once for all tables.
     """
     vault = active_vault(src.vt_token_cache)
     k = window_keys(src, start, end)
-    user = T.build_user(src, vault, accounts=k["users"]).rows
-    card_users = T.build_user(src, vault, accounts=k["card_users"]).rows
-    owners = src.market_user.join(k["apps"].select(F.col("userId").alias("id")).distinct(), on="id", how="left_semi")
+    owners = k["apps"].select(F.col("userId").alias("id"))
+    touched = k["users"].select("id").unionByName(k["card_users"].select("id")).unionByName(owners)
+    people = staged(T.build_user(src, vault, accounts=src.market_user.join(touched.distinct(), on="id", how="left_semi")).rows, "users")
+
+    def users_of(ids: DataFrame) -> DataFrame:
+        return people.join(ids.select(F.col("id").alias("user_id")).distinct(), on="user_id", how="left_semi")
+
     numbers = src.core_application.join(k["plan_sns"], on="sn", how="left_semi").select(F.col("ext_sn").alias("applicationNo")).distinct()
     planned = src.market_application.join(numbers, on="applicationNo", how="left_semi")
-    loan_pairs = T.application_pairs(src, vault, applications=planned).join(
-        k["plan_sns"].select(F.col("sn").alias("_core_sn")), on="_core_sn", how="left_semi")
+    owners = owners.unionByName(planned.select(F.col("userId").alias("id"))).unionByName(k["edge_apps"].select(F.col("userId").alias("id")))
+    src = current_profiles(src, touched.unionByName(owners))
+    wanted = k["apps"].select("id").unionByName(planned.select("id")).distinct()
+    pairs = staged(T.application_pairs(src, vault, applications=src.market_application.join(wanted, on="id", how="left_semi")), "pairs")
+    loan_pairs = pairs.join(k["plan_sns"].select(F.col("sn").alias("_core_sn")), on="_core_sn", how="left_semi")
+    user, card_users = users_of(k["users"]), users_of(k["card_users"])
     built = {
         "user": (k["users"], user),
         "user_info": (k["users"], T.build_user_info(src, vault, user).rows),
         "user_bankcard": (k["card_users"], T.build_user_bankcard(src, vault, card_users).rows),
-        "user_product": (k["apps"], T.build_user_product(src, T.build_user(src, vault, accounts=owners).rows, applications=k["apps"]).rows),
-        "application": (k["apps"], T.application_pairs(src, vault, applications=k["apps"])),
+        "user_product": (k["apps"], T.build_user_product(src, people, applications=k["apps"]).rows),
+        "application": (k["apps"], pairs.join(k["apps"].select(F.col("id").alias("_source_id")), on="_source_id", how="left_semi")),
         "loan": (k["plan_sns"], T.loan_rows(loan_pairs, T.current_repay_plans(src.repay_plan))),
         "id_mapping": (k["edge_apps"], T.build_id_mapping(src, vault, applications=k["edge_apps"]).rows),
     }
@@ -248,13 +257,14 @@ def window_sync(spark: SparkSession, src: Sources, root: str, out: str, start=No
             table = dedupe_ordered(table, key, "_src_id", keep="last")
         if name in SURROGATE:
             last = resolve_surrogate_ids(last, table.select(*key, SURROGATE[name]), key)
-        last = staged(last.select(*cols), name)
+        last.select(*cols).write.parquet(f"{out}/{name}")
+        last = spark.read.schema(last.select(*cols).schema).parquet(f"{out}/{name}")
         values = [c for c in cols if c not in key]
         have = table.select(*key, F.struct(*values).alias("_have"))
         differs = last.join(have, on=key, how="left").where(~F.struct(*values).eqNullSafe(F.col("_have")))
-        affected = differs.count()
-        table.join(last.select(*key), on=key, how="left_anti").select(*cols).unionByName(last).write.parquet(f"{out}/{name}")
-        stats.append((name, source_rows.count(), last.count(), affected))
+        counts = (name, source_rows.count(), last.count(), differs.count())
+        table.join(last.select(*key), on=key, how="left_anti").select(*cols).write.mode("append").parquet(f"{out}/{name}")
+        stats.append(counts)
     return spark.createDataFrame(stats, "target_table string, source bigint, deduplicated bigint, affected bigint")
 
 

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.builders import migrate as M
 from ledgerline.builders import targets as T
@@ -53,6 +54,22 @@ def test_second_window_sync_changes_nothing(spark):
     assert first["user_bankcard"] > 0 and not any(again.values())
 
 
+def test_window_sync_builds_each_user_and_application_once(spark, monkeypatch, tmp_path):
+    built = []
+    for name in ("build_user", "application_pairs"):
+        monkeypatch.setattr(T, name, lambda *a, _name=name, _build=getattr(T, name), **k: built.append(_name) or _build(*a, **k))
+    M.window_sync(spark, open_sources(spark, data_dir("sf0.001")), str(tmp_path / "none"), str(tmp_path / "out"))
+    assert sorted(built) == ["application_pairs", "build_user"]
+
+
+def test_joins_with_a_table_before_its_first_load_move_no_rows(spark, tmp_path):
+    table = M.stored(spark, str(tmp_path), "none", StructType().add("user_id", "string").add("mobile", "string"))
+    assert table.columns == ["user_id", "mobile"] and table.count() == 0
+    rows = spark.range(5).select(F.col("id").cast("string").alias("user_id"))
+    new = rows.join(table, on="user_id", how="left_anti")
+    assert new.count() == 5 and "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_missing_rows_are_replayed(spark):
     src = open_sources(spark, data_dir("sf0.001"))
     root = tempfile.mkdtemp(prefix="ledgerline-loads-", dir="/tmp")
