@@ -102,7 +102,7 @@ def repair_audited(app: DataFrame, loan: DataFrame, core: DataFrame, plans: Data
 
     Returns every application number with an issue in any audit: the issue in the first and the last
     one, and how it last gained or changed a loan. The new folder ``path`` holds the plans and
-    journals of both repairs, and the issues of the audits with CSV copies.
+    journals of both repairs, what is to be done for each missing loan, and the issues of the audits with CSV copies.
     """
     spark = loan.sparkSession
 
@@ -118,7 +118,8 @@ def repair_audited(app: DataFrame, loan: DataFrame, core: DataFrame, plans: Data
         return done.select(F.col("after.application_no").alias("application_no"), F.struct(F.lit(order).alias("order"), how.alias("change")).alias("last"))
 
     first = audit(loan, "first-audit")
-    outcomes = recover_missing_loans(first, app, loan, core, plans, market)
+    recover_missing_loans(first, app, loan, core, plans, market).write.parquet(f"{path}/outcomes")
+    outcomes = spark.read.parquet(f"{path}/outcomes")
     loan = R.carry_out(loan, recovery_plan(outcomes, app, loan, core, plans, market), S.LOAN, f"{path}/recovery", date, dry_run)
     second = audit(loan, "second-audit")
     wrong = rekey_from_issues(second, loan).where(F.col("action") == "rename")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import duckdb
 import pandas as pd
 
+from conftest import data_dir
+from ledgerline.jobs import repairs as RP
 from ledgerline.operators.merge import delete_by_key, guarded_update
 from ledgerline.operators.vault import VAULT_SCHEMA, extend_vault
+from ledgerline.repair import loans as RL
 from ledgerline.repair.loans import repair_audited
 from ledgerline.sources.plan_files import export_sql_patch, update_statements
 
@@ -77,3 +80,10 @@ def test_missing_loans_are_relinked_inserted_or_left(spark, tmp_path):
         ("ng0550-1", "ng-11-01000", 0), ("ng0550-2", "ng-12-01000", 103), ("ng0550-3", "ng-13-01000", 0), ("ng0550-5", "ng-15-01000", 0)}
     again = repair_audited(app, loans, core, plans, market, str(tmp_path / "again"), "2026-07-01").collect()
     assert all(r.change == "none" and r.issue_before == r.issue_after for r in again)
+
+
+def test_what_missing_loans_need_is_found_once(spark, monkeypatch):
+    seen, plan = [], RL.recovery_plan
+    monkeypatch.setattr(RL, "recovery_plan", lambda outcomes, *a: seen.append(outcomes) or plan(outcomes, *a))
+    RP.repair_audited_loans(spark, data_dir("sf0.001"))
+    assert seen[0].count() > 0 and all("/outcomes/" in path for path in seen[0].inputFiles())
