@@ -62,6 +62,14 @@ def test_window_sync_builds_each_user_and_application_once(spark, monkeypatch, t
     assert sorted(built) == ["application_pairs", "build_user"]
 
 
+def test_new_rows_are_written_to_their_table_alone(spark, monkeypatch, tmp_path):
+    copies = []
+    monkeypatch.setattr(M, "staged", lambda df, name, _staged=M.staged: copies.append(name) or _staged(df, name))
+    found = {r.target_table: r for r in M.migrate(spark, open_sources(spark, data_dir("sf0.001")), str(tmp_path)).collect()}
+    assert not [name for name in copies if name.startswith("new-")]
+    assert all(found[name].written == spark.read.parquet(str(tmp_path / name)).count() > 0 for name in M.TABLE_ORDER)
+
+
 def test_joins_with_a_table_before_its_first_load_move_no_rows(spark, tmp_path):
     table = M.stored(spark, str(tmp_path), "none", StructType().add("user_id", "string").add("mobile", "string"))
     assert table.columns == ["user_id", "mobile"] and table.count() == 0
